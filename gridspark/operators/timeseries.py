@@ -13,24 +13,40 @@ from pyspark.sql import functions as F
 from gridspark.functions.stamps import DAY_SECONDS, epoch_seconds, shift
 
 
-def with_earlier_value(intervals: DataFrame, value: str, seconds: int, name: str) -> DataFrame:
-    """Add the region's `value` exactly so many seconds earlier, or null if there is no such row."""
+def with_nearby(
+    intervals: DataFrame, aggregates: Mapping[str, tuple[Column, int, int]]
+) -> DataFrame:
+    """Add aggregates over the region's rows within a range of seconds from each row.
+
+    Each entry is an aggregate with the first and last second of its range, negative for the past.
+    A range may reach up to a day in either direction.
+    """
+    back = min(0, *(first for _, first, _ in aggregates.values()))
+    ahead = max(0, *(last for _, _, last in aggregates.values()))
+    if max(-back, ahead) > DAY_SECONDS:
+        raise ValueError("a range may reach one day at most")
     stamp = F.col("settlement_ts")
-    own_day = F.to_date(stamp)
-    days = F.array_distinct(F.array(own_day, F.to_date(shift(stamp, seconds))))
-    earlier = (
-        Window.partitionBy("region_id", "_day")
-        .orderBy(epoch_seconds(stamp))
-        .rangeBetween(-seconds, -seconds)
-    )
+    needed_on = [F.to_date(shift(stamp, -reach)) for reach in sorted({back, 0, ahead})]
+    in_order = Window.partitionBy("region_id", "_day").orderBy("_second")
     return (
-        intervals.withColumn("_day", F.explode(days))
-        .withColumn(name, F.max(value).over(earlier))
-        .where(F.col("_day") == own_day)
-        .drop("_day")
+        intervals.withColumn("_second", epoch_seconds(stamp))
+        .withColumn("_day", F.explode(F.array_distinct(F.array(*needed_on))))
+        .withColumns(
+            {
+                name: aggregate.over(in_order.rangeBetween(first, last))
+                for name, (aggregate, first, last) in aggregates.items()
+            }
+        )
+        .where(F.col("_day") == F.to_date(stamp))
+        .drop("_day", "_second")
     )
 
 
+def with_earlier_value(intervals: DataFrame, value: str, seconds: int, name: str) -> DataFrame:
+    """Add the region's `value` exactly so many seconds earlier, or null if there is no such row."""
+    return with_nearby(intervals, {name: (F.max(value), -seconds, -seconds)})
+
+
 def with_next_stamp(intervals: DataFrame, stamps: DataFrame, name: str) -> DataFrame:
     """Add the region's following stamp, however far ahead, or null on its last row.
 

@@ -6,14 +6,31 @@ input tables by name, and `${name}` stands for the content of `name.sql`.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and learned models have none."""
+    return name in _statements()
+
+
 def plain_sql(name: str) -> str:
     """The named statement, with the fragments that it refers to filled in."""
-    for package in files(__package__).iterdir():
-        source = package / "sql" / f"{name}.sql"
-        if source.is_file():
-            text = source.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)\}", lambda fragment: plain_sql(fragment[1]), text)
-    raise KeyError(f"there is no plain SQL for {name}")
+    return with_fragments(_statements()[name])
+
+
+def with_fragments(sql: str) -> str:
+    """The text with each `${name}` replaced by that statement."""
+    return re.sub(r"\$\{(\w+)\}", lambda fragment: plain_sql(fragment[1]), sql)
+
+
+@cache
+def _statements() -> dict[str, str]:
+    folders = (package / "sql" for package in files(__package__).iterdir())
+    return {
+        source.name.removesuffix(".sql"): source.read_text(encoding="utf-8")
+        for folder in folders
+        if folder.is_dir()
+        for source in folder.iterdir()
+    }

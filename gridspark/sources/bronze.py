@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.numbers import finite_sum
 from gridspark.sources import schemas
+from gridspark.sources.prefix import scan_prefix
 from gridspark.storage.table import Table, by_source_month
 
 # A feed file is one region's month. A delivery is one download of such a file.
@@ -47,6 +48,16 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists else spark.read.schema(schemas.BRONZE).parquet(path)
 
 
+def scan_bronze_prefix(spark: SparkSession, prefix: str) -> DataFrame:
+    """The columns that silver needs, from bronze files of any layout under a storage prefix.
+
+    The requested region and month are dropped, since older files do not have them.
+    """
+    table = bronze_table(spark, prefix)
+    rows = table.read() if table.exists else scan_prefix(spark, prefix, schemas.PRICE_AND_DEMAND)
+    return rows.drop(*FILE_KEY, "extra_columns")
+
+
 def delivery_totals(bronze: DataFrame) -> DataFrame:
     """Each delivery's row count and sums of finite measures, for reconciling a load."""
     return bronze.groupBy(*DELIVERY_KEY).agg(

@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 30
 _OUTCOME = (
-    "fetched_at timestamp_ntz, http_status int, body string, size_bytes bigint, sha256 string, "
-    "error string"
+    "status string, fetched_at timestamp_ntz, http_status int, body string, size_bytes bigint, "
+    "sha256 string, error string"
 )
 
 
@@ -40,7 +40,7 @@ def download(
     The portal is a web address or a folder on shared storage, and `file_name` must be unique. At
     most `connections` downloads run at a time. A failure is recorded, not retried, and stops
     nothing else. The result is stored, so reading it fetches nothing again. It has the requests'
-    columns, then `fetched_at`, `http_status`, `body`, `size_bytes`, `sha256` and `error`.
+    columns, then `status`, `fetched_at`, `http_status`, `body`, `size_bytes`, `sha256` and `error`.
     """
     spark = requests.sparkSession
     is_web = base_url.lower().startswith(("http://", "https://"))
@@ -99,6 +99,7 @@ def _fetcher(
         if error is None:
             land(name, content)
         return {
+            "status": "unavailable" if error else "downloaded",
             "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
             "http_status": status,
             "body": None if error else content.decode(errors="replace"),

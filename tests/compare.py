@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gridspark.sources import schemas
@@ -25,8 +26,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in floats]
-    order = [(name, "ascending") for name in exact + floats]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    actual, expected = (_sorted(table, exact, floats) for table in (actual, expected))
     for name in exact:
         if not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
@@ -36,3 +36,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
         got, wanted = actual[name].to_numpy(), expected[name].to_numpy()
         np.testing.assert_allclose(got, wanted, rtol=1e-10, atol=1e-7, err_msg=name)
+
+
+def _sorted(table: pa.Table, exact: list[str], floats: list[str]) -> pa.Table:
+    keys = {name: table[name] for name in exact}
+    keys |= {f"{name} is null": table[name].is_null() for name in floats}
+    keys |= {name: np.nan_to_num(table[name].to_numpy(), nan=-1e307) for name in floats}
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
