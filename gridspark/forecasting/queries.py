@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.forecasting import day_ahead, load_shapes, outlook, spikes
-from gridspark.models.queries import read_current
+from gridspark.models.inputs import read_current
 from gridspark.sources.tables import read_table
 from gridspark.storage.scratch import scratch_folder
 

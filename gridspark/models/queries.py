@@ -2,30 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.models import fact, publish, regions, silver
+from gridspark.models import fact, publish, regions
+from gridspark.models.inputs import read_silver
 from gridspark.sources.tables import read_table, table_path
-from gridspark.storage.catalog import Target
-from gridspark.storage.scratch import scratch_folder
-
-
-def scratch_target(spark: SparkSession) -> Target:
-    """A target whose files last as long as the application."""
-    return Target(spark, scratch_folder(spark, "models"))
-
-
-def read_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver over the folder's archive, without publishing it."""
-    return silver.clean(read_table(spark, sf_dir, "price_and_demand"))
-
-
-def read_usable(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archive's rows that have a region, a stamp and both measures, repeats included."""
-    return silver.usable(read_silver(spark, sf_dir))
-
-
-def read_current(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The latest version of each of the archive's intervals."""
-    return silver.current(read_silver(spark, sf_dir))
+from gridspark.storage.catalog import scratch_target
 
 
 def silver_price_demand(spark: SparkSession, sf_dir: str) -> DataFrame:

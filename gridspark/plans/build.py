@@ -16,7 +16,6 @@ from gridspark.quality.checks import Check, run_checks
 from gridspark.quality.suite import model_checks
 from gridspark.sources.literals import literal_frame
 from gridspark.storage.catalog import Target
-from gridspark.storage.scratch import scratch_folder
 from gridspark.storage.table import save_table
 
 log = logging.getLogger(__name__)
@@ -73,13 +72,15 @@ def build(
 
 def ci_build(
     responses: DataFrame,
+    work_folder: str,
     lookback_days: int = CI_LOOKBACK_DAYS,
     as_of: date | None = None,
     accepted_regions: Collection[str] | DataFrame = market.HOME_REGION_IDS,
 ) -> Build:
-    """The change check: ingest and `build` in a fresh folder and fresh schemas."""
-    spark = responses.sparkSession
-    target = Target(spark, scratch_folder(spark, "ci"), schema_prefix=f"ci_{uuid4().hex[:8]}_")
+    """The change check: ingest and `build` in a fresh subfolder and fresh schemas."""
+    run = f"ci_{uuid4().hex[:8]}"
+    target = Target(responses.sparkSession, f"{work_folder}/{run}", schema_prefix=f"{run}_")
+    log.info("building in %s", target.root)
     bronze = ingest(responses, f"{target.root}/bronze", lookback_days, as_of)
     return build(target, bronze.folder.root, accepted_regions)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.models import fact
-from gridspark.models.queries import read_silver, read_usable, scratch_target
+from gridspark.models.inputs import read_silver, read_usable
 from gridspark.plans import build, compaction, dashboard, ingest, release, serving
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
@@ -16,6 +16,7 @@ from gridspark.plans.upsert import CurrentIntervals
 from gridspark.sources import feed
 from gridspark.sources.bronze import delivery_totals, import_archive
 from gridspark.sources.tables import read_table, table_path
+from gridspark.storage.catalog import scratch_target
 from gridspark.storage.scratch import scratch_folder
 from gridspark.storage.warehouse import Warehouse
 
@@ -80,7 +81,8 @@ def feed_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ci_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The run report of the change check over seven days of feed files."""
-    return build.ci_build(read_table(spark, sf_dir, "feed_responses")).report
+    responses = read_table(spark, sf_dir, "feed_responses")
+    return build.ci_build(responses, scratch_folder(spark, "ci")).report
 
 
 def build_all(spark: SparkSession, sf_dir: str) -> DataFrame:

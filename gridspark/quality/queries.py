@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.models import fact, regions, silver
-from gridspark.models.queries import read_current, read_silver, read_usable
+from gridspark.models.inputs import read_current, read_silver, read_usable
 from gridspark.models.trading import current_trading_prices
 from gridspark.quality import checks, deliveries, feed, reconcile, series
 from gridspark.quality.suite import model_checks

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.models.queries import read_current, read_usable
+from gridspark.models.inputs import read_current, read_usable
 from gridspark.reports import (
     daily,
     demand,

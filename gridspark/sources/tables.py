@@ -11,5 +11,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named input table, read with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
+    """The named input table of a source folder."""
+    return read_as(spark, name, table_path(folder, name))
+
+
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Parquet at any path, read with the declared schema of the named input table."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
