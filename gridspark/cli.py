@@ -121,10 +121,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if len(args.inbox) != len(kind.inputs):
         raise SystemExit(f"{args.job} needs one inbox for each of: {', '.join(kind.inputs)}")
     job = kind(spark, args.output, *([_catalog(spark, args)] if kind is QualityMonitor else []))
-    streams = [
-        read_feed(spark, table, inbox, maxBytesPerTrigger=args.batch_bytes)
-        for table, inbox in zip(job.inputs, args.inbox)
-    ]
+    limit = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+    streams = [read_feed(spark, *source, **limit) for source in zip(job.inputs, args.inbox)]
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(*streams, **trigger).awaitTermination()
 

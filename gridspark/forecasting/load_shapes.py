@@ -34,11 +34,12 @@ def cluster_days(
     The centres, each the mean of its cluster's shapes, are written to `centres_folder`.
     """
     shapes = materialize(daily_shapes(intervals)).withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
-    else:
+    # Spark's k-means fails unless there are at least two different points.
+    if shapes.agg(F.min("shape") < F.max("shape")).first()[0]:
         model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(shapes)
         assigned = model.transform(shapes)
+    else:
+        assigned = shapes.withColumn("cluster_id", F.lit(0))
 
     centre = F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS))
     centres = assigned.groupBy("cluster_id").agg(F.count("*").alias("days"), centre.alias("centre"))

@@ -131,7 +131,7 @@ def _with_expectation(plans: DataFrame) -> DataFrame:
 
 
 def _with_range(plans: DataFrame, deviations: float) -> DataFrame:
-    """Ordinary days and seasons err either way. Spikes can at most fail to come."""
+    """Ordinary days and seasons err either way. The cost of spikes has a long upper tail."""
     history = F.col("history")
     days = history["days"]
 
@@ -143,11 +143,20 @@ def _with_range(plans: DataFrame, deviations: float) -> DataFrame:
     dilution = 1 / F.col("horizon_days") + 1 / days
     base = (squares("base") + prior) / (days - 1 + _PRIOR_DAYS) * _SPELL_DAYS * dilution
     ordinary = deviations * F.sqrt(base + F.col("season_variance"))
-    spiky = deviations * F.sqrt(squares("excess") / days * dilution)
-    expected = F.col("expected_price")
-    return plans.withColumns(
+    premium, expected = F.col("spike_premium"), F.col("expected_price")
+    spike_variance = squares("excess") / days * dilution
+    skew = F.coalesce(F.try_divide(spike_variance, 9 * premium * premium), F.lit(0.0))
+
+    def premium_at(z: float) -> Column:
+        # The Wilson-Hilferty approximation to a quantile of the gamma distribution.
+        root = 1 - F.col("skew") + z * F.sqrt("skew")
+        return premium * F.pow(F.greatest(root, F.lit(0.0)), 3)
+
+    downside = premium - premium_at(-deviations)
+    upside = F.greatest(premium_at(deviations) - premium, F.lit(0.0))
+    return plans.withColumns({"skew": skew, "ordinary": ordinary}).withColumns(
         {
-            "low_price": expected - F.hypot(ordinary, F.least(spiky, "spike_premium")),
-            "high_price": expected + F.hypot(ordinary, spiky),
+            "low_price": expected - F.hypot("ordinary", downside),
+            "high_price": expected + F.hypot("ordinary", upside),
         }
     )

@@ -43,7 +43,7 @@ BAD_STAMPS = [
 ]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 PRICES = [-1000.0, -0.125, -0.001, -0.0, 0.0, 0.125, 1.005, 57.25, 300.0, 300.00001, 450.5, 15000.0]
-# Stretches that cross a year end, both band edges, month ends, a leap day and a daylight-saving gap.
+# These cross a daylight-saving gap, a year end, month ends, both band edges and a leap day.
 STRETCHES = [
     datetime(2023, 10, 1, 1, 30),
     datetime(2023, 12, 31, 23, 0),
@@ -141,7 +141,7 @@ def _body(draw: random.Random, region: str) -> str | None:
         lines.append(",".join(text(by_name.get(name.strip(), "x,y")) for name in names))
     lines += ["", " ", region, f"{region},,N/A,1e999", ",,1d,+.5e1"]
     draw.shuffle(lines)
-    whole = draw.choice(["", "﻿"]) + ending.join([header, *lines]) + draw.choice(["", ending])
+    whole = draw.choice(["", "\ufeff"]) + ending.join([header, *lines]) + draw.choice(["", ending])
     too_wide = whole + ending + "," * len(names)
     broken = [None, "", header, header + ending, "\n" + whole, too_wide, "<html>\n<p>Sorry, down"]
     return whole if draw.random() < 0.65 else draw.choice(broken)

@@ -1,8 +1,11 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from gridspark.session import build_session
+from gridspark.storage.versions import VersionedFolder
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +31,47 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for the length of one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context whose job dies after so many commits, when it has written the next one's files."""
+
+    @contextmanager
+    def context(after_commits=0):
+        commit, allowed = VersionedFolder.commit, iter([True] * after_commits)
+
+        def failing_commit(*args, **kwargs):
+            if not next(allowed, False):
+                raise InterruptedError("stopped before a commit")
+            commit(*args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+            patch.setattr(VersionedFolder, "commit", failing_commit)
+            yield
+
+    return context
