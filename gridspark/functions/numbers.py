@@ -1,16 +1,17 @@
 """Finiteness, rounding, and sums that do not depend on the order of the rows."""
 
 from collections.abc import Callable
+from decimal import Decimal
 from functools import reduce
-from operator import and_, mul
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices and demand carry at most five decimals, so they are whole numbers of 0.00001.
-_DECIMALS = 5
-# Products of two values below this magnitude can be added up within 38 digits.
-_EXACT_LIMIT = 1e9
+# Prices and demand carry at most five decimals, so a fraction is a whole number of these parts.
+_PARTS = 100_000
+# Values from this magnitude on would swamp the others in a sum, and are added up apart.
+_OUTSIZED = 1e9
 
 
 def finite_sql(value: str) -> str:
@@ -20,8 +21,7 @@ def finite_sql(value: str) -> str:
 
 def is_finite(*values: Column) -> Column:
     """Whether no value is null, NaN or infinite. The answer is never null."""
-    infinity = float("inf")
-    return reduce(and_, (v.isNotNull() & (v > -infinity) & (v < infinity) for v in values))
+    return reduce(and_, (value.isNotNull() & (F.abs(value) < float("inf")) for value in values))
 
 
 def finite_sum(value: Column) -> Column:
@@ -49,24 +49,32 @@ def _round_scaled(value: Column, places: int, to_whole: Callable[[Column], Colum
     return F.when(F.abs(value) < 1e300, to_whole(value * scale) / scale + 0.0).otherwise(value)
 
 
-def exact_sum(*factors: Column) -> Column:
-    """Aggregate one measure, or the product of two, exactly over five decimals.
+def exact_sum(value: Column, weight: Column | None = None) -> Column:
+    """Aggregate a measure, or its product with another, exactly over five decimals.
 
     A floating-point sum varies with partitioning, which is enough to flip a rounded cent between
-    two runs. This adds whole units and converts to a double once. Values far beyond any real price
-    or demand are added as doubles, so that they cannot overflow and fail the job.
+    two runs. Whole numbers do add exactly, up to 2 ** 53. So units and fractions are added up
+    separately and put together once per group, which is several times faster than decimal sums.
     """
-    fits = reduce(and_, (F.abs(factor) < _EXACT_LIMIT for factor in factors))
-    units = F.sum(F.when(fits, reduce(mul, map(_whole_units, factors))))
-    outsized = F.sum(F.when(~fits, reduce(mul, factors)))
-    # Moving the decimal point in text is exact; a decimal division would drop digits.
-    exponent = F.lit(f"E-{_DECIMALS * len(factors)}")
-    exact = F.concat(units.cast("string"), exponent).cast("double")
-    return F.coalesce(exact + outsized, exact, outsized)
+    terms = units, parts = _units_and_parts(value)
+    is_usual, product = F.abs(value) < _OUTSIZED, value
+    if weight is not None:
+        by_units, by_parts = _units_and_parts(weight)
+        terms = (units * by_units, units * by_parts + parts * by_units, parts * by_parts)
+        is_usual, product = is_usual & (F.abs(weight) < _OUTSIZED), value * weight
 
+    def total(power: int, term: Column) -> Column:
+        return F.sum(F.when(is_usual, term)).try_cast("decimal(25,0)") * Decimal(_PARTS) ** -power
 
-def _whole_units(value: Column) -> Column:
-    return (value * 10.0**_DECIMALS + F.signum(value) * 0.5).cast("long").cast("decimal(18,0)")
+    exact = reduce(add, (total(power, term) for power, term in enumerate(terms))).cast("double")
+    outsized = F.sum(F.when(~is_usual, product))
+    return F.coalesce(exact + outsized, exact, F.sum(product))
+
+
+def _units_and_parts(value: Column) -> tuple[Column, Column]:
+    units = F.rint(value)
+    all_parts = (value * _PARTS + F.signum(value) * 0.5).try_cast("long")
+    return units, all_parts - units * _PARTS
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -16,13 +16,30 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def stamp_sql(text: str) -> str:
-    """The timestamp that `text` names, or null unless it is a real date and time."""
+    """The timestamp that `text` names, or null unless it is a real date and time.
+
+    The cast checks the digits and the calendar, but it also accepts other layouts, so the layout
+    is checked first.
+    """
     return (
-        f"CASE WHEN {text} RLIKE r'{_STAMP_PATTERN}' "
+        f"CASE WHEN {_is_padded_sql(text)} OR {text} RLIKE r'{_STAMP_PATTERN}' "
         f"THEN try_cast(replace({text}, '/', '-') AS TIMESTAMP_NTZ) END"
     )
 
 
+def _is_padded_sql(text: str) -> str:
+    """Recognise the usual layout by a few bytes, which spares nearly every row the pattern."""
+    layout = "yyyy/mm/dd hh:mm:ss"
+
+    def byte(at: int) -> str:
+        return f"substr(CAST({text} AS BINARY), {at + 1}, 1)"
+
+    separators = [f"{byte(at)} = binary('{c}')" for at, c in enumerate(layout) if not c.isalpha()]
+    ends_in_digit = f"{byte(len(layout) - 1)} BETWEEN binary('0') AND binary('9')"
+    rules = [f"octet_length({text}) = {len(layout)}", f"{text} > '0001'", ends_in_digit]
+    return f"({' AND '.join(rules + separators)})"
+
+
 def stamp_once_sql(text: str) -> str:
     """`stamp_sql` for a column that is filtered on afterwards.
 

@@ -2,6 +2,8 @@ import csv
 import io
 import math
 import random
+import re
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 
@@ -28,6 +30,19 @@ def test_invalid_stamps_are_null(spark):
     assert set(evaluate(spark, stamps.parse_stamp("value"), texts, "string")) == {None}
 
 
+def test_any_damage_to_a_padded_stamp_is_judged_as_python_judges_it(spark):
+    def parse(text):
+        fields = re.fullmatch(r"(\d{4})/(\d\d?)/(\d\d?) (\d\d?):(\d\d?):(\d\d?)", text, re.ASCII)
+        with suppress(ValueError):
+            return fields and datetime(*map(int, fields.groups()))
+
+    def damaged(texts):
+        return {t[:at] + c + t[at + 1 :] for t in texts for at in range(19) for c in "09/-: T.Z+\t"}
+
+    texts = sorted(damaged(damaged(["2004/02/29 21:05:00"])))
+    assert evaluate(spark, stamps.parse_stamp("value"), texts, "string") == [*map(parse, texts)]
+
+
 def test_a_stamp_in_the_sessions_daylight_saving_gap_is_not_moved(spark):
     stamp = stamps.parse_stamp("value")
     moved = F.array(stamp, stamps.floor_to(stamp, 1800), stamps.ceil_to(stamp, 1800))
