@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.forecasting.training import fit_linear, is_held_out
+from gridspark.functions.stamps import shift
 from gridspark.market import SPIKE_PRICE
 from gridspark.models.silver import INTERVAL_KEY, PRICE
 from gridspark.operators.timeseries import with_nearby
@@ -27,16 +28,18 @@ _PRIOR_RATE, _PRIOR_INTERVALS = 0.01, 1000
 
 
 def spike_probability(intervals: DataFrame) -> DataFrame:
-    """For each held-out interval with a successor in the horizon: the outcome and its prediction."""
+    """The outcome and its prediction for each held-out interval with another in its horizon."""
     cases = materialize(_cases(intervals))
     follows = F.col("spike_follows")
     # A small share of each outcome in every situation keeps the fit finite if one never occurs.
     outcomes = F.stack(F.lit(2), F.lit(1.0), F.col("yes") + 0.01, F.lit(0.0), F.col("no") + 0.01)
     counts = (
-        cases.where(~F.col("held_out"))
+        cases.where("is_example")
         .groupBy(*_SITUATION)
         .agg(F.count_if(follows).alias("yes"), F.count_if(~follows).alias("no"))
         .select(*_SITUATION, outcomes.alias("label", "weight"))
+        # A fixed order makes the fit repeatable to the last digit.
+        .orderBy(*_SITUATION, "label")
     )
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5)
     log_odds = fit_linear(regression, materialize(counts), _features())
@@ -51,12 +54,16 @@ def _cases(intervals: DataFrame) -> DataFrame:
         "spike_follows": (any_spike, 1, HORIZON_SECONDS),
     }
     price_step = F.width_bucket(PRICE, F.lit(0.0), F.lit(float(SPIKE_PRICE)), _PRICE_STEPS)
+    # The outcome of the last half hour before the held-out dates would give them away.
+    horizon_end = shift(F.col("settlement_ts"), HORIZON_SECONDS)
+    ends_today = F.to_date(horizon_end) == F.col("settlement_date")
+    is_example = ~F.col("held_out") & (ends_today | ~F.col("next_held_out"))
     return (
         with_nearby(intervals, around)
         .where(F.col("spike_follows").isNotNull())
         .join(_days(intervals), _DAY)
-        .withColumn("price_step", price_step)
-        .select(*INTERVAL_KEY, *_SITUATION, "spike_follows", "held_out")
+        .withColumns({"price_step": price_step, "is_example": is_example})
+        .select(*INTERVAL_KEY, *_SITUATION, "spike_follows", "is_example", "held_out")
     )
 
 
@@ -69,7 +76,8 @@ def _days(intervals: DataFrame) -> DataFrame:
     spikes, total = (F.sum(name).over(in_order) - F.col(name) for name in ("spikes", "intervals"))
     rate = (spikes + _PRIOR_RATE * _PRIOR_INTERVALS) / (total + _PRIOR_INTERVALS)
     half_doublings = F.round(2 * F.log2(rate / _PRIOR_RATE))
-    return days.select(*_DAY, is_held_out().alias("held_out"), half_doublings.alias("proneness"))
+    marked = days.select(*_DAY, is_held_out().alias("held_out"), half_doublings.alias("proneness"))
+    return marked.withColumn("next_held_out", F.lead("held_out").over(in_order))
 
 
 def _features() -> list[Column]:

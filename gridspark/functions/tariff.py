@@ -1,7 +1,6 @@
 """Time-of-use bands, price spikes and the cost of energy."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from gridspark import market
 

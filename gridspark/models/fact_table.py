@@ -52,8 +52,9 @@ def _relink(rows: DataFrame, other_months: DataFrame) -> DataFrame:
     Each of the other months stands in as one edge row per series, which opens with its first
     date's price and closes with its last. Only those are shuffled.
     """
+    opening = F.struct("settlement_date", _MEAN, F.col(_CHANGE).alias("old_change"))
     edges = other_months.groupBy(*fact.SERIES_KEY, "settlement_month").agg(
-        F.min(F.struct("settlement_date", _MEAN, F.col(_CHANGE).alias("old_change"))).alias("first"),
+        F.min(opening).alias("first"),
         F.max(F.struct("settlement_date", _MEAN))[_MEAN].alias("closing_mean"),
         F.lit(True).alias("is_edge"),
     )

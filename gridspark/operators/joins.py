@@ -1,5 +1,6 @@
 """Joins in which null is a key like any other, and a frequent key does not fill one task."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
@@ -13,6 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A key with more than one part in this many of the rows is spread over several tasks.
 _SHARES = 1024
+_BUCKETS = 16 * _SHARES
 
 
 class Lookup:
@@ -79,9 +81,11 @@ def _salt_count(rows: DataFrame, key: Sequence[str]) -> Column:
 
     Keys are counted in a fixed number of hash buckets, which bounds what is collected.
     """
-    bucket = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in key)), 16 * _SHARES)
+    bucket = F.pmod(F.hash(*(F.col(name).cast("string") for name in key)), _BUCKETS)
     counts = dict(rows.groupBy(bucket).count().collect())
-    total = sum(counts.values())
-    pieces = [counts.get(at, 0) * _SHARES // max(total, 1) + 1 for at in range(16 * _SHARES)]
-    table = F.split(F.lit(",".join(map(str, pieces))), ",").cast("array<int>")
-    return F.get(table, bucket.cast("int"))
+    share = math.ceil(sum(counts.values()) / _SHARES)
+    pieces = {at: math.ceil(count / share) for at, count in counts.items() if count > share}
+    if not pieces:
+        return F.lit(1)
+    by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    return F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))

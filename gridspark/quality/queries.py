@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.models import fact, regions, silver
+from gridspark.models import dispatch, fact, regions, silver
 from gridspark.models.inputs import read_current, read_silver, read_usable
 from gridspark.models.trading import current_trading_prices
 from gridspark.quality import checks, deliveries, feed, reconcile, series
@@ -83,3 +83,10 @@ def dispatch_trading_basis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily gap between the half-hourly wholesale price and the five-minute prices."""
     trading = current_trading_prices(read_table(spark, sf_dir, "trading_prices"))
     return reconcile.trading_basis(read_current(spark, sf_dir), trading)
+
+
+def live_archive_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the live feed and the downloaded files disagree, and what that does to the cost."""
+    messages = dispatch.usable_messages(read_table(spark, sf_dir, "dispatch_prices"))
+    intervals = read_current(spark, sf_dir)
+    return reconcile.live_against_archive(intervals, dispatch.latest_versions(messages))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import ceil_to
+from gridspark.functions.tariff import per_interval
 from gridspark.market import TRADING_PERIOD_SECONDS
 from gridspark.models import fact
-from gridspark.models.silver import INTERVAL_KEY, PRICE
+from gridspark.models.silver import DEMAND, INTERVAL_KEY, PRICE
 
 
 def fact_variants(silver: DataFrame) -> DataFrame:
@@ -54,3 +55,30 @@ def trading_basis(intervals: DataFrame, trading_prices: DataFrame) -> DataFrame:
             F.max(F.abs(basis)).alias("max_abs_basis"),
         )
     )
+
+
+def live_against_archive(intervals: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each region and date with live messages, how they compare with the downloaded files.
+
+    Both inputs have one row per region and stamp. `cost_difference_aud` is by how much the live
+    values overstate the cost of the intervals that both have.
+    """
+
+    def reading(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*INTERVAL_KEY, F.struct(PRICE, DEMAND).alias(name))
+
+    live, filed = F.col("live"), F.col("filed")
+    hourly_difference = live[PRICE] * live[DEMAND] - filed[PRICE] * filed[DEMAND]
+    return (
+        reading(messages, "live")
+        .join(reading(intervals, "filed"), INTERVAL_KEY, "full")
+        .groupBy("region_id", F.to_date("settlement_ts").alias("settlement_date"))
+        .agg(
+            F.count(live).alias("live_intervals"),
+            F.count_if(filed.isNull()).alias("only_live"),
+            F.count_if(live.isNull()).alias("only_archive"),
+            F.count_if(live != filed).alias("differing"),
+            per_interval(F.sum(hourly_difference)).alias("cost_difference_aud"),
+        )
+        .where(F.col("live_intervals") > 0)
+    )

@@ -6,6 +6,7 @@ from gridspark.models.inputs import read_current, read_usable
 from gridspark.reports import (
     daily,
     demand,
+    hedging,
     prices,
     procurement,
     resample,
@@ -53,6 +54,16 @@ def buyer_cost_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return procurement.cost_at_risk(read_table(spark, sf_dir, "load_plans"), days)
 
 
+def hedge_settlement_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each region's quarterly base, peak and cap contracts would have settled at."""
+    return hedging.contract_settlements(read_current(spark, sf_dir))
+
+
+def storage_arbitrage_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most that storing a megawatt-hour could have earned in each region, day by day."""
+    return hedging.storage_arbitrage(read_current(spark, sf_dir))
+
+
 def trading_price_30min(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-minute prices averaged into half-hourly ones."""
     return resample.half_hourly_prices(read_usable(spark, sf_dir))

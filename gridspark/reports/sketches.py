@@ -71,9 +71,10 @@ def frequent_prices(rows: DataFrame) -> DataFrame:
     cut = 0.0075
     # Adding zero makes -0.0 and 0.0 one price.
     top = F.expr(f"approx_top_k({PRICE} + 0.0D, {int(2 / cut)}, {_TRACKED_PRICES})")
-    regions = rows.groupBy("region_id").agg(F.count("*").alias("region_intervals"), top.alias("top"))
     return (
-        regions.select("region_id", "region_intervals", F.inline("top"))
+        rows.groupBy("region_id")
+        .agg(F.count("*").alias("region_intervals"), top.alias("top"))
+        .select("region_id", "region_intervals", F.inline("top"))
         .where(F.col("count") >= cut * F.col("region_intervals"))
         .select(
             "region_id",

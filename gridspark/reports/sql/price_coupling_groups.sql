@@ -14,7 +14,9 @@ reachable AS (
     SELECT settlement_month, region_id, neighbour
     FROM reachable JOIN links USING (settlement_month, member)
 ),
-degrees AS (SELECT settlement_month, member AS region_id, count(*) AS degree FROM links GROUP BY ALL)
+degrees AS (
+    SELECT settlement_month, member AS region_id, count(*) AS degree FROM links GROUP BY ALL
+)
 SELECT settlement_month, region_id, min(member) AS group_id, count(*) AS group_size,
        coalesce(max(degree), 0) AS direct_links
 FROM reachable LEFT JOIN degrees USING (settlement_month, region_id)

@@ -1,5 +1,7 @@
 WITH series AS (${usable_rows}),
-days AS (SELECT *, max(settlement_date) OVER (PARTITION BY region_id) AS latest FROM (${band_days})),
+days AS (
+    SELECT *, max(settlement_date) OVER (PARTITION BY region_id) AS latest FROM (${band_days})
+),
 spans AS (
     SELECT *, latest - settlement_date < trailing_days AS counts
     FROM load_plans LEFT JOIN days USING (region_id)

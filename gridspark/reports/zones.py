@@ -11,7 +11,6 @@ from gridspark.models import silver
 from gridspark.models.regions import with_region, with_zone
 from gridspark.models.silver import DEMAND, PRICE
 from gridspark.operators.components import connected_components
-from gridspark.operators.joins import null_safe_join
 from gridspark.operators.pairs import TILE_REGIONS, weekly_pair_statistics
 from gridspark.storage.scratch import materialize
 
@@ -54,7 +53,7 @@ def coincident_peaks(intervals: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(highest_first))
         .where(F.col("place") == 1)
     )
-    return null_safe_join(zoned, peaks, moment, "inner").select(
+    return zoned.join(peaks, moment).select(
         _ZONE,
         _MONTH,
         "region_id",

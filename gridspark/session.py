@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The series takes about seven bytes a row in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # A micro-batch runs dozens of plans. These two let later batches reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,15 +1,34 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.storage import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder that every executor can reach. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"gridspark-{purpose}")
+    """A fresh folder that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    folder = files.TemporaryFolder(spark, _shared_root(spark), f"gridspark-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside the block. Its DataFrames must not be used afterwards."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -41,13 +41,15 @@ class SpikeAlerts(StreamJob):
         days = self.seen.partitions_of(batch)
         if not days:
             return
+        # A stamp that was seen before may still raise the price, but adds no interval.
+        counted = self.seen.read(days).withColumn("spike_intervals", F.lit(0))
         spikes = materialize(
             batch.groupBy(*INTERVAL_KEY)
             .agg(
                 F.max(PRICE).alias("max_price_aud_mwh"),
                 F.min("published_at").alias("first_published_at"),
             )
-            .join(self.seen.read(days).withColumn("spike_intervals", F.lit(0)), INTERVAL_KEY, "left")
+            .join(counted, INTERVAL_KEY, "left")
             .fillna(1, "spike_intervals")
         )
         if self.alerts.notes.get("batch_id") != batch_id:

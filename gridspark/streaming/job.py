@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridspark.sources import schemas
+from gridspark.storage.scratch import scratch_scope
 
 
 def read_feed(spark: SparkSession, table: str, inbox: str, **options) -> DataFrame:
@@ -46,6 +47,10 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start from the checkpoint. Pass `availableNow=True` to catch up and then stop."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply_and_tidy)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)

@@ -41,10 +41,9 @@ class PriceBoard(StreamJob):
 
     def result(self) -> DataFrame:
         interval = F.struct("settlement_ts", "message_id", PRICE, DEMAND)
+        prior = F.when(F.count("*") > 1, F.min(interval))
         regions = self.board.read().groupBy("region_id")
-        return regions.agg(
-            F.max(interval).alias("latest"), F.when(F.count("*") > 1, F.min(interval)).alias("prior")
-        ).select(
+        return regions.agg(F.max(interval).alias("latest"), prior.alias("prior")).select(
             "region_id",
             "latest.*",
             is_spike(F.col("latest")[PRICE]).alias("is_price_spike"),

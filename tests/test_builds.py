@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridspark.models import fact, silver
+from gridspark.models.regions import home_regions
 from gridspark.plans import dashboard, serving
 from gridspark.plans.build import build
 from gridspark.plans.release import QUARANTINE, ReleaseBlocked, release
@@ -71,6 +73,20 @@ def test_a_reload_replaces_the_serving_rows_and_keeps_the_definitions(spark, fol
         warehouse.require(spark.range(1), serving.FACT_TABLE)
 
 
+def test_a_load_that_inserted_rows_twice_is_repeated(spark, monkeypatch):
+    warehouse, save = trial_warehouse(spark), DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+        writer.mode("overwrite")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    warehouse.reload(home_regions(spark), serving.DIMENSION_TABLE, batch_rows=100)
+    assert warehouse.read(spark, serving.DIMENSION_TABLE).count() == 5
+
+
 def test_connection_settings_stay_out_of_logs():
     # The address and the password are made up for this test.
     warehouse = Warehouse("jdbc:example://host;password=hush", {"password": "hush"})

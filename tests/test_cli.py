@@ -19,7 +19,8 @@ from tests.rows import feed_file, values
 def run(spark, tmp_path):
     """Run a command line in which `@` stands for the test's folder, which holds a portal."""
     (tmp_path / "portal").mkdir()
-    for region, month, price in [("NSW1", "202312", 1), ("NSW1", "202401", 2), ("SA1", "202401", 3)]:
+    prices = {("NSW1", "202312"): 1, ("NSW1", "202401"): 2, ("SA1", "202401"): 3}
+    for (region, month), price in prices.items():
         name = f"PRICE_AND_DEMAND_{month}_{region}.csv"
         (tmp_path / "portal" / name).write_text(feed_file(region, month, price))
     return lambda command: main([word.replace("@", str(tmp_path)) for word in command.split()])

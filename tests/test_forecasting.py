@@ -30,7 +30,8 @@ def history(days, minutes, price, demand=lambda time: 1200.0, region="NSW1"):
 def test_day_ahead_forecasts_beat_yesterdays_value(spark, sample, name, unit):
     hours = getattr(queries, name)(spark, sample).toArrow()
     known = ["region_id", "hour_start", f"actual_{unit}", f"naive_{unit}"]
-    assert_same_rows(hours.select(known), run_sql(plain_sql("held_out_hours"), sample).select(known))
+    expected = run_sql(plain_sql("held_out_hours"), sample)
+    assert_same_rows(hours.select(known), expected.select(known))
     actual, naive, forecast = (column.to_numpy() for column in hours.columns[2:])
     assert np.abs(forecast - actual).sum() <= 0.9 * np.abs(naive - actual).sum()
 
@@ -147,7 +148,8 @@ def test_the_cost_outlook_allows_for_seasons_spikes_and_odd_plans(spark):
     assert dear.seasonal_adjustment > 40 and cheap.seasonal_adjustment < -10
     assert dear.spike_premium == pytest.approx(1200 / 4 / 30.4, rel=0.05)
     assert dear.energy_mwh == 2 * 24 * 80
-    assert dear.high_cost_aud - dear.expected_cost_aud >= dear.expected_cost_aud - dear.low_cost_aud > 0
+    expected = dear.expected_cost_aud
+    assert dear.high_cost_aud - expected >= expected - dear.low_cost_aud > 0
     assert (sold.low_cost_aud, sold.high_cost_aud) == (-dear.high_cost_aud, -dear.low_cost_aud)
     assert [plan.status for plan in others] == ["no_history"] * 2 + ["invalid_plan"] * 3
     assert {plan.expected_cost_aud for plan in others} == {None}

@@ -70,8 +70,8 @@ def test_a_huge_undated_group_gets_an_exact_median_and_comes_last(spark):
 
 
 def test_silver_takes_the_region_from_the_line(spark):
-    rows = bronze(spark, [line("VIC1", datetime(2024, 1, 30), 5.0)]).replace("VIC1", "SA1", "region")
-    assert values(silver.clean(rows), "region_id") == ["SA1"]
+    rows = bronze(spark, [line("VIC1", datetime(2024, 1, 30), 5.0)])
+    assert values(silver.clean(rows.replace("VIC1", "SA1", "region")), "region_id") == ["SA1"]
 
 
 def test_strict_mode_fails_on_an_invalid_stamp_but_not_on_a_null_one(spark):

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.models.inputs import read_usable
 from gridspark.operators.components import connected_components
 from gridspark.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from gridspark.operators.latest import keep_greatest
@@ -13,7 +14,6 @@ from gridspark.operators.periods import day_number, with_period_totals
 from gridspark.operators.ranks import SMALL_GROUP_ROWS, aggregate_with_median, rank_values
 from gridspark.operators.timeseries import with_nearby, with_next_stamp, with_trailing
 from gridspark.plain_sql import plain_sql
-from gridspark.models.inputs import read_usable
 from gridspark.reports import zones
 from gridspark.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
@@ -55,8 +55,9 @@ def test_ranks_match_counting(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(3)
     rows = [(draw.choice(["a", "a", "a", "b", None]), draw.randrange(80)) for _ in range(600)]
+    sizes = Counter(key for key, _ in rows)
     expected = {
-        (key, value, ties, sum(k == key and v < value for k, v in rows), sum(k == key for k, _ in rows))
+        (key, value, ties, sum(k == key and v < value for k, v in rows), sizes[key])
         for (key, value), ties in Counter(rows).items()
     }
     ranked = rank_values(frame(spark, rows, "key string, value int"), ["key"], "value")
@@ -130,9 +131,10 @@ def test_period_totals_are_not_disturbed_by_earlier_extremes(spark):
         [("a", date(2024, 1, day), amount) for day, amount in enumerate(amounts, start=1)],
         "region_id string, settlement_date date, amount double",
     )
+    lengths = (None, 0, 1, 2**31 - 1)
     rows = frame(
         spark,
-        [(region, date(2024, 1, 3), length) for region in "ab" for length in (None, 0, 1, 2**31 - 1)],
+        [(region, date(2024, 1, 3), length) for region in "ab" for length in lengths],
         "region_id string, start date, length int",
     )
     period = (day_number("start"), day_number("start") + F.col("length"))

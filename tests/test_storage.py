@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridspark.storage import table as table_module
 from gridspark.storage.catalog import Target
 from gridspark.storage.release import Draft, read_release
-from gridspark.storage.scratch import materialize, scratch_folder
+from gridspark.storage.scratch import materialize, scratch_folder, scratch_scope
 from gridspark.storage.table import Table, by_month
 from tests.rows import frame, values
 
@@ -102,6 +102,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    before = Path(scratch_folder(spark, "test"))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "test"))
+        assert inside.exists()
+    after = Path(scratch_folder(spark, "test"))
+    assert [path.exists() for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

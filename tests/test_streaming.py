@@ -65,6 +65,6 @@ def test_a_crashed_query_resumes_from_its_checkpoint(spark, awkward_dir, folder,
         catch_up()
     job, batches = catch_up()
     assert batches == [1, 2]
-    stored = job.silver.read().select("message_id").union(job.quarantine.read().select("message_id"))
-    assert_same_rows(stored, messages.select("message_id").distinct())
-    assert not job.quarantine.read().isEmpty()
+    kept, set_aside = (table.read().select("message_id") for table in (job.silver, job.quarantine))
+    assert_same_rows(kept.union(set_aside), messages.select("message_id").distinct())
+    assert not set_aside.isEmpty()
