@@ -64,7 +64,7 @@ def exact_sum(value: Column, weight: Column | None = None) -> Column:
         is_usual, product = is_usual & (F.abs(weight) < _OUTSIZED), value * weight
 
     def total(power: int, term: Column) -> Column:
-        return F.sum(F.when(is_usual, term)).try_cast("decimal(25,0)") * Decimal(_PARTS) ** -power
+        return F.sum(F.when(is_usual, term)).try_cast("decimal(22,0)") * Decimal(_PARTS) ** -power
 
     exact = reduce(add, (total(power, term) for power, term in enumerate(terms))).cast("double")
     outsized = F.sum(F.when(~is_usual, product))

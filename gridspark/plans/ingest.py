@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark import market
-from gridspark.operators.joins import lookup_join
 from gridspark.sources import download, feed
-from gridspark.sources.bronze import FILE_KEY, bronze_table
+from gridspark.sources.bronze import bronze_table, replace_files
 from gridspark.sources.literals import literal_frame
 from gridspark.storage.scratch import materialize
 from gridspark.storage.table import Table, save_table
@@ -90,15 +89,12 @@ def load_months(
     manifest = save_table(statuses, f"{bronze.folder.root}/_manifest").read()
     counts = _count_and_log(manifest)
 
-    loaded = manifest.where(F.col("status") == feed.LOADED)
+    is_loaded = F.col("status") == feed.LOADED
+    rows = feed.bronze_rows(files.where(is_loaded))
     if by_region:
-        loaded = loaded.where(F.col("data_rows") > 0)
-    partitions = bronze.partitions_of(loaded)
-    rows = feed.bronze_rows(files)
-    if by_region:
-        kept = lookup_join(bronze.read(partitions), loaded.select(*FILE_KEY), FILE_KEY, "left_anti")
-        rows = rows.unionByName(kept)
-    bronze.replace_partitions(rows, partitions)
+        replace_files(bronze, manifest.where(F.col("data_rows") > 0), rows)
+    else:
+        bronze.replace_partitions(rows, bronze.partitions_of(manifest.where(is_loaded)))
     return counts
 
 

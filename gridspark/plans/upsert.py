@@ -48,6 +48,10 @@ class CurrentIntervals:
         """The stored intervals, each with the last action on it and the message behind that."""
         return self.table.read().drop("known_at")
 
+    def intervals(self) -> DataFrame:
+        """The table in the form of `silver.current`, so that reports need not deduplicate again."""
+        return silver.with_derived(self.table.read().select(*INTERVAL_KEY, PRICE, DEMAND))
+
     def _changes(self, incoming: DataFrame) -> DataFrame:
         stored = self.table.read(self.table.partitions_of(incoming)).select(
             *INTERVAL_KEY, F.struct("known_at", "message_id").alias("old")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.numbers import finite_sum
+from gridspark.operators.joins import lookup_join
 from gridspark.sources import schemas
 from gridspark.sources.prefix import scan_prefix
 from gridspark.storage.table import Table, by_source_month
@@ -36,6 +37,18 @@ def import_archive(archive: DataFrame, folder: str) -> Table:
     return table
 
 
+def replace_files(bronze: Table, files: DataFrame, rows: DataFrame) -> set[str]:
+    """Make `rows` the content of the listed files, and return the partitions that changed.
+
+    `files` is a stored table with one row per month and region. The other regions of those months
+    keep their rows, and other months are not touched.
+    """
+    months = bronze.partitions_of(files)
+    kept = lookup_join(bronze.read(months), files.select(*FILE_KEY), FILE_KEY, "left_anti")
+    bronze.replace_partitions(rows.unionByName(kept), months)
+    return months
+
+
 def bronze_location(spark: SparkSession, path: str) -> str:
     """The current files of a maintained bronze table, or else the path as plain Parquet."""
     table = bronze_table(spark, path)

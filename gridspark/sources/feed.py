@@ -94,13 +94,13 @@ def manifest_status(expected: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def bronze_rows(files: DataFrame) -> DataFrame:
-    """One bronze row for each data line of the files whose `status` is loaded.
+    """One bronze row for each data line of the given responses, which must be readable.
 
     Fields bind by the name in their own file's header. The lineage columns describe the request,
     whatever the lines say.
     """
     positions = {name: F.array_position("names", name.upper()) - 1 for name in FEED_COLUMNS}
-    layouts = _with_names(files.where(F.col("status") == LOADED)).select(
+    layouts = _with_names(files).select(
         "region_id",
         F.col("source_url").alias("_source_url"),
         iso_text(F.col("fetched_at")).alias("_ingested_at"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.storage import files
 
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,7 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives losing executors."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    # A reader may hold a whole row group at once, and a row may hold a whole feed file.
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

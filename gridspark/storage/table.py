@@ -20,9 +20,9 @@ _WHOLE = "all"
 class Partitioning:
     """How rows map to folders named `name=label`. The source column stays in the files.
 
-    With `gather`, a partition's rows are brought together before writing, and large partitions
-    are split again. Without it, each task writes the rows it has, which saves a shuffle when the
-    input already arrives file by file.
+    With `gather`, a partition's rows are brought together before writing, large partitions are
+    split again, and each file is sorted by the table's first two columns. Without it, each task
+    writes the rows it has, which saves a shuffle when the input already arrives file by file.
     """
 
     name: str
@@ -98,11 +98,14 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def location(self) -> str:
-        """One path pattern for the current files, which a catalog table can point at."""
+        """One folder, or failing that one pattern, under which exactly the current files lie."""
         folders = self._folders(None)
         if not folders:
             return self.folder.root
-        return self.folder.path(folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}")
+        version = folders[0].split("/")[0]
+        if self._contents(version) == self.folder.current.parts:
+            return self.folder.path(version)
+        return self.folder.path("{" + ",".join(folders) + "}")
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table."""
@@ -141,21 +144,24 @@ class Table:
         return [folder for label in sorted(labels) for folder in stored.get(label, [])]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        rows, label = rows.select(*self.schema.names), None
+        if self.partitioning:
+            label = self.partitioning.name
+            rows = rows.withColumn(label, self.partitioning.label)
+            if self.partitioning.gather:
+                rows = rows.hint("rebalance", label).sortWithinPartitions(label, *rows.columns[:2])
         version = self.folder.new_version()
-        path = self.folder.path(version)
-        rows = rows.select(*self.schema.names)
+        rows.write.parquet(self.folder.path(version), partitionBy=label)
+        return self._contents(version)
+
+    def _contents(self, version: str) -> dict[str, list[str]]:
         if self.partitioning is None:
-            rows.write.parquet(path)
             return {_WHOLE: [version]}
-        name = self.partitioning.name
-        labelled = rows.withColumn(name, self.partitioning.label)
-        if self.partitioning.gather:
-            labelled = labelled.hint("rebalance", name)
-        labelled.write.partitionBy(name).parquet(path)
+        prefix = f"{self.partitioning.name}="
         return {
-            child.removeprefix(f"{name}="): [f"{version}/{child}"]
-            for child in files.child_names(self.spark, path)
-            if child.startswith(f"{name}=")
+            child.removeprefix(prefix): [f"{version}/{child}"]
+            for child in files.child_names(self.spark, self.folder.path(version))
+            if child.startswith(prefix)
         }
 
 

@@ -9,7 +9,7 @@ from gridspark.functions.stamps import parse_stamp
 from gridspark.operators.joins import lookup_join
 from gridspark.operators.latest import keep_greatest
 from gridspark.sources import feed
-from gridspark.sources.bronze import FILE_KEY, bronze_table
+from gridspark.sources.bronze import FILE_KEY, bronze_table, replace_files
 from gridspark.storage.scratch import materialize
 from gridspark.storage.table import Table, by_source_month
 from gridspark.streaming.job import StreamJob
@@ -33,24 +33,18 @@ class FeedToBronze(StreamJob):
         self.bronze = bronze_table(spark, f"{folder}/bronze")
         self.versions = Table(spark, f"{folder}/versions", _VERSIONS, by_source_month(gather=True))
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        return feed.with_status(responses)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        outcomes = materialize(batch.select(*FILE_KEY, *feed.RESPONSE_ORDER, "status"))
+        judged = feed.with_status(batch)
+        outcomes = materialize(judged.select(*FILE_KEY, *feed.RESPONSE_ORDER, "status"))
         _log_skipped(outcomes, batch_id)
         readable = outcomes.where(F.col("status") == feed.LOADED).drop("status")
         stored = self.versions.read(self.versions.partitions_of(readable))
         versions = keep_greatest(stored.unionByName(readable), FILE_KEY, feed.RESPONSE_ORDER)
         newer = materialize(versions.join(stored, "fetch_id", "left_anti"))
-        months = self.bronze.partitions_of(newer)
-        if not months:
-            return
 
-        files = lookup_join(batch, newer.select("fetch_id"), ["fetch_id"], "left_semi")
-        fresh = feed.bronze_rows(files.repartition("fetch_id"))
-        kept = lookup_join(self.bronze.read(months), newer.select(*FILE_KEY), FILE_KEY, "left_anti")
-        self.bronze.replace_partitions(fresh.unionByName(kept), months)
+        winners = lookup_join(batch, newer.select("fetch_id"), ["fetch_id"], "left_semi")
+        rows = feed.bronze_rows(winners.repartition("fetch_id"))
+        months = replace_files(self.bronze, newer, rows)
         self.versions.replace_partitions(versions, months)
 
     def result(self) -> DataFrame:

@@ -89,6 +89,11 @@ def test_exact_sums_equal_decimal_arithmetic_under_any_partitioning(spark):
         assert tuple(rows.agg(*sums).first()) == expected
 
 
+def test_an_exact_product_keeps_all_ten_decimals(spark):
+    squares = numbers.exact_sum(F.col("value"), F.col("value"))
+    assert evaluate(spark, squares, [0.00001, -1.00001], "double") == [1.0000200002]
+
+
 def test_exact_sum_survives_absurd_values(spark):
     total = numbers.exact_sum(F.col("value"))
     assert evaluate(spark, total, [1e300, 1.5, -1e300], "double") == [1.5]

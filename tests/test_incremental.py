@@ -3,6 +3,7 @@ from datetime import datetime
 from gridspark.models import fact, silver
 from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.upsert import CurrentIntervals
+from gridspark.reports import prices
 from gridspark.sources import schemas
 from tests.compare import assert_same_rows
 from tests.rows import bronze, frame, line, usable, values
@@ -36,6 +37,8 @@ def test_an_older_value_never_replaces_a_newer_one(spark, folder):
         (2.0, "updated", 3),
         (3.0, "updated", 6),
     ]
+    dearest = prices.dearest_intervals(intervals.intervals(), count=1)
+    assert values(dearest, "settlement_ts") == [datetime(2024, 1, 13, 8)]
 
 
 def delivery(month, price, downloaded, region="NSW1"):

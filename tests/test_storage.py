@@ -96,6 +96,14 @@ def test_the_catalog_follows_a_rebuilt_table(spark, tmp_path):
         assert values(spark.table("rebuilt_marts.days")) == rows
 
 
+def test_a_location_holds_the_current_files_only(spark, table, tmp_path):
+    target = Target(spark, str(tmp_path), schema_prefix="located_")
+    for rows, expected in (([], [1, 3]), ([(FEBRUARY, 4)], [1, 3, 4])):
+        table.replace_partitions(frame(spark, rows, COLUMNS), {"2024-02"})
+        name = target.register_table("raw", "days", COLUMNS, table.location())
+        assert values(spark.table(name), "value") == expected
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch_folder(spark, "test")).parent == Path(shared)
