@@ -5,66 +5,82 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.numbers import round_half_away
 from gridspark.models import fact
-from gridspark.operators.joins import lookup_join, null_safe_join
+from gridspark.operators.joins import Lookup, null_safe_join
 from gridspark.storage.scratch import materialize
 from gridspark.storage.table import Table, by_month
 
 _KEY = [*fact.SERIES_KEY, "settlement_date"]
 _MEAN = "avg_price_aud_mwh"
 _CHANGE = "price_change_dod"
+_OUTLINE = (
+    "region_id string, time_of_use_band string, settlement_month date, settlement_date date, "
+    f"{_MEAN} double, stored_change double, closing_mean double"
+)
 
 
-def fact_table(spark: SparkSession, folder: str) -> Table:
-    """The daily fact, partitioned by settlement month."""
-    return Table(spark, folder, fact.SCHEMA, by_month("settlement_month"))
+class FactTable:
+    """The daily fact, partitioned by settlement month.
 
+    The day-over-day change ties each date to the previous one present, which may lie many months
+    back. So a second table outlines each month of a series in one row: its first date's price and
+    change, and its last date's price. A correction reads that instead of the other months.
+    """
 
-def restate(table: Table, scope: DataFrame, silver: DataFrame) -> set[str]:
-    """Recompute the fact rows within `scope`, and return the months that had to be rewritten.
+    def __init__(self, spark: SparkSession, folder: str):
+        self.rows = Table(spark, folder, fact.SCHEMA, by_month("settlement_month"))
+        self._outlines = Table(spark, f"{folder}/_outlines", _OUTLINE, by_month("settlement_month"))
 
-    `scope` is a stored table of distinct `region_id` and `settlement_month`, optionally narrowed
-    by `settlement_date`. `silver` must hold every current row within it. Groups that have lost
-    all their rows are deleted. The day-over-day change of the date that follows a changed one is
-    corrected too, however many months later it is. Restating twice changes nothing.
-    """
-    months = table.partitions_of(scope)
-    if not months:
-        return set()
-    before = table.read(months)
-    fresh = lookup_join(fact.energy_cost(silver).drop(_CHANGE), scope, scope.columns, "left_semi")
-    kept = lookup_join(before.drop(_CHANGE), scope, scope.columns, "left_anti")
-    linked = materialize(_relink(kept.unionByName(fresh), table.read(table.partitions - months)))
-
-    after = linked.where(~F.col("is_edge")).select(*before.columns)
-    corrections = linked.where(F.col("is_edge") & ~F.col(_CHANGE).eqNullSafe(F.col("old_change")))
-    differing = before.unionByName(after).groupBy(*before.columns).count().where("count = 1")
-    changed = table.partitions_of(
-        differing.select("settlement_month").unionByName(corrections.select("settlement_month"))
-    )
-    neighbours = _corrected(table.read(changed - months), corrections)
-    table.replace_partitions(after.unionByName(neighbours), changed)
-    return changed
+    def restate(self, scope: DataFrame, silver: DataFrame) -> set[str]:
+        """Recompute the rows within `scope`, and return the months that had to be rewritten.
 
+        `scope` is a stored table of distinct `region_id` and `settlement_month`, optionally
+        narrowed by `settlement_date`. `silver` must hold every current row within it. Groups that
+        have lost all their rows are deleted, and the date that follows a changed one has its
+        change corrected. A restatement that was stopped has to be repeated before any other.
+        """
+        months = self.rows.partitions_of(scope)
+        if not months:
+            return set()
+        in_scope = Lookup(scope, scope.columns)
+        fresh = in_scope.join(fact.energy_cost(silver), "left_semi")
+        days = in_scope.join(self.rows.read(months), "left_anti").unionByName(fresh)
+        linked = materialize(_relink(days, self._outlines.read(self._outlines.partitions - months)))
 
-def _relink(rows: DataFrame, other_months: DataFrame) -> DataFrame:
-    """Compute the day-over-day change of `rows`, and of the first date of every other month.
+        corrections = linked.where(f"is_day IS NULL AND {_CHANGE} IS DISTINCT FROM stored_change")
+        neighbours = self.rows.partitions_of(corrections)
+        corrected = _corrected(self.rows.read(neighbours), corrections)
+        restated = linked.where("is_day").select(*days.columns)
+        return self._store(restated.unionByName(corrected), months | neighbours)
 
-    Each of the other months stands in as one edge row per series, which opens with its first
-    date's price and closes with its last. Only those are shuffled.
-    """
-    opening = F.struct("settlement_date", _MEAN, F.col(_CHANGE).alias("old_change"))
-    edges = other_months.groupBy(*fact.SERIES_KEY, "settlement_month").agg(
-        F.min(opening).alias("first"),
-        F.max(F.struct("settlement_date", _MEAN))[_MEAN].alias("closing_mean"),
-        F.lit(True).alias("is_edge"),
+    def _store(self, days: DataFrame, months: set[str]) -> set[str]:
+        """Make `days` the content of the months, writing only those in which a row differs."""
+        both = self.rows.read(months).unionByName(days)
+        changed = self.rows.partitions_of(both.groupBy(*both.columns).count().where("count = 1"))
+        self.rows.replace_partitions(days, changed)
+        self._outlines.replace_partitions(_outline(days), months)
+        return changed
+
+
+def _outline(days: DataFrame) -> DataFrame:
+    first = F.min(F.struct("settlement_date", _MEAN, F.col(_CHANGE).alias("stored_change")))
+    last = F.max(F.struct("settlement_date", _MEAN))
+    return (
+        days.groupBy(*fact.SERIES_KEY, "settlement_month")
+        .agg(first.alias("first"), last[_MEAN].alias("closing_mean"))
+        .select("*", "first.*")
     )
-    days = rows.withColumns({"closing_mean": F.col(_MEAN), "is_edge": F.lit(False)})
-    series = days.unionByName(edges.select("*", "first.*").drop("first"), allowMissingColumns=True)
+
+
+def _relink(days: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Compute the change of each of the days, and of the first date of each outlined month."""
+    days = days.withColumns({"closing_mean": F.col(_MEAN), "is_day": F.lit(True)})
+    series = days.unionByName(outlines, allowMissingColumns=True)
     change = F.col(_MEAN) - fact.on_previous_date(F.col("closing_mean"))
     return series.withColumn(_CHANGE, round_half_away(change))
 
 
-def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+def _corrected(days: DataFrame, corrections: DataFrame) -> DataFrame:
+    # A correction may be to null, so it travels in a struct.
     fixes = corrections.select(*_KEY, F.struct(_CHANGE).alias("fix"))
     change = F.coalesce("fix", F.struct(_CHANGE))[_CHANGE]
-    return null_safe_join(rows, fixes, _KEY, "left").withColumn(_CHANGE, change).drop("fix")
+    return null_safe_join(days, fixes, _KEY, "left").withColumn(_CHANGE, change).drop("fix")

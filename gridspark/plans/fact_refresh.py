@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import month_of, parse_stamp
 from gridspark.models import silver
-from gridspark.models.fact_table import fact_table, restate
+from gridspark.models.fact_table import FactTable
 from gridspark.operators.joins import lookup_join
 from gridspark.sources.bronze import DELIVERY_KEY, FILE_KEY
 from gridspark.storage.scratch import materialize
@@ -31,7 +31,8 @@ class IncrementalFact:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.fact = fact_table(spark, f"{folder}/fact")
+        self._stored = FactTable(spark, f"{folder}/fact")
+        self.fact = self._stored.rows
         self.coverage = Table(spark, f"{folder}/coverage", _COVERAGE)
 
     def refresh(self, archive: DataFrame, since: str = "") -> set[str]:
@@ -54,7 +55,7 @@ class IncrementalFact:
         source_months = [month for (month,) in needed.select("source_month").distinct().collect()]
         candidates = archive.where(F.col("source_month").isin(source_months))
         rows = silver.clean(lookup_join(candidates, needed, DELIVERY_KEY, "left_semi"))
-        rewritten = restate(self.fact, scope.withColumnRenamed("line_region", "region_id"), rows)
+        rewritten = self._stored.restate(scope.withColumnRenamed("line_region", "region_id"), rows)
         self.coverage.overwrite(newest)
         log.info("rewrote the fact for %s", ", ".join(sorted(rewritten)) or "no month")
         return rewritten

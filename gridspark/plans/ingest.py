@@ -17,13 +17,18 @@ from gridspark.sources import download, feed
 from gridspark.sources.bronze import bronze_table, replace_files
 from gridspark.sources.literals import literal_frame
 from gridspark.storage.scratch import materialize
-from gridspark.storage.table import Table, save_table
+from gridspark.storage.table import Table, by_source_month
 
 log = logging.getLogger(__name__)
 
 LOOKBACK_DAYS = 60
 DAILY_LOOKBACK_DAYS = 2
 
+_MANIFEST = (
+    "region_id string, source_month string, file_name string, fetch_id bigint, status string, "
+    "data_rows bigint"
+)
+
 
 def pull(
     spark: SparkSession,
@@ -81,12 +86,13 @@ def load_months(
     region loses its rows. With `by_region`, only regions that sent data lines are replaced, and
     the other regions keep theirs. All months change in one commit.
 
-    The status of every expected file is kept in the table `_manifest` inside bronze.
+    The status of every expected file is kept in the `manifest_table`.
     """
     wanted = responses.where(F.col("source_month").isin(list(months)))
     files = materialize(feed.with_status(feed.newest_responses(wanted)))
     statuses = feed.manifest_status(feed.expected_files(responses, months), files)
-    manifest = save_table(statuses, f"{bronze.folder.root}/_manifest").read()
+    record = manifest_table(bronze)
+    manifest = record.read(record.replace_own_partitions(statuses))
     counts = _count_and_log(manifest)
 
     is_loaded = F.col("status") == feed.LOADED
@@ -98,6 +104,11 @@ def load_months(
     return counts
 
 
+def manifest_table(bronze: Table) -> Table:
+    """What became of each expected file when its month was last loaded."""
+    return Table(bronze.spark, f"{bronze.folder.root}/_manifest", _MANIFEST, by_source_month())
+
+
 def _count_and_log(manifest: DataFrame) -> dict[str, Counter]:
     counts: dict[str, Counter] = {}
     summary = manifest.groupBy("source_month", "status").agg(F.count("*"), F.min("file_name"))

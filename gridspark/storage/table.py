@@ -122,6 +122,12 @@ class Table:
         untouched = {label: stored[label] for label in stored if label not in partitions}
         self.folder.commit({**untouched, **written}, **notes)
 
+    def replace_own_partitions(self, rows: DataFrame) -> set[str]:
+        """Replace the partitions that the rows belong to, and return their labels."""
+        written = self._write(rows)
+        self.folder.commit({**self.folder.current.parts, **written})
+        return set(written)
+
     def append(self, rows: DataFrame, **notes) -> set[str]:
         """Add rows without rewriting the stored ones, and return the partitions that grew."""
         written = self._write(rows)

@@ -7,7 +7,7 @@ from gridspark.functions.stamps import floor_to
 from gridspark.functions.tariff import is_spike
 from gridspark.market import TRADING_PERIOD_SECONDS
 from gridspark.models import dispatch
-from gridspark.models.fact_table import fact_table, restate
+from gridspark.models.fact_table import FactTable
 from gridspark.models.silver import DEMAND, PRICE, with_derived
 from gridspark.operators.joins import Lookup
 from gridspark.operators.latest import keep_greatest
@@ -101,14 +101,14 @@ class LiveFact(_RevisableAggregate):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fact = fact_table(spark, f"{folder}/fact")
+        self.fact = FactTable(spark, f"{folder}/fact")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.record(batch)
         key = ["region_id", "settlement_month", "settlement_date"]
         scope = materialize(with_derived(batch).select(*key).distinct())
         messages = Lookup(scope, key).join(with_derived(self.messages.read(days)), "left_semi")
-        restate(self.fact, scope, dispatch.latest_versions(messages))
+        self.fact.restate(scope, dispatch.latest_versions(messages))
 
     def result(self) -> DataFrame:
-        return self.fact.read()
+        return self.fact.rows.read()

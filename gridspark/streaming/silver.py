@@ -45,7 +45,8 @@ class SilverMessages(StreamJob):
         usable = with_derived(dispatch.usable_messages(batch))
         unusable = batch.withColumn("reason", dispatch.unusable_reason()).dropna(subset="reason")
         for table, rows in ((self.silver, usable), (self.quarantine, unusable)):
-            table.append(rows.distinct().join(table.read(days), "message_id", "left_anti"))
+            once = rows.dropDuplicates(["message_id"])
+            table.append(once.join(table.read(days), "message_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.silver.read()

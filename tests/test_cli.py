@@ -1,18 +1,22 @@
 """The commands, run as a scheduler would. The portal and its files are made up for these tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from gridspark.cli import main
 from gridspark.models import fact
+from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.serving import SILVER_TABLE
 from gridspark.plans.trial_warehouse import trial_warehouse
+from gridspark.plans.upsert import CurrentIntervals
 from gridspark.sources.bronze import read_bronze
 from gridspark.sources.tables import read_table
 from gridspark.storage.release import read_release
 from gridspark.streaming.prices import PriceBoard
-from tests.rows import feed_file, values
+from tests.awkward import write_tables
+from tests.rows import feed_file, line, values
 
 
 @pytest.fixture
@@ -54,6 +58,35 @@ def test_the_quick_start_from_files_that_have_landed(spark, tmp_path, run):
     assert values(released[fact.NAME], "avg_price_aud_mwh") == [2, 3]
 
 
+def test_the_jobs_over_an_archive(spark, tmp_path, run, capsys):
+    stamp, sent = "2024/01/30 08:00:00", datetime(2024, 3, 1)
+    superseded = line("SA1", stamp, 1.0, downloaded="2024-02-01T20:00:00")
+    write_tables(
+        tmp_path,
+        price_and_demand=[superseded, line("SA1", stamp, 2.0)],
+        dispatch_prices=[(1, "SA1", stamp, 1200.0, 3.0, "TRADE", sent)],
+    )
+    for command in [
+        "backfill --landing @/portal --bronze @/bronze",
+        "compact --archive @/price_and_demand.parquet --bronze @/bronze",
+        "release --bronze @/bronze --output @/release",
+        "refresh-fact --archive @/bronze --output @/gold",
+        "upsert --rebuild-from @/bronze --messages @/dispatch_prices.parquet --output @/current",
+        "dashboard --bronze @/bronze --plans @/load_plans.parquet --output @/pages",
+        "superseded --table @/bronze",
+    ]:
+        assert run(command) == 0
+
+    for table in (
+        read_release(spark, f"{tmp_path}/release")[fact.NAME],
+        read_release(spark, f"{tmp_path}/pages")["headlines"],
+        IncrementalFact(spark, f"{tmp_path}/gold").fact.read(),
+    ):
+        assert values(table, "avg_price_aud_mwh") == [2]
+    assert values(CurrentIntervals(spark, f"{tmp_path}/current").read(), "rrp_aud_mwh") == [3]
+    assert capsys.readouterr().out.startswith(f"{tmp_path}/bronze/_versions/00000001-")
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, run, awkward_dir):
     read_table(spark, awkward_dir, "dispatch_prices").write.parquet(f"{tmp_path}/inbox")
     assert run("stream board --inbox @/inbox --output @/board") == 0

@@ -36,6 +36,21 @@ def test_day_ahead_forecasts_beat_yesterdays_value(spark, sample, name, unit):
     assert np.abs(forecast - actual).sum() <= 0.9 * np.abs(naive - actual).sum()
 
 
+def test_a_forecast_learns_weekends_despite_odd_rows(spark):
+    def demand(time):
+        level = (1000 + 20 * time.hour) * (0.7 if time.weekday() >= 5 else 1)
+        return level + random.Random(str(time)).uniform(-20, 20)
+
+    lines = history(28, 60, lambda time: 50.0, demand)
+    del lines[100:130]
+    lines += lines[:50] + [line("NSW1", START + timedelta(days=2, minutes=5), 50.0, -9000.0)]
+    lines += [line(None, START, 50.0), line("NSW1", "soon", 50.0), line("NSW1", START, math.nan)]
+    hours = day_ahead.demand_forecast(current(spark, lines)).toArrow().to_pandas()
+    errors = hours[["forecast_mw", "naive_mw"]].sub(hours.actual_mw, axis=0).abs().sum()
+    assert len(hours) == 7 * 24
+    assert errors.forecast_mw < 0.5 * errors.naive_mw
+
+
 def test_a_forecast_does_not_see_its_own_date(spark):
     def forecasts(last_day_factor):
         def demand(time):
@@ -70,6 +85,12 @@ def test_spike_probabilities_rank_and_calibrate_well(spark, sample):
     assert ((rows.probability - follows) ** 2).mean() <= 0.85 * rate * (1 - rate)
 
 
+def test_spike_outcomes_on_awkward_tables(spark, awkward_dir):
+    predicted = queries.spike_probability(spark, awkward_dir)
+    outcomes = run_sql(plain_sql("held_out_spike_outcomes"), awkward_dir)
+    assert_same_rows(predicted.where("probability BETWEEN 0 AND 1").drop("probability"), outcomes)
+
+
 def test_a_spike_probability_does_not_see_later_rows(spark):
     noon = START + timedelta(days=3, hours=12)
 
@@ -97,6 +118,20 @@ def test_load_shapes_form_tight_clusters_around_their_means(spark, sample):
     assert (days.distance**2).sum() <= 0.3 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
+def test_planted_shapes_are_found_whatever_the_regions_size(spark, folder):
+    lines = [line(None, START, 50.0), line("R1", START, 50.0, math.inf)]
+    for size in (1, 1000):
+
+        def demand(time, size=size):
+            return size * (5.0 if time.hour // 6 == time.day % 4 else 1.0) + time.day / 100
+
+        lines += history(8, 60, lambda time: 50.0, demand, region=f"R{size}") * 2
+    days = load_shapes.cluster_days(current(spark, lines), folder).collect()
+    assert len(days) == 16
+    assert len({(day.settlement_date.day % 4, day.cluster_id) for day in days}) == 4
+    assert {day.cluster_id for day in days} == {0, 1, 2, 3}
+
+
 def test_a_single_shape_is_its_own_written_centre(spark, folder):
     def demand(time):
         return -5.0 if (time.day, time.hour) == (2, 3) else 800.0

@@ -4,7 +4,7 @@ import pytest
 
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.compaction import compact
-from gridspark.plans.ingest import daily_refresh, ingest
+from gridspark.plans.ingest import daily_refresh, ingest, manifest_table
 from gridspark.sources.bronze import bronze_table, import_archive, read_bronze
 from tests.rows import HEADER, bronze, feed_file, line, responses, values
 
@@ -93,6 +93,12 @@ def test_a_backfill_resumes_without_touching_finished_months(spark, folder, log,
         ("202401", "written", 1, 1, 2, 2),
         ("202402", "written", 1, 0, 0, 2),
     ]
+    skipped = manifest_table(resumed.bronze).read().where("status <> 'loaded'")
+    assert values(skipped, "source_month", "region_id", "status") == [
+        ("202312", "VIC1", "missing"),
+        ("202401", "VIC1", "unavailable"),
+        ("202402", "VIC1", "missing"),
+    ]
 
 
 def test_compaction_in_place_is_safe_to_stop_and_to_repeat(spark, folder, stopping):
