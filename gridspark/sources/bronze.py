@@ -7,7 +7,7 @@ from gridspark.functions.numbers import finite_sum
 from gridspark.operators.joins import lookup_join
 from gridspark.sources import schemas
 from gridspark.sources.prefix import scan_prefix
-from gridspark.storage.table import Table, by_source_month
+from gridspark.storage.table import Table, by_source_month, read_stored
 
 # A feed file is one region's month. A delivery is one download of such a file.
 FILE_KEY = ["source_month", "region_id"]
@@ -57,8 +57,7 @@ def bronze_location(spark: SparkSession, path: str) -> str:
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """A maintained bronze table, or plain Parquet with the same columns."""
-    table = bronze_table(spark, path)
-    return table.read() if table.exists else spark.read.schema(schemas.BRONZE).parquet(path)
+    return read_stored(spark, path, schemas.BRONZE)
 
 
 def scan_bronze_prefix(spark: SparkSession, prefix: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The input tables of a source folder, where each is a Parquet file or folder `NAME.parquet`."""
+"""The input tables of a source folder, where each is a file or folder `NAME.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.sources import schemas
+from gridspark.storage.table import read_stored
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,5 +17,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Parquet at any path, read with the declared schema of the named input table."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """A maintained table or plain Parquet, read with the schema of the named input table."""
+    return read_stored(spark, path, schemas.TABLES[name])

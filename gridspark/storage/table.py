@@ -176,3 +176,9 @@ def save_table(rows: DataFrame, root: str, partitioning: Partitioning | None = N
     table = Table(rows.sparkSession, root, rows.schema, partitioning)
     table.overwrite(rows)
     return table
+
+
+def read_stored(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The declared columns of the `Table` at a path, or else of the plain Parquet there."""
+    table = Table(spark, path, columns)
+    return table.read() if table.exists else spark.read.schema(table.schema).parquet(path)
