@@ -16,7 +16,7 @@ from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.upsert import CurrentIntervals
 from gridspark.registry import named_queries
 from gridspark.session import build_session
-from gridspark.sources.bronze import read_bronze
+from gridspark.sources.bronze import import_archive, read_bronze
 from gridspark.sources.download import read_landing
 from gridspark.sources.tables import read_as
 from gridspark.storage import files
@@ -69,6 +69,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     Backfill(_responses(spark, args), args.bronze).run(args.max_months)
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    import_archive(read_bronze(spark, args.archive), args.bronze)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(read_bronze(spark, args.archive), args.bronze)
 
@@ -198,6 +202,7 @@ def _parser() -> ArgumentParser:
     _add_feed(sub)
     sub.add_argument("--max-months", type=int, help="stop after this many months")
 
+    command("import", _import, "start bronze from an existing archive", "archive", "bronze")
     command("compact", _compact, "keep only each file's newest download", "archive", "bronze")
 
     sub = command("build", _build, "build and check the three models", "bronze", "target")

@@ -138,13 +138,15 @@ def _with_range(plans: DataFrame, deviations: float) -> DataFrame:
     def squares(name: str) -> Column:
         return F.greatest(history[f"{name}_squared"] - F.pow(history[name], 2) / days, F.lit(0.0))
 
+    def dilution(spell_days: int) -> Column:
+        # The horizon's mean is uncertain, and so is the history's as an estimate of the true level.
+        return sum(F.least(spell_days / n, F.lit(1.0)) for n in (F.col("horizon_days"), days))
+
     prior = _PRIOR_DAYS * F.pow(_PRIOR_DAY_DEVIATION * F.col("level"), 2)
-    # The horizon's mean is uncertain, and so is the history's as an estimate of the true level.
-    dilution = 1 / F.col("horizon_days") + 1 / days
-    base = (squares("base") + prior) / (days - 1 + _PRIOR_DAYS) * _SPELL_DAYS * dilution
+    base = (squares("base") + prior) / (days - 1 + _PRIOR_DAYS) * dilution(_SPELL_DAYS)
     ordinary = deviations * F.sqrt(base + F.col("season_variance"))
     premium, expected = F.col("spike_premium"), F.col("expected_price")
-    spike_variance = squares("excess") / days * dilution
+    spike_variance = squares("excess") / days * dilution(1)
     skew = F.coalesce(F.try_divide(spike_variance, 9 * premium * premium), F.lit(0.0))
 
     def premium_at(z: float) -> Column:

@@ -56,12 +56,15 @@ def exact_sum(value: Column, weight: Column | None = None) -> Column:
     two runs. Whole numbers do add exactly, up to 2 ** 53. So units and fractions are added up
     separately and put together once per group, which is several times faster than decimal sums.
     """
-    terms = units, parts = _units_and_parts(value)
-    is_usual, product = F.abs(value) < _OUTSIZED, value
-    if weight is not None:
+    units, parts = _units_and_parts(value)
+    if weight is None:
+        terms = [units, parts]
+        product, size = value, F.abs(value)
+    else:
         by_units, by_parts = _units_and_parts(weight)
-        terms = (units * by_units, units * by_parts + parts * by_units, parts * by_parts)
-        is_usual, product = is_usual & (F.abs(weight) < _OUTSIZED), value * weight
+        terms = [units * by_units, units * by_parts + parts * by_units, parts * by_parts]
+        product, size = value * weight, F.greatest(F.abs(value), F.abs(weight))
+    is_usual = size < _OUTSIZED
 
     def total(power: int, term: Column) -> Column:
         return F.sum(F.when(is_usual, term)).try_cast("decimal(22,0)") * Decimal(_PARTS) ** -power

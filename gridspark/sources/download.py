@@ -15,6 +15,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspark.functions.stamps import from_epoch_seconds
 from gridspark.sources.feed import FILE_NAME, HTTP_OK
 from gridspark.storage import files
 from gridspark.storage.scratch import materialize
@@ -22,6 +23,8 @@ from gridspark.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 30
+
+_FILES_IN_MEMORY = 32
 _OUTCOME = (
     "status string, fetched_at timestamp_ntz, http_status int, body string, size_bytes bigint, "
     "sha256 string, error string"
@@ -110,8 +113,9 @@ def _fetcher(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at, name in enumerate(batch["file_name"]):
-                yield batch.iloc[[at]].assign(**outcome(name))
+            for start in range(0, len(batch), _FILES_IN_MEMORY):
+                wanted = batch.iloc[start : start + _FILES_IN_MEMORY].to_dict("records")
+                yield pd.DataFrame([{**row, **outcome(row["file_name"])} for row in wanted])
 
     return fetch
 
@@ -136,13 +140,12 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """
     name_pattern = "/" + FILE_NAME.replace(".", r"\.") % (r"(\d{6})", "([^/]+)") + r"\z"
     landed = spark.read.format("binaryFile").load(folder).where(F.col("path").rlike(name_pattern))
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
     return landed.select(
         F.xxhash64("path", "modificationTime").alias("fetch_id"),
         F.regexp_extract("path", name_pattern, 2).alias("region_id"),
         F.regexp_extract("path", name_pattern, 1).alias("source_month"),
         F.col("path").alias("source_url"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("fetched_at"),
+        from_epoch_seconds(F.unix_seconds("modificationTime")).alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )

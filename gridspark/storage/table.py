@@ -30,9 +30,9 @@ class Partitioning:
     gather: bool = True
 
 
-def by_month(column: str, gather: bool = True) -> Partitioning:
+def by_month(column: str) -> Partitioning:
     """One partition per calendar month of a date or timestamp column."""
-    return Partitioning("month", _date_label(column, len("yyyy-mm")), gather)
+    return Partitioning("month", _date_label(column, len("yyyy-mm")))
 
 
 def by_day(column: str) -> Partitioning:

@@ -46,6 +46,8 @@ class VersionedFolder:
 
     def commit(self, parts: dict[str, list[str]], **notes) -> None:
         """Make exactly these folders current. Earlier notes stay unless they are given again."""
+        if self.current.number == 0 and files.last_match(self.spark, f"{self.root}/[^_.]*"):
+            raise FileExistsError(f"{self.root} holds other files, which a table there would hide")
         following = Commit(self.current.number + 1, parts, {**self.current.notes, **notes})
         record = f"{self.root}/_commits/{following.number:012d}.json"
         files.create_text(self.spark, record, json.dumps(asdict(following), indent=1))

@@ -49,8 +49,8 @@ class FeedToBronze(StreamJob):
 
     def result(self) -> DataFrame:
         """Each stored file with the response it came from, and totals of its bronze rows."""
-        totals = self.bronze.read().groupBy(*FILE_KEY)
-        totals = totals.agg(
+        rows = self.bronze.read()
+        totals = rows.groupBy(*FILE_KEY).agg(
             F.count("*").alias("row_count"),
             F.sum("rrp").alias("rrp_sum"),
             F.max(parse_stamp("settlementdate")).alias("last_stamp"),

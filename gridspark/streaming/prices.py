@@ -80,8 +80,8 @@ class HalfHourBars(_RevisableAggregate):
         start = floor_to(F.col("settlement_ts"), TRADING_PERIOD_SECONDS).alias("period_start")
         touched = Lookup(materialize(batch.select("region_id", start).distinct()), key)
         messages = touched.join(self.messages.read(days).select("*", start), "left_semi")
-        bars = dispatch.latest_versions(messages).groupBy(*key)
-        bars = bars.agg(
+        intervals = dispatch.latest_versions(messages)
+        bars = intervals.groupBy(*key).agg(
             F.count("*").alias("intervals"),
             F.min_by(PRICE, "settlement_ts").alias("open_price"),
             F.max(PRICE).alias("high_price"),

@@ -68,7 +68,8 @@ def test_the_jobs_over_an_archive(spark, tmp_path, run, capsys):
     )
     for command in [
         "backfill --landing @/portal --bronze @/bronze",
-        "compact --archive @/price_and_demand.parquet --bronze @/bronze",
+        "import --archive @/price_and_demand.parquet --bronze @/archive",
+        "compact --archive @/archive --bronze @/bronze",
         "release --bronze @/bronze --output @/release",
         "refresh-fact --archive @/bronze --output @/gold",
         "upsert --rebuild-from @/bronze --messages @/dispatch_prices.parquet --output @/current",

@@ -4,6 +4,8 @@ import hashlib
 import io
 import time
 from datetime import date
+from http.client import HTTPResponse
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pyarrow as pa
@@ -64,21 +66,19 @@ def test_downloads_land_byte_for_byte_and_go_on_past_failures(spark, tmp_path):
 
 
 def test_only_a_whole_and_timely_web_response_is_a_download(spark, tmp_path, monkeypatch):
-    class Reply(io.BytesIO):
-        status, length, delay = 200, 0, 0
-
-        def read1(self, size):
-            time.sleep(self.delay)
-            return super().read1(size)
+    whole = b"HTTP/1.1 200 OK\r\nContent-Length: 7\r\n\r\ncontent"
+    on_the_wire = {"partial": whole.replace(b"200", b"206"), "cut": whole[:-2]}
 
     def answer(address, timeout):
         name = address.removeprefix("https://feed.example/files/")
         if name == "gone":
             raise HTTPError(address, 404, "Not Found", None, None)
-        reply = Reply(b"content")
-        traits = {"partial": {"status": 206}, "cut": {"length": 9}, "slow": {"delay": 2 * timeout}}
-        vars(reply).update(traits.get(name, {}))
-        return reply
+        if name == "slow":
+            time.sleep(2 * timeout)
+        connection = SimpleNamespace(makefile=lambda mode: io.BytesIO(on_the_wire.get(name, whole)))
+        response = HTTPResponse(connection)
+        response.begin()
+        return response
 
     monkeypatch.setattr(download, "urlopen", answer)
     wanted = requests(spark, "good", "gone", "partial", "cut", "slow")

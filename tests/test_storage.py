@@ -9,7 +9,7 @@ from gridspark.storage import table as table_module
 from gridspark.storage.catalog import Target
 from gridspark.storage.release import Draft, read_release
 from gridspark.storage.scratch import materialize, scratch_folder, scratch_scope
-from gridspark.storage.table import Table, by_month
+from gridspark.storage.table import Table, by_month, read_stored
 from tests.rows import frame, values
 
 COLUMNS = "day date, value int"
@@ -70,6 +70,16 @@ def test_an_overtaken_writer_fails(spark, table, open_table):
     assert values(open_table().read(), "value") == [1, 2, 3, 4]
 
 
+def test_a_table_is_not_started_on_top_of_plain_files(spark, folder, open_table):
+    rows = frame(spark, [(JANUARY, 1)], COLUMNS)
+    rows.write.parquet(folder)
+    with pytest.raises(FileExistsError, match="holds other files"):
+        open_table().overwrite(rows)
+    with pytest.raises(FileExistsError, match="holds other files"):
+        open_table().note(runs=1)
+    assert values(read_stored(spark, folder, COLUMNS)) == [(JANUARY, 1)]
+
+
 def test_many_appends_are_compacted(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_APPENDS", 2)
     for value in (4, 5):
