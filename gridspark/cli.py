@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import market
 from gridspark.models import regions, silver
+from gridspark.models.publish import publish_trading_prices
 from gridspark.plans import build, compaction, dashboard, ingest, release, serving
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.upsert import CurrentIntervals
+from gridspark.quality.suite import check_ungated, model_checks
 from gridspark.registry import named_queries
 from gridspark.session import build_session
 from gridspark.sources.bronze import import_archive, read_bronze
@@ -83,6 +85,20 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     return 0 if outcome.passed else CHECKS_FAILED
 
 
+def _run(spark: SparkSession, args: Namespace) -> None:
+    target = Target(spark, args.target, args.schema_prefix)
+    build.build_unchecked(target, args.bronze, args.strict)
+    if args.trading_prices:
+        publish_trading_prices(target, read_as(spark, "trading_prices", args.trading_prices))
+
+
+def _check(spark: SparkSession, args: Namespace) -> int:
+    rows = silver.clean(read_bronze(spark, args.bronze))
+    report = check_ungated(rows, model_checks(_regions(spark, args)), args.output)
+    report.show(truncate=False)
+    return 0 if report.where("should_error").isEmpty() else CHECKS_FAILED
+
+
 def _ci(spark: SparkSession, args: Namespace) -> int:
     responses, accepted = _responses(spark, args), _regions(spark, args)
     outcome = build.ci_build(responses, args.output, args.lookback_days, args.as_of, accepted)
@@ -207,8 +223,14 @@ def _parser() -> ArgumentParser:
 
     sub = command("build", _build, "build and check the three models", "bronze", "target")
     _add_regions(sub, codes=True)
-    sub.add_argument("--schema-prefix", default="", help="put before the catalog's schema names")
-    sub.add_argument("--strict", action="store_true", help="fail on an invalid stamp")
+    _add_model_options(sub)
+
+    sub = command("run", _run, "build the models without checking them", "bronze", "target")
+    _add_model_options(sub)
+    sub.add_argument("--trading-prices", help="Parquet of the half-hourly feed, to stage as well")
+
+    sub = command("check", _check, "run all checks without building", "bronze", "output")
+    _add_regions(sub, codes=True)
 
     sub = command("ci", _ci, "ingest and build apart from production", "output")
     _add_feed(sub, build.CI_LOOKBACK_DAYS)
@@ -263,3 +285,8 @@ def _add_regions(parser: ArgumentParser, codes: bool = False) -> None:
     choice.add_argument("--catalog", help="Parquet region catalog; default: the five home regions")
     if codes:
         choice.add_argument("--regions", nargs="+", help="region codes to download and to accept")
+
+
+def _add_model_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema-prefix", default="", help="put before the catalog's schema names")
+    parser.add_argument("--strict", action="store_true", help="fail on an invalid stamp")

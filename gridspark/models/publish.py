@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from gridspark.models import fact, regions, silver, trading
 from gridspark.sources import schemas
-from gridspark.sources.bronze import bronze_location
+from gridspark.sources.bronze import as_bronze, bronze_location
 from gridspark.storage.catalog import MARTS, RAW, STAGING, Target
 from gridspark.storage.table import by_month, by_source_month
 
@@ -20,7 +20,7 @@ def publish_silver(target: Target, bronze_path: str, strict: bool = False) -> Da
 
 def publish_rejects(target: Target, bronze: DataFrame) -> DataFrame:
     """Replace the quarantine with the bronze rows that silver leaves out, and return it."""
-    rows = silver.rejects(bronze)
+    rows = silver.rejects(as_bronze(bronze))
     return target.publish_table(STAGING, QUARANTINE, rows, by_source_month(gather=True)).read()
 
 

@@ -14,6 +14,7 @@ from gridspark.models import fact, publish, regions, silver
 from gridspark.plans.ingest import ingest
 from gridspark.quality.checks import Check, run_checks
 from gridspark.quality.suite import model_checks
+from gridspark.sources.bronze import read_bronze
 from gridspark.sources.literals import literal_frame
 from gridspark.storage.catalog import Target
 from gridspark.storage.table import save_table
@@ -70,6 +71,13 @@ def build(
     return Build(_passed(nodes), save_table(report, f"{target.root}/run_report").read())
 
 
+def build_unchecked(target: Target, bronze_path: str, strict: bool = False) -> None:
+    """Publish all three models whatever the checks would say, and quarantine what silver omits."""
+    publish.publish_dimension(target)
+    publish.publish_rejects(target, read_bronze(target.spark, bronze_path))
+    publish.publish_fact(target, publish.publish_silver(target, bronze_path, strict))
+
+
 def ci_build(
     responses: DataFrame,
     work_folder: str,

@@ -2,26 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.models import dispatch, fact, regions, silver
+from gridspark.models import dispatch, silver
 from gridspark.models.inputs import read_current, read_silver, read_usable
 from gridspark.models.trading import current_trading_prices
 from gridspark.quality import checks, deliveries, feed, reconcile, series
-from gridspark.quality.suite import model_checks
+from gridspark.quality.suite import check_ungated, model_checks
 from gridspark.sources.tables import read_table
 from gridspark.storage.scratch import scratch_folder
-from gridspark.storage.table import save_table
 
 
 def check_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The failures of all ten checks, with no gate between them, as the written report."""
-    rows = read_silver(spark, sf_dir)
-    models = {
-        silver.NAME: rows,
-        fact.NAME: fact.energy_cost(rows),
-        regions.NAME: regions.home_regions(spark),
-    }
-    report = checks.outcome_report(spark, checks.run_checks(model_checks(), models))
-    return save_table(report, scratch_folder(spark, "check-report")).read()
+    folder = scratch_folder(spark, "check-report")
+    return check_ungated(read_silver(spark, sf_dir), model_checks(), folder)
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:

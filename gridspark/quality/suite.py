@@ -1,12 +1,20 @@
 """The ten checks that every build runs."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from gridspark import market
 from gridspark.models import fact, regions, silver
-from gridspark.quality.checks import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check
+from gridspark.quality.checks import (
+    ACCEPTED_VALUES,
+    NOT_NULL,
+    UNIQUE,
+    Check,
+    outcome_report,
+    run_checks,
+)
+from gridspark.storage.table import save_table
 
 
 def model_checks(
@@ -25,3 +33,14 @@ def model_checks(
         Check(regions.NAME, NOT_NULL, "region_id"),
         Check(regions.NAME, UNIQUE, "region_id"),
     ]
+
+
+def check_ungated(silver_rows: DataFrame, checks: Sequence[Check], report_folder: str) -> DataFrame:
+    """Derive all three models, run the checks with no gate between them, and store the report."""
+    spark = silver_rows.sparkSession
+    models = {
+        silver.NAME: silver_rows,
+        fact.NAME: fact.energy_cost(silver_rows),
+        regions.NAME: regions.home_regions(spark),
+    }
+    return save_table(outcome_report(spark, run_checks(checks, models)), report_folder).read()

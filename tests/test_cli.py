@@ -7,6 +7,7 @@ import pytest
 
 from gridspark.cli import main
 from gridspark.models import fact
+from gridspark.plain_sql import plain_sql
 from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.serving import SILVER_TABLE
 from gridspark.plans.trial_warehouse import trial_warehouse
@@ -16,6 +17,7 @@ from gridspark.sources.tables import read_table
 from gridspark.storage.release import read_release
 from gridspark.streaming.prices import PriceBoard
 from tests.awkward import write_tables
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import feed_file, line, values
 
 
@@ -47,6 +49,21 @@ def test_from_the_portal_to_the_serving_database(spark, tmp_path, run):
     assert warehouse.read(spark, SILVER_TABLE).count() == 3
 
 
+def test_models_and_checks_run_apart(spark, run, awkward_dir):
+    archive = f"--bronze {awkward_dir}/price_and_demand.parquet"
+    trading = f"--trading-prices {awkward_dir}/trading_prices.parquet"
+    assert run(f"check {archive} --output @/report") == 1
+    for _ in range(2):
+        assert run(f"run {archive} {trading} --target @/models --schema-prefix apart_") == 0
+    for table, statement in [
+        (f"apart_marts.{fact.NAME}", "gold_energy_cost"),
+        ("apart_staging.stg_trading_price", "silver_trading_price"),
+        ("apart_staging.stg_price_and_demand_rejects", "silver_rejects"),
+    ]:
+        expected = run_sql(plain_sql(statement), awkward_dir)
+        assert_same_rows(spark.table(table).select(expected.column_names), expected)
+
+
 def test_the_change_check_signals_a_failed_check(tmp_path, run):
     (tmp_path / "portal/PRICE_AND_DEMAND_202401_SA1.csv").write_text(feed_file("sa1", "202401", 3))
     assert run(f"ci {PULL} --output @/ci") == 1
