@@ -16,12 +16,13 @@ _HOURS = range(24)
 
 def daily_shapes(intervals: DataFrame) -> DataFrame:
     """Each day's 24 hourly mean demands over their average, if all of them are positive."""
-    means = [F.avg(F.when(F.col("hour_of_day") == hour, F.col(DEMAND))) for hour in _HOURS]
-    days = intervals.groupBy(*_DAY).agg(F.array(*means).alias("means"))
-    average = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean / len(_HOURS))
+    hours = intervals.groupBy(*_DAY, "hour_of_day").agg(F.avg(DEMAND).alias("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("hour_of_day", "mean")))["mean"]
     return (
-        days.where(F.forall("means", lambda mean: mean > 0))
-        .withColumn("average", average)
+        hours.where(F.col("mean") > 0)
+        .groupBy(*_DAY)
+        .agg(in_order.alias("means"), F.avg("mean").alias("average"))
+        .where(F.size("means") == len(_HOURS))
         .select(*_DAY, F.transform("means", lambda mean: mean / F.col("average")).alias("shape"))
     )
 

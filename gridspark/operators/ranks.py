@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.operators.joins import lookup_join
+from gridspark.operators.joins import lookup_join, null_safe_join
 from gridspark.storage.scratch import materialize
 
 # Groups up to this size get their median in the same pass as their other aggregates.
@@ -63,26 +63,34 @@ def aggregate_with_median(
     """Group the rows, giving `aggregates`, `row_count` and the exact `median` of a non-null value.
 
     Spark's own median gathers all of a group's distinct values in one task. This uses a quantile
-    summary of bounded size instead, whose error is under half a rank for small groups, so that it
-    returns their two middle values exactly. Only if there are larger groups are the rows read
-    again, and those groups ranked across the cluster.
+    summary of bounded size instead. For a small group its error is under half a rank, so it
+    returns the two middle values exactly. For a large group it gives a narrow range that holds
+    them. Only if there are such groups are the rows read again, and ranked across the cluster.
     """
-    just_above_half = 0.5 + 0.25 / small_group_rows
-    middles = F.percentile_approx(value, [0.5, just_above_half], 2 * small_group_rows + 100)
+    accuracy = 2 * small_group_rows + 100
+    just_above_half, margin = 0.5 + 0.25 / small_group_rows, 10 / accuracy
+    found = F.percentile_approx(value, [0.5 - margin, 0.5, just_above_half, 0.5 + margin], accuracy)
     groups = materialize(
         rows.groupBy(*key).agg(
             *aggregates,
             F.count("*").alias("row_count"),
-            _midpoint(middles[0], middles[1]).alias("median"),
+            _midpoint(found[1], found[2]).alias("median"),
+            found[0].alias("_floor"),
+            found[3].alias("_ceiling"),
         )
     )
     is_large = F.col("row_count") > small_group_rows
-    large = groups.where(is_large)
-    if large.isEmpty():
+    ranges = groups.where(is_large).select(*key, "_floor", "_ceiling")
+    groups = groups.drop("_floor", "_ceiling")
+    if ranges.isEmpty():
         return groups
-    members = lookup_join(rows.select(*key, value), large.select(*key), key, "left_semi")
-    medians = materialize(_ranked_median(members, key, value))
-    return groups.where(~is_large).unionByName(lookup_join(large.drop("median"), medians, key))
+
+    # Moving the values outside the range to its ends keeps the median, and leaves few to rank.
+    clamped = F.least(F.greatest(value, "_floor"), "_ceiling")
+    members = lookup_join(rows, ranges, key).withColumn(value, clamped)
+    medians = _ranked_median(members, key, value)
+    large = null_safe_join(groups.where(is_large).drop("median"), medians, key, "inner")
+    return groups.where(~is_large).unionByName(materialize(large))
 
 
 def _ranked_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:

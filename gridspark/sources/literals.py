@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with it."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    nothing = spark.range(1).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:

@@ -67,7 +67,10 @@ def _play(job: StreamJob, recordings: list[Recording], instalments: range) -> No
 
 
 def _instalment(rows: DataFrame, table: str, instalments: int) -> Column:
-    arrival = epoch_seconds(parse_iso(F.col(_ARRIVAL_COLUMNS[table]).cast("string")))
+    """Which of so many equally full stretches of time a row arrived in."""
+    name = _ARRIVAL_COLUMNS[table]
+    is_text = dict(rows.dtypes)[name] == "string"
+    arrival = epoch_seconds(parse_iso(F.col(name)) if is_text else F.col(name))
     shares = [number / instalments for number in range(1, instalments + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    return F.size(F.filter(F.lit(ends).cast("array<long>"), lambda end: end < arrival))
+    return sum((F.when(arrival > end, 1).otherwise(0) for end in ends), F.lit(0))

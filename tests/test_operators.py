@@ -82,6 +82,14 @@ def test_medians_are_exact_on_both_sides_of_the_size_limit(spark, setting, limit
     }
 
 
+def test_the_median_of_a_group_spread_over_many_tasks_is_exact(spark):
+    size = 400_000
+    rows = spark.range(size, numPartitions=40).select(
+        F.lit("hot").alias("key"), (F.col("id") * 7919 % size).cast("double").alias("value")
+    )
+    assert values(aggregate_with_median(rows, ["key"], "value", []), "median") == [(size - 1) / 2]
+
+
 @pytest.fixture(scope="module")
 def series():
     """Irregular stamps over three weeks, many of them a whole number of hours apart."""

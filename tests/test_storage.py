@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.operators.joins import null_safe_join
 from gridspark.storage import table as table_module
 from gridspark.storage.catalog import Target
 from gridspark.storage.release import Draft, read_release
 from gridspark.storage.scratch import materialize, scratch_folder, scratch_scope
 from gridspark.storage.table import Table, by_month, read_stored
-from tests.rows import frame, values
+from tests.rows import frame, plan_of, values
 
 COLUMNS = "day date, value int"
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
@@ -34,6 +35,13 @@ def test_a_table_that_was_never_written_is_empty(open_table):
     assert open_table().read().isEmpty()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_join_with_an_empty_table_is_planned_away(spark, open_table, how):
+    rows, empty = frame(spark, [(JANUARY,)], "day date"), open_table().read()
+    assert "Join" not in plan_of(null_safe_join(rows, empty, ["day"], how))
+    assert "Join" not in plan_of(null_safe_join(empty, rows, ["day"], how))
+
+
 def test_rows_and_notes_are_there_on_reopening(table, open_table):
     assert values(open_table().read(), "value") == [1, 2, 3]
     assert values(open_table().read({"2024-02", "2030-01"}), "value") == [2]
