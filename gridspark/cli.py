@@ -164,8 +164,8 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.responses:
         return read_as(spark, "feed_responses", args.responses)
     if getattr(args, "base_url", None):
-        period = (args.lookback_days, args.as_of)
-        return ingest.pull(spark, args.base_url, args.landing, *period, _regions(spark, args))
+        wanted = (args.lookback_days, args.as_of, _regions(spark, args))
+        return ingest.pull(spark, args.base_url, args.landing, *wanted, args.connections)
     return read_landing(spark, args.landing)
 
 
@@ -276,6 +276,7 @@ def _add_feed(parser: ArgumentParser, lookback_days: int | None = None) -> None:
     source.add_argument("--landing", help="folder of feed files")
     if lookback_days is not None:
         parser.add_argument("--base-url", help="portal to download into the landing folder from")
+        parser.add_argument("--connections", type=int, help="most downloads at a time")
         parser.add_argument("--lookback-days", type=int, default=lookback_days)
         parser.add_argument("--as-of", type=date.fromisoformat, help="last date of the lookback")
 

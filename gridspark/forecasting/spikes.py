@@ -8,7 +8,7 @@ outcomes per situation, and a logistic regression is fitted to the counts instea
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspark.forecasting.training import fit_linear, is_held_out
@@ -48,25 +48,36 @@ def spike_probability(intervals: DataFrame) -> DataFrame:
 
 
 def _cases(intervals: DataFrame) -> DataFrame:
-    any_spike = F.bool_or("is_price_spike")
-    around = {
-        "spiked_lately": (any_spike, -HORIZON_SECONDS, 0),
-        "spike_follows": (any_spike, 1, HORIZON_SECONDS),
-    }
     price_step = F.width_bucket(PRICE, F.lit(0.0), F.lit(float(SPIKE_PRICE)), _PRICE_STEPS)
     # The outcome of the last half hour before the held-out dates would give them away.
     horizon_end = shift(F.col("settlement_ts"), HORIZON_SECONDS)
     ends_today = F.to_date(horizon_end) == F.col("settlement_date")
     is_example = ~F.col("held_out") & (ends_today | ~F.col("next_held_out"))
     return (
-        with_nearby(intervals, around)
-        .where(F.col("spike_follows").isNotNull())
+        with_nearby(intervals, HORIZON_SECONDS, HORIZON_SECONDS, _surroundings)
+        .where("is_followed")
         .join(_days(intervals), _DAY)
         .withColumns({"price_step": price_step, "is_example": is_example})
         .select(*INTERVAL_KEY, *_SITUATION, "spike_follows", "is_example", "held_out")
     )
 
 
+def _surroundings(nearby: WindowSpec, second: Column) -> dict[str, Column]:
+    """Running extremes find the nearest spikes at the same cost however dense the stamps are."""
+    spike = F.when(F.col("is_price_spike"), second)
+    so_far = nearby.orderBy(second).rowsBetween(Window.unboundedPreceding, 0)
+    later = nearby.orderBy(second.desc()).rowsBetween(Window.unboundedPreceding, -1)
+
+    def is_near(other: Column) -> Column:
+        return F.coalesce(F.abs(other - second) <= HORIZON_SECONDS, F.lit(False))
+
+    return {
+        "spiked_lately": is_near(F.max(spike).over(so_far)),
+        "spike_follows": is_near(F.min(spike).over(later)),
+        "is_followed": is_near(F.min(second).over(later)),
+    }
+
+
 def _days(intervals: DataFrame) -> DataFrame:
     """For each date, whether it is held out, and the region's spike rate on the dates before."""
     days = intervals.groupBy(*_DAY).agg(

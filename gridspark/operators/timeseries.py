@@ -5,7 +5,7 @@ into blocks, which bounds every window by the seconds in a block, and sends the
 neighbouring block needs to that block as well.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,37 +14,38 @@ from gridspark.functions.stamps import DAY_SECONDS, epoch_seconds, shift
 
 
 def with_nearby(
-    intervals: DataFrame, aggregates: Mapping[str, tuple[Column, int, int]]
+    intervals: DataFrame,
+    back: int,
+    ahead: int,
+    columns: Callable[[WindowSpec, Column], Mapping[str, Column]],
 ) -> DataFrame:
-    """Add aggregates over the region's rows within a range of seconds from each row.
+    """Add window columns that need the region's rows up to so many seconds back and ahead.
 
-    Each entry is an aggregate with the first and last second of its range, negative for the past.
-    A range may reach up to a day in either direction.
+    `columns` is given a window, still unordered, that holds at least those rows, and the stamp in
+    seconds to order it by. The reach is one day at most.
     """
-    back = min(0, *(first for _, first, _ in aggregates.values()))
-    ahead = max(0, *(last for _, _, last in aggregates.values()))
-    if max(-back, ahead) > DAY_SECONDS:
-        raise ValueError("a range may reach one day at most")
+    if max(back, ahead) > DAY_SECONDS:
+        raise ValueError("a window may reach one day at most")
     stamp = F.col("settlement_ts")
-    needed_on = [F.to_date(shift(stamp, -reach)) for reach in sorted({back, 0, ahead})]
-    in_order = Window.partitionBy("region_id", "_day").orderBy("_second")
+    needed_on = [F.to_date(shift(stamp, reach)) for reach in sorted({back, 0, -ahead})]
     return (
         intervals.withColumn("_second", epoch_seconds(stamp))
         .withColumn("_day", F.explode(F.array_distinct(F.array(*needed_on))))
-        .withColumns(
-            {
-                name: aggregate.over(in_order.rangeBetween(first, last))
-                for name, (aggregate, first, last) in aggregates.items()
-            }
-        )
+        .withColumns(columns(Window.partitionBy("region_id", "_day"), F.col("_second")))
         .where(F.col("_day") == F.to_date(stamp))
+        # Under this name, a later join or grouping by region and date needs no shuffle.
+        .withColumn("settlement_date", F.col("_day"))
         .drop("_day", "_second")
     )
 
 
 def with_earlier_value(intervals: DataFrame, value: str, seconds: int, name: str) -> DataFrame:
     """Add the region's `value` exactly so many seconds earlier, or null if there is no such row."""
-    return with_nearby(intervals, {name: (F.max(value), -seconds, -seconds)})
+
+    def earlier(nearby: WindowSpec, second: Column) -> dict[str, Column]:
+        return {name: F.max(value).over(nearby.orderBy(second).rangeBetween(-seconds, -seconds))}
+
+    return with_nearby(intervals, seconds, 0, earlier)
 
 
 def with_next_stamp(intervals: DataFrame, stamps: DataFrame, name: str) -> DataFrame:

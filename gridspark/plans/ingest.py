@@ -37,15 +37,18 @@ def pull(
     lookback_days: int = LOOKBACK_DAYS,
     as_of: date | None = None,
     regions: Collection[str] | DataFrame = market.HOME_REGION_IDS,
+    connections: int | None = None,
 ) -> DataFrame:
     """Download the regions' files for the lookback period, and return the responses to ingest.
 
     `as_of` defaults to today in UTC. `regions` is a list of codes, or a table with `region_id`.
+    `connections` limits the load on the portal; the default is one per core of the cluster.
     """
     months = feed.lookback_months(as_of or datetime.now(timezone.utc).date(), lookback_days)
     if not isinstance(regions, DataFrame):
         regions = literal_frame(spark, [(code,) for code in regions], "region_id string")
-    receipts = download.download(feed.expected_files(regions, months), base_url, landing_folder)
+    wanted = feed.expected_files(regions, months)
+    receipts = download.download(wanted, base_url, landing_folder, connections=connections)
     return download.as_responses(receipts, base_url)
 
 

@@ -117,8 +117,13 @@ def test_trailing_aggregates_match_a_scan_of_each_period(spark, series):
 
 
 def test_nearby_aggregates_reach_across_midnight(spark, series):
-    ranges = {"before": (F.count("value"), -7200, -1), "after": (F.count("value"), 1, 3600)}
-    rows = with_nearby(series_frame(spark, series), ranges).collect()
+    def counts(nearby, second):
+        return {
+            "before": F.count("value").over(nearby.orderBy(second).rangeBetween(-7200, -1)),
+            "after": F.count("value").over(nearby.orderBy(second).rangeBetween(1, 3600)),
+        }
+
+    rows = with_nearby(series_frame(spark, series), 7200, 3600, counts).collect()
     assert len(rows) == 2 * len(series)
     for row in rows:
         assert row.before == len(within(series, row.settlement_ts, -7200, -1))
