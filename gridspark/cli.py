@@ -18,7 +18,7 @@ from gridspark.plans.upsert import CurrentIntervals
 from gridspark.quality.suite import check_ungated, model_checks
 from gridspark.registry import named_queries
 from gridspark.session import build_session
-from gridspark.sources.bronze import import_archive, read_bronze
+from gridspark.sources.bronze import read_bronze
 from gridspark.sources.download import read_landing
 from gridspark.sources.tables import read_as
 from gridspark.storage import files
@@ -72,7 +72,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
-    import_archive(read_bronze(spark, args.archive), args.bronze)
+    ingest.import_files(spark, args.prefix, args.bronze)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -188,6 +188,7 @@ _PATH_HELP = {
     "messages": "Parquet of dispatch messages",
     "output": "the folder to write to",
     "plans": "Parquet of load plans",
+    "prefix": "folder with bronze Parquet files at any depth",
     "source": "folder with the input tables, each as NAME.parquet",
     "table": "folder of a table or of a release",
     "target": "folder for the models and the run report",
@@ -218,7 +219,7 @@ def _parser() -> ArgumentParser:
     _add_feed(sub)
     sub.add_argument("--max-months", type=int, help="stop after this many months")
 
-    command("import", _import, "start bronze from an existing archive", "archive", "bronze")
+    command("import", _import, "start bronze from existing Parquet files", "prefix", "bronze")
     command("compact", _compact, "keep only each file's newest download", "archive", "bronze")
 
     sub = command("build", _build, "build and check the three models", "bronze", "target")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark import market
-from gridspark.sources import download, feed
-from gridspark.sources.bronze import bronze_table, replace_files
+from gridspark.sources import download, feed, schemas
+from gridspark.sources.bronze import bronze_table, import_archive, replace_files
 from gridspark.sources.literals import literal_frame
+from gridspark.sources.prefix import scan_prefix
 from gridspark.storage.scratch import materialize
 from gridspark.storage.table import Table, by_source_month
 
@@ -79,6 +80,17 @@ def daily_refresh(
     return ingest(responses, bronze_folder, lookback_days, as_of, by_region)
 
 
+def import_files(spark: SparkSession, prefix: str, bronze_folder: str) -> Table:
+    """Start bronze from the Parquet files that an earlier loader left, whatever their layouts.
+
+    Rows that do not say which month was requested get it from the address of their feed file.
+    """
+    rows = scan_prefix(spark, prefix, schemas.PRICE_AND_DEMAND)
+    in_address = F.regexp_extract("_source_url", feed.ADDRESS_PATTERN, 1)
+    month = F.coalesce("source_month", in_address, F.lit(""))
+    return import_archive(rows.withColumn("source_month", month), bronze_folder)
+
+
 def load_months(
     responses: DataFrame, bronze: Table, months: Sequence[str], by_region: bool = False
 ) -> dict[str, Counter]:

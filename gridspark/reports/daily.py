@@ -82,6 +82,7 @@ def spike_risk_ranking(days: DataFrame) -> DataFrame:
         )
     )
     above = F.col("group_rows") - F.col("rows_below") - F.col("ties")
+    # All regions compete in one group, which `rank_values` spreads over the cluster.
     ranks = rank_values(regions.withColumn("league", F.lit("all")), ["league"], "spike_intervals")
     ranks = materialize(ranks.select("spike_intervals", (above + 1).alias("spike_rank")))
     return lookup_join(regions, ranks, ["spike_intervals"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import from_epoch_seconds
-from gridspark.sources.feed import FILE_NAME, HTTP_OK
+from gridspark.sources.feed import ADDRESS_PATTERN, HTTP_OK
 from gridspark.storage import files
 from gridspark.storage.scratch import materialize
 
@@ -138,12 +138,11 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
     The region and month come from a file's name, and the download time is its modification time.
     """
-    name_pattern = "/" + FILE_NAME.replace(".", r"\.") % (r"(\d{6})", "([^/]+)") + r"\z"
-    landed = spark.read.format("binaryFile").load(folder).where(F.col("path").rlike(name_pattern))
-    return landed.select(
+    landed = spark.read.format("binaryFile").load(folder)
+    return landed.where(F.col("path").rlike(ADDRESS_PATTERN)).select(
         F.xxhash64("path", "modificationTime").alias("fetch_id"),
-        F.regexp_extract("path", name_pattern, 2).alias("region_id"),
-        F.regexp_extract("path", name_pattern, 1).alias("source_month"),
+        F.regexp_extract("path", ADDRESS_PATTERN, 2).alias("region_id"),
+        F.regexp_extract("path", ADDRESS_PATTERN, 1).alias("source_month"),
         F.col("path").alias("source_url"),
         from_epoch_seconds(F.unix_seconds("modificationTime")).alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),

@@ -16,6 +16,8 @@ from gridspark.storage.scratch import materialize
 
 # The portal's name for a file, given its month and its region.
 FILE_NAME = "PRICE_AND_DEMAND_%s_%s.csv"
+# The end of such a file's address. Group 1 is the month, and group 2 the region.
+ADDRESS_PATTERN = r"/PRICE_AND_DEMAND_(\d{6})_([^/]+)\.csv\z"
 HEADER_NAMES = tuple(name.upper() for name in FEED_COLUMNS)
 RESPONSE_ORDER = ["fetched_at", "fetch_id"]
 HTTP_OK = 200

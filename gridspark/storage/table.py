@@ -112,7 +112,10 @@ class Table:
         self.folder.commit(self._write(rows), **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
-        """Make the named partitions hold their share of `rows`, which may be nothing."""
+        """Make the named partitions hold their share of `rows`, which may be nothing.
+
+        Without any partitions no row is written, but the table exists afterwards.
+        """
         if not partitions:
             if not self.exists:
                 self.note(**notes)

@@ -85,7 +85,7 @@ def test_the_jobs_over_an_archive(spark, tmp_path, run, capsys):
     )
     for command in [
         "backfill --landing @/portal --bronze @/bronze",
-        "import --archive @/price_and_demand.parquet --bronze @/archive",
+        "import --prefix @/price_and_demand.parquet --bronze @/archive",
         "compact --archive @/archive --bronze @/bronze",
         "release --bronze @/bronze --output @/release",
         "refresh-fact --archive @/bronze --output @/gold",

@@ -1,10 +1,12 @@
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.compaction import compact
-from gridspark.plans.ingest import daily_refresh, ingest, manifest_table
+from gridspark.plans.ingest import daily_refresh, import_files, ingest, manifest_table
 from gridspark.sources.bronze import bronze_table, import_archive, read_bronze
 from tests.rows import HEADER, bronze, feed_file, line, responses, values
 
@@ -79,6 +81,22 @@ def test_a_month_without_a_readable_file_is_not_written(spark, folder, archive):
     assert bronze_table(spark, folder).folder.current == archive.folder.current
 
 
+def test_imported_monthly_files_can_be_refreshed(spark, tmp_path, folder, log):
+    (tmp_path / "old").mkdir()
+    for month, price in (("202312", 7), ("202401", 7.5)):
+        # The address is made up for this test.
+        address = f"https://feed.example/PRICE_AND_DEMAND_{month}_NSW1.csv"
+        columns = {"RRP": [price], "region_id": ["NSW1"], "_source_url": [address]}
+        pq.write_table(pa.table(columns), tmp_path / "old" / f"{month}.parquet")
+    import_files(spark, str(tmp_path / "old"), folder)
+    daily_refresh(log, folder)
+    assert stored(spark, folder) == [
+        ("202312", "NSW1", 7.0),
+        ("202401", "NSW1", 2.0),
+        ("202401", "NSW1", 3.0),
+    ]
+
+
 def test_a_backfill_resumes_without_touching_finished_months(spark, folder, log, stopping):
     with stopping(after_commits=6):
         Backfill(log, folder).run(months_per_step=1)
