@@ -70,11 +70,6 @@ def parse_iso(text: Column) -> Column:
     return F.when(text.rlike(r"\A\d{4}-\d\d-\d\d"), text.try_cast("timestamp_ntz"))
 
 
-def month_of(time: Column | str) -> Column:
-    """The first day of the month."""
-    return F.trunc(F.to_date(time), "month")
-
-
 def at_hour(date: Column | str, hour: Column) -> Column:
     """The start of the given hour on the given date."""
     return F.to_date(date).cast("timestamp_ntz") + hour.cast("interval hour")

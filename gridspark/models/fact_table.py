@@ -42,7 +42,7 @@ class FactTable:
         if not months:
             return set()
         in_scope = Lookup(scope, scope.columns)
-        fresh = in_scope.join(fact.energy_cost(silver), "left_semi")
+        fresh = fact.energy_cost(in_scope.join(silver, "left_semi"))
         days = in_scope.join(self.rows.read(months), "left_anti").unionByName(fresh)
         linked = materialize(_relink(days, self._outlines.read(self._outlines.partitions - months)))
 

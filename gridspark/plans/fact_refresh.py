@@ -2,77 +2,92 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions.stamps import month_of, parse_stamp
 from gridspark.models import silver
 from gridspark.models.fact_table import FactTable
-from gridspark.operators.joins import lookup_join
+from gridspark.operators.joins import Lookup, lookup_join
+from gridspark.sources import schemas
 from gridspark.sources.bronze import DELIVERY_KEY, FILE_KEY
 from gridspark.storage.scratch import materialize
-from gridspark.storage.table import Table
+from gridspark.storage.table import Table, by_source_month
 
 log = logging.getLogger(__name__)
 
-_FEEDS = ["line_region", "settlement_month"]
-_COVERAGE = (
-    "source_month string, region_id string, _ingested_at string, "
-    "line_region string, settlement_month date"
-)
+_SCOPE = ["region_id", "settlement_month"]
+_DELIVERIES = "source_month string, region_id string, _ingested_at string"
 
 
 class IncrementalFact:
     """The daily fact over the newest delivery of every file.
 
-    A file's lines may be about other regions and months than its own. So a small coverage table
-    records which regions and months each applied delivery feeds. It tells a refresh which fact
-    rows a replaced delivery leaves stale, and which other deliveries are needed to recompute them.
+    Nearly all lines of a file are about its own region and month. But most files also have a few
+    strays: the closing midnight, a garbled region, a missing stamp. Those are kept in a small table
+    of their own. A region's month can then be recomputed from one file and that table, and a
+    refresh never searches the archive's other months.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._stored = FactTable(spark, f"{folder}/fact")
+        self._applied = Table(spark, f"{folder}/applied", _DELIVERIES)
+        self._strays = Table(
+            spark, f"{folder}/strays", schemas.PRICE_AND_DEMAND, by_source_month(gather=True)
+        )
         self.fact = self._stored.rows
-        self.coverage = Table(spark, f"{folder}/coverage", _COVERAGE)
 
     def refresh(self, archive: DataFrame, since: str = "") -> set[str]:
         """Apply the deliveries downloaded at or after `since`, and return the rewritten months.
 
         `since` is an ISO date or time, and the default takes in the whole archive. Deliveries that
-        are applied already or are superseded change nothing. The coverage is committed last, so a
-        run that was stopped is simply repeated by the next.
+        are applied already or are superseded change nothing. They are recorded as applied last of
+        all, so a run that was stopped can simply be repeated.
         """
-        coverage = materialize(self._coverage_with(archive.where(F.col("_ingested_at") >= since)))
-        stale = coverage.where(F.col("is_applied") != F.col("is_newest"))
-        scope = materialize(stale.select(*_FEEDS).distinct())
-        if scope.isEmpty():
+        archive = archive.select(*self._strays.schema.names)
+        arrivals = archive.where(F.col("_ingested_at") >= since)
+        files = materialize(self._known_files(arrivals))
+        changed = files.where("is_new")
+        source_months = self._strays.partitions_of(changed)
+        if not source_months:
             return set()
 
-        newest = coverage.where("is_newest")
-        needed = materialize(
-            lookup_join(newest, scope, _FEEDS, "left_semi").select(*DELIVERY_KEY).distinct()
-        )
-        source_months = [month for (month,) in needed.select("source_month").distinct().collect()]
-        candidates = archive.where(F.col("source_month").isin(source_months))
-        rows = silver.clean(lookup_join(candidates, needed, DELIVERY_KEY, "left_semi"))
-        rewritten = self._stored.restate(scope.withColumnRenamed("line_region", "region_id"), rows)
-        self.coverage.overwrite(newest)
+        of_changed, old_strays = Lookup(changed, FILE_KEY), self._strays.read()
+        arrived = materialize(of_changed.join(arrivals).where(~_is_own_line()))
+        affected = silver.clean(arrived.unionByName(of_changed.join(old_strays))).select(*_SCOPE)
+        scope = materialize(affected.union(changed.select(*_SCOPE).dropna()).distinct())
+        new_strays = arrived.where("_ingested_at = newest").select(*archive.columns)
+        strays = new_strays.unionByName(of_changed.join(old_strays, "left_anti"))
+
+        rows = _own_lines(archive, files.join(scope, _SCOPE, "left_semi")).unionByName(strays)
+        rewritten = self._stored.restate(scope, silver.clean(rows))
+        self._strays.replace_partitions(strays, source_months)
+        self._applied.overwrite(files.withColumnRenamed("newest", "_ingested_at"))
         log.info("rewrote the fact for %s", ", ".join(sorted(rewritten)) or "no month")
         return rewritten
 
-    def _coverage_with(self, arrivals: DataFrame) -> DataFrame:
-        """The coverage of applied and arriving deliveries, with `is_applied` and `is_newest`."""
-        arriving = arrivals.select(
-            *DELIVERY_KEY,
-            F.col("region").alias("line_region"),
-            month_of(parse_stamp("settlementdate")).alias("settlement_month"),
-            F.lit(False).alias("is_applied"),
-        )
-        entries = materialize(
-            arriving.unionByName(self.coverage.read().withColumn("is_applied", F.lit(True)))
-            .groupBy(*DELIVERY_KEY, *_FEEDS)
-            .agg(F.max("is_applied").alias("is_applied"))
+    def _known_files(self, arrivals: DataFrame) -> DataFrame:
+        """Each file's own month, its `newest` delivery, and whether that `is_new` to the fact."""
+        applied = self._applied.read().withColumn("applied_at", F.col("_ingested_at"))
+        known = arrivals.select(*DELIVERY_KEY).unionByName(applied, allowMissingColumns=True)
+        year, month = F.substring("source_month", 1, 4), F.substring("source_month", 5, 2)
+        return known.groupBy(*FILE_KEY).agg(
+            F.concat_ws("-", year, month, F.lit("01")).try_cast("date").alias("settlement_month"),
+            F.max("_ingested_at").alias("newest"),
+            (~F.max("_ingested_at").eqNullSafe(F.max("applied_at"))).alias("is_new"),
         )
-        latest = entries.groupBy(*FILE_KEY).agg(F.max("_ingested_at").alias("latest"))
-        is_newest = F.col("_ingested_at") == F.col("latest")
-        return entries.join(latest, FILE_KEY).withColumn("is_newest", is_newest)
+
+
+def _is_own_line() -> Column:
+    """Over lines joined to their files. The start of a stamp tells its month without parsing it."""
+    year = F.substring_index("settlementdate", "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index("settlementdate", "/", 2), "/", -1).try_cast("int")
+    in_month = (year == F.year("settlement_month")) & (month == F.month("settlement_month"))
+    return F.coalesce((F.col("region") == F.col("region_id")) & in_month, F.lit(False))
+
+
+def _own_lines(archive: DataFrame, files: DataFrame) -> DataFrame:
+    """The newest deliveries of the files, without their strays. No other month is scanned."""
+    files = materialize(files)
+    months = [month for (month,) in files.select("source_month").distinct().collect()]
+    lines = lookup_join(archive.where(F.col("source_month").isin(months)), files, FILE_KEY)
+    return lines.where("_ingested_at = newest").where(_is_own_line()).select(*archive.columns)

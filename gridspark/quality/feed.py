@@ -17,15 +17,8 @@ def freshness(
     bronze: DataFrame, responses: DataFrame, stale_after_minutes: int = STALE_AFTER_MINUTES
 ) -> DataFrame:
     """How far each requested region lags behind the freshest one, and how its downloads fare."""
-    stored = (
-        bronze.groupBy("region_id")
-        .agg(
-            F.max(
-                F.when(is_finite(F.col("rrp"), F.col("totaldemand")), parse_stamp("settlementdate"))
-            ).alias("last_stamp")
-        )
-        .transform(materialize)
-    )
+    stamp = F.when(is_finite(F.col("rrp"), F.col("totaldemand")), parse_stamp("settlementdate"))
+    stored = materialize(bronze.groupBy("region_id").agg(F.max(stamp).alias("last_stamp")))
     last_second = epoch_seconds(F.col("last_stamp"))
     freshest = stored.agg(F.max(last_second)).first()[0]
     lag = F.floor((F.lit(freshest).cast("long") - last_second) / 60)

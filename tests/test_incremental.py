@@ -71,3 +71,22 @@ def test_a_download_that_is_older_than_the_applied_one_changes_nothing(spark, fo
     assert gold.refresh(bronze(spark, [newer])) == {"2024-01"}
     assert gold.refresh(bronze(spark, [newer, older])) == set()
     assert values(gold.fact.read(), "avg_price_aud_mwh") == [10.0]
+
+
+def test_stray_lines_are_kept_up_to_date_without_reading_their_files_again(spark, folder):
+    def file(month, price, downloaded, *strays):
+        lines = [line(*stray, 1200.0, downloaded, f"2024{month:02d}") for stray in strays]
+        return [delivery(month, price, downloaded), *lines]
+
+    first, second = "2024-08-01T20:00:00", "2024-08-02T20:00:00"
+    january = file(1, 10.0, first, ("NSW1", None, 1.0), ("NSW1", "2024/05/15 09:00:00", 2.0))
+    old_may = file(5, 50.0, first, ("NSW1", None, 3.0), (None, "2024/03/01 00:00:00", 4.0))
+    new_may = file(5, 55.0, second, ("NSW1", None, 5.0), ("NSW1", "2024/06/01 00:00:00", 6.0))
+    gold = IncrementalFact(spark, folder)
+    gold.refresh(bronze(spark, january + old_may))
+
+    # January's file is withheld, although it feeds May and the undated group.
+    rewritten = gold.refresh(bronze(spark, old_may + new_may), since="2024-08-02")
+    assert rewritten == {"2024-03", "2024-05", "2024-06", "undated"}
+    expected = fact.energy_cost(silver.clean(bronze(spark, january + new_may)))
+    assert_same_rows(gold.fact.read(), expected)
