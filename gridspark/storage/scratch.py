@@ -32,12 +32,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives losing executors."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     # A reader may hold a whole row group at once, and a row may hold a whole feed file.
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
