@@ -12,6 +12,8 @@ from gridspark.storage.table import save_table
 
 _DAY = ["region_id", "settlement_date"]
 _HOURS = range(24)
+# Each pass of k-means lowers its cost, so with no limit on passes it stops only when it converges.
+_UNLIMITED = 2**31 - 1
 
 
 def daily_shapes(intervals: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def cluster_days(
     shapes = materialize(daily_shapes(intervals)).withColumn("features", array_to_vector("shape"))
     # Spark's k-means fails unless there are at least two different points.
     if shapes.agg(F.min("shape") < F.max("shape")).first()[0]:
-        model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(shapes)
-        assigned = model.transform(shapes)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=_UNLIMITED, predictionCol="cluster_id")
+        assigned = kmeans.fit(shapes).transform(shapes)
     else:
         assigned = shapes.withColumn("cluster_id", F.lit(0))
 

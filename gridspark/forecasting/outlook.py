@@ -2,8 +2,8 @@
 
 A day's price is split into its part up to the spike threshold and the excess above it. The first
 follows the region's level, the seasons that the horizon covers and, fading, the plan's trailing
-period. The second is too rare to follow, so it is priced at its long-run mean. Only dates before
-the quote date are used, so a past plan can be scored against what happened.
+period. The second is too rare to follow, so it is priced at its long-run mean. All dates before
+the quote date are used and no others, so a past plan can be scored against what happened.
 """
 
 from statistics import NormalDist
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.numbers import is_finite
 from gridspark.market import SPIKE_PRICE
 from gridspark.models.silver import PRICE
-from gridspark.operators.periods import day_number, with_period_totals
-
-HISTORY_DAYS = 3 * 365
+from gridspark.operators.periods import FIRST_DAY, day_number, with_period_totals
 
 _SEASONS = range(4)
 _YEAR_DAYS = 365.2425
@@ -40,7 +38,7 @@ def cost_outlook(plans: DataFrame, intervals: DataFrame, coverage: float = 0.8)
     """
     start = day_number("quoted_on")
     periods = {
-        "history": (start - HISTORY_DAYS, start),
+        "history": (F.lit(FIRST_DAY), start),
         "trailing": (start - F.col("trailing_days"), start),
     }
     is_valid = is_finite(F.col("load_mw")) & start.isNotNull() & (F.col("horizon_days") >= 1)

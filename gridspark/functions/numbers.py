@@ -1,17 +1,18 @@
 """Finiteness, rounding, and sums that do not depend on the order of the rows."""
 
 from collections.abc import Callable
-from decimal import Decimal
 from functools import reduce
-from operator import add, and_
+from operator import and_, mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices and demand carry at most five decimals, so a fraction is a whole number of these parts.
-_PARTS = 100_000
-# Values from this magnitude on would swamp the others in a sum, and are added up apart.
-_OUTSIZED = 1e9
+# Prices and demand are taken to this many decimals, so each is a whole number of *parts*.
+_DECIMALS = 5
+# Below this magnitude a double gives its parts by multiplication, which is far faster than a cast.
+_QUICK_LIMIT = 1e9
+# A decimal holds 38 digits. A term of a sum may use this many.
+_TERM_DIGITS = 34
 
 
 def finite_sql(value: str) -> str:
@@ -50,34 +51,33 @@ def _round_scaled(value: Column, places: int, to_whole: Callable[[Column], Colum
 
 
 def exact_sum(value: Column, weight: Column | None = None) -> Column:
-    """Aggregate a measure, or its product with another, exactly over five decimals.
+    """Aggregate a finite measure, or its product with another, exactly over five decimals.
 
     A floating-point sum varies with partitioning, which is enough to flip a rounded cent between
-    two runs. Whole numbers do add exactly, up to 2 ** 53. So units and fractions are added up
-    separately and put together once per group, which is several times faster than decimal sums.
+    two runs. Whole numbers of parts are added as wide decimals instead, and a total that overflows
+    them is an error. Only values from 1e29 and products from 1e24 are too long for that. They are
+    added as doubles, largest first, so that the order of the rows still cannot matter.
     """
-    units, parts = _units_and_parts(value)
-    if weight is None:
-        terms = [units, parts]
-        product, size = value, F.abs(value)
-    else:
-        by_units, by_parts = _units_and_parts(weight)
-        terms = [units * by_units, units * by_parts + parts * by_units, parts * by_parts]
-        product, size = value * weight, F.greatest(F.abs(value), F.abs(weight))
-    is_usual = size < _OUTSIZED
-
-    def total(power: int, term: Column) -> Column:
-        return F.sum(F.when(is_usual, term)).try_cast("decimal(22,0)") * Decimal(_PARTS) ** -power
-
-    exact = reduce(add, (total(power, term) for power, term in enumerate(terms))).cast("double")
-    outsized = F.sum(F.when(~is_usual, product))
-    return F.coalesce(exact + outsized, exact, F.sum(product))
-
-
-def _units_and_parts(value: Column) -> tuple[Column, Column]:
-    units = F.rint(value)
-    all_parts = (value * _PARTS + F.signum(value) * 0.5).try_cast("long")
-    return units, all_parts - units * _PARTS
+    factors = [value] if weight is None else [value, weight]
+    decimals = _DECIMALS * len(factors)
+    fits = reduce(mul, (F.abs(factor) + 1 for factor in factors)) < 10.0 ** (_TERM_DIGITS - decimals)
+    parts = F.sum(F.when(fits, reduce(mul, map(_in_parts, factors))).otherwise(0))
+    # Dividing a decimal this wide would lose digits. Parsing rounds once, to the nearest double.
+    exact = F.concat(parts.cast("string"), F.lit(f"E-{decimals}")).cast("double")
+
+    product = reduce(mul, factors)
+    too_long = F.when(~fits, F.struct(F.abs(product), product.alias("term")))
+    largest_first = F.sort_array(F.collect_list(too_long), asc=False)["term"]
+    return F.aggregate(largest_first, F.lit(0.0), lambda total, term: total + term) + exact
+
+
+def _in_parts(value: Column) -> Column:
+    whole = f"decimal({_TERM_DIGITS},0)"
+    quick = (value * 10**_DECIMALS + F.signum(value) * 0.5).try_cast("long")
+    wide = value.try_cast(f"decimal({_TERM_DIGITS},{_DECIMALS})").cast("string")
+    return F.when(F.abs(value) < _QUICK_LIMIT, quick.cast(whole)).otherwise(
+        F.replace(wide, F.lit(".")).cast(whole)
+    )
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from gridspark.operators.joins import Lookup
 from gridspark.storage.scratch import materialize
 
-_FIRST_DAY, _LAST_DAY = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
-# Daily figures below this magnitude are accumulated as decimals.
+# The ends of the calendar, as `day_number`s.
+FIRST_DAY, LAST_DAY = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
+# Daily figures below this magnitude are accumulated as decimals. Larger ones are *outsized*.
 _DECIMAL_LIMIT = 1e15
 
 
@@ -30,10 +33,11 @@ def with_period_totals(
 
     A total is the difference of two running totals, so a row costs the same however long its
     period. Running totals are computed only for distinct bounds, at most one per calendar date.
+    Outsized figures stay out of them, and are added only to the periods in which they lie.
     """
     figures = {n: kind for n, kind in days.dtypes if n not in ("region_id", "settlement_date")}
     bounds = {
-        f"_{name}_{side}": F.least(F.greatest(day, F.lit(_FIRST_DAY)), F.lit(_LAST_DAY + 1))
+        f"_{name}_{side}": F.least(F.greatest(day, F.lit(FIRST_DAY)), F.lit(LAST_DAY + 1))
         for name, period in periods.items()
         for side, day in zip(("start", "end"), period)
     }
@@ -43,9 +47,12 @@ def with_period_totals(
         rows = running.join(rows.withColumn("_day", day), "left").withColumnRenamed("before", name)
 
     def totals(start: Column, end: Column) -> Column:
+        inside = F.slice(end["_outsized"], F.size(start["_outsized"]) + 1, F.size(end["_outsized"]))
+
         def total(name: str) -> Column:
-            usual, outsized = (end[name][p] - start[name][p] for p in ("usual", "outsized"))
-            return (usual.cast("double") + outsized).cast(figures[name]).alias(name)
+            outsized = F.aggregate(inside[name], F.lit(0.0), lambda so_far, day: so_far + day)
+            usual = (end[name] - start[name]).cast("double")
+            return (usual + outsized).cast(figures[name]).alias(name)
 
         return F.struct(*map(total, figures))
 
@@ -68,16 +75,16 @@ def _totals_before(wanted: DataFrame, days: DataFrame, figures: Mapping[str, str
         Window.partitionBy("region_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     )
 
-    def running(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    def is_outsized(name: str) -> Column:
+        return F.abs(name) >= _DECIMAL_LIMIT
 
-    def split_total(name: str) -> Column:
+    def running(name: str) -> Column:
         # Decimals subtract without losing digits, however long the history before the period is.
-        value, fits = F.col(name), F.abs(name) < _DECIMAL_LIMIT
-        return F.struct(
-            running(F.when(fits, value).cast("decimal(27,12)")).alias("usual"),
-            running(F.when(~fits, value).cast("double")).alias("outsized"),
-        ).alias(name)
+        usual = F.when(~is_outsized(name), F.col(name)).cast("decimal(27,12)")
+        return F.coalesce(F.sum(usual).over(earlier), F.lit(0)).alias(name)
 
-    totals = timeline.withColumn("before", F.struct(*map(split_total, figures)))
+    outsized = [F.when(is_outsized(n), F.col(n)).otherwise(0.0).alias(n) for n in figures]
+    outsized_day = F.when(reduce(or_, map(is_outsized, figures)), F.struct(*outsized))
+    outsized_days = F.collect_list(outsized_day).over(earlier).alias("_outsized")
+    totals = timeline.withColumn("before", F.struct(*map(running, figures), outsized_days))
     return totals.where("is_wanted").select("region_id", "_day", "before")

@@ -1,13 +1,13 @@
 """What buyers' flat loads cost at spot prices. `days` is the summary from `daily.region_days`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark import market
 from gridspark.functions.numbers import is_finite
 from gridspark.functions.tariff import per_interval
 from gridspark.operators.joins import lookup_join
-from gridspark.operators.periods import day_number, with_period_totals
+from gridspark.operators.periods import FIRST_DAY, LAST_DAY, day_number, with_period_totals
 from gridspark.reports.daily import BAND_FIGURES, band_price, megawatt_day_cost
 from gridspark.storage.scratch import materialize
 
@@ -16,11 +16,12 @@ AT_RISK_PERCENTILE = 95
 
 def current_cost(plans: DataFrame, days: DataFrame) -> DataFrame:
     """Price each plan at the band prices of the trailing days up to its region's latest date."""
-    bands = materialize(days.select("region_id", "settlement_date", *BAND_FIGURES))
-    latest = bands.groupBy("region_id").agg(F.max("settlement_date").alias("priced_through"))
-    dated = lookup_join(plans, materialize(latest), ["region_id"], "left")
-    end = day_number("priced_through") + 1
-    priced = with_period_totals(dated, bands, {"trailing": (end - F.col("trailing_days"), end)})
+    # No period is longer than the calendar, which bounds a region's distinct lengths.
+    length = F.least(F.greatest("trailing_days", F.lit(0)), F.lit(LAST_DAY - FIRST_DAY + 1))
+    plans = plans.withColumn("length", length)
+    key = ["region_id", "length"]
+    totals = materialize(_trailing_totals(plans.select(*key).distinct(), days))
+    priced = lookup_join(plans, totals, key, "left")
 
     trailing, load, horizon = F.col("trailing"), F.col("load_mw"), F.col("horizon_days")
     day_cost = megawatt_day_cost(trailing)
@@ -34,6 +35,20 @@ def current_cost(plans: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def _trailing_totals(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """The band totals of each region's last `length` dates, added up from its latest backwards."""
+    region = Window.partitionBy("region_id")
+    age = F.coalesce("length", F.datediff("priced_through", "settlement_date") + 1)
+    trailing = F.struct(*(F.sum(n).over(region.orderBy("age")).alias(n) for n in BAND_FIGURES))
+    return (
+        days.unionByName(periods, allowMissingColumns=True)
+        .withColumn("priced_through", F.max("settlement_date").over(region))
+        .withColumn("age", age)
+        .select("region_id", "length", "priced_through", trailing.alias("trailing"))
+        .where(F.col("length").isNotNull())
+    )
+
+
 def backtest(plans: DataFrame, days: DataFrame) -> DataFrame:
     """Compare each plan's estimate on its quote date, and its offer, with the prices that came."""
     quoted = day_number("quoted_on")

@@ -1,5 +1,6 @@
 import csv
 import io
+import itertools
 import math
 import random
 import re
@@ -7,6 +8,7 @@ from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridspark.functions import csv_text, numbers, stamps
@@ -99,6 +101,20 @@ def test_exact_sum_survives_absurd_values(spark):
     assert evaluate(spark, total, [1e300, 1.5, -1e300], "double") == [1.5]
 
 
+@pytest.mark.parametrize("large", [1e17, 3e28, 1e300])
+def test_large_values_cancel_exactly_in_any_order(spark, large):
+    orders = itertools.permutations([large, 1000000001.00001, -large])
+    rows = frame(spark, [(n, v) for n, order in enumerate(orders) for v in order], "n int, v double")
+    sums = [numbers.exact_sum(F.col("v")), numbers.exact_sum(F.col("v"), F.lit(1200.0))]
+    found = {tuple(row[1:]) for row in rows.coalesce(1).groupBy("n").agg(*sums).collect()}
+    assert found == {(1000000001.00001, 1200000001200.012)}
+
+
+def test_exact_sums_stay_exact_beyond_the_whole_numbers_of_a_double(spark):
+    products = numbers.exact_sum(F.col("value"), F.abs("value"))
+    assert evaluate(spark, products, [999_999_999.0, 3.0, -999_999_999.0], "double") == [9]
+
+
 def test_fields_survive_a_round_trip_through_a_csv_writer(spark):
     draw = random.Random(2)
     records = [
