@@ -7,7 +7,7 @@ from gridspark.functions.numbers import round_half_away
 from gridspark.models import fact
 from gridspark.operators.joins import Lookup, null_safe_join
 from gridspark.storage.scratch import materialize
-from gridspark.storage.table import Table, by_month
+from gridspark.storage.table import Partitioning, Table, by_month
 
 _KEY = [*fact.SERIES_KEY, "settlement_date"]
 _MEAN = "avg_price_aud_mwh"
@@ -19,45 +19,55 @@ _OUTLINE = (
 
 
 class FactTable:
-    """The daily fact, partitioned by settlement month.
+    """The daily fact, partitioned by settlement month or, if it changes often, by day.
 
     The day-over-day change ties each date to the previous one present, which may lie many months
     back. So a second table outlines each month of a series in one row: its first date's price and
     change, and its last date's price. A correction reads that instead of the other months.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.rows = Table(spark, folder, fact.SCHEMA, by_month("settlement_month"))
+    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
+        self.rows = Table(spark, folder, fact.SCHEMA, partitioning or by_month("settlement_month"))
         self._outlines = Table(spark, f"{folder}/_outlines", _OUTLINE, by_month("settlement_month"))
 
     def restate(self, scope: DataFrame, silver: DataFrame) -> set[str]:
-        """Recompute the rows within `scope`, and return the months that had to be rewritten.
+        """Recompute the rows within `scope`, and return the partitions that were rewritten.
 
         `scope` is a stored table of distinct `region_id` and `settlement_month`, optionally
         narrowed by `settlement_date`. `silver` must hold every current row within it. Groups that
         have lost all their rows are deleted, and the date that follows a changed one has its
         change corrected. A restatement that was stopped has to be repeated before any other.
         """
-        months = self.rows.partitions_of(scope)
+        months = self._outlines.partitions_of(scope)
         if not months:
             return set()
         in_scope = Lookup(scope, scope.columns)
+        regions = Lookup(materialize(scope.select("region_id").distinct()), ["region_id"])
         fresh = fact.energy_cost(in_scope.join(silver, "left_semi"))
-        days = in_scope.join(self.rows.read(months), "left_anti").unionByName(fresh)
-        linked = materialize(_relink(days, self._outlines.read(self._outlines.partitions - months)))
+        days = in_scope.join(self._stored(regions, months), "left_anti").unionByName(fresh)
+        outlines = regions.join(self._outlines.read(self._outlines.partitions - months), "left_semi")
+        linked = materialize(_relink(days, outlines))
 
         corrections = linked.where(f"is_day IS NULL AND {_CHANGE} IS DISTINCT FROM stored_change")
-        neighbours = self.rows.partitions_of(corrections)
-        corrected = _corrected(self.rows.read(neighbours), corrections)
+        neighbours = self._outlines.partitions_of(corrections)
+        corrected = _corrected(self._stored(regions, neighbours), corrections)
         restated = linked.where("is_day").select(*days.columns)
-        return self._store(restated.unionByName(corrected), months | neighbours)
+        return self._store(restated.unionByName(corrected), regions, months | neighbours)
 
-    def _store(self, days: DataFrame, months: set[str]) -> set[str]:
-        """Make `days` the content of the months, writing only those in which a row differs."""
-        both = self.rows.read(months).unionByName(days)
+    def _stored(self, regions: Lookup, months: set[str]) -> DataFrame:
+        partitions = {label for label in self.rows.partitions if label.startswith(tuple(months))}
+        return regions.join(self.rows.read(partitions), "left_semi")
+
+    def _store(self, days: DataFrame, regions: Lookup, months: set[str]) -> set[str]:
+        """Make `days` the regions' rows of the months. Only partitions that differ are written."""
+        both = self._stored(regions, months).unionByName(days)
         changed = self.rows.partitions_of(both.groupBy(*both.columns).count().where("count = 1"))
-        self.rows.replace_partitions(days, changed)
-        self._outlines.replace_partitions(_outline(days), months)
+        for table, rows, partitions in [
+            (self.rows, days, changed),
+            (self._outlines, _outline(days), months),
+        ]:
+            others = regions.join(table.read(partitions), "left_anti")
+            table.replace_partitions(others.union(rows.select(*others.columns)), partitions)
         return changed
 
 

@@ -4,18 +4,30 @@ from pyspark.sql import DataFrame
 
 from gridspark.models import fact, regions, silver, trading
 from gridspark.sources import schemas
-from gridspark.sources.bronze import as_bronze, bronze_location
+from gridspark.sources.bronze import BronzeTable, as_bronze
 from gridspark.storage.catalog import MARTS, RAW, STAGING, Target
 from gridspark.storage.table import by_month, by_source_month
 
 QUARANTINE = "stg_price_and_demand_rejects"
 
 
-def publish_silver(target: Target, bronze_path: str, strict: bool = False) -> DataFrame:
-    """Publish silver as a view over the current state of bronze, and return it."""
-    location = bronze_location(target.spark, bronze_path)
-    bronze = target.register_table(RAW, "price_and_demand", schemas.BRONZE, location)
-    return target.publish_view(STAGING, silver.NAME, silver.clean_sql(bronze, strict))
+def publish_silver(
+    target: Target, bronze_path: str, strict: bool = False, screened: bool = False
+) -> DataFrame:
+    """Publish silver as a view that follows every later change of bronze, and return it.
+
+    A `screened` view also leaves out null stamps, and regions that the published dimension lacks.
+    """
+    stored = BronzeTable(target.spark, bronze_path)
+    if stored.exists:
+        bronze = target.attach(RAW, "price_and_demand", stored)
+    else:
+        bronze = target.register_table(RAW, "price_and_demand", schemas.BRONZE, bronze_path)
+    query = silver.clean_sql(bronze, strict)
+    if screened:
+        listed = f"SELECT region_id FROM {target.name(MARTS, regions.NAME)}"
+        query = f"SELECT * FROM ({query}) WHERE settlement_ts IS NOT NULL AND region_id IN ({listed})"
+    return target.publish_view(STAGING, silver.NAME, query)
 
 
 def publish_rejects(target: Target, bronze: DataFrame) -> DataFrame:
@@ -36,6 +48,7 @@ def publish_fact(target: Target, silver_rows: DataFrame) -> DataFrame:
     return target.publish_table(MARTS, fact.NAME, rows, by_month("settlement_month")).read()
 
 
-def publish_dimension(target: Target) -> DataFrame:
-    """Rebuild the dimension of the home regions, and return it as stored."""
-    return target.publish_table(MARTS, regions.NAME, regions.home_regions(target.spark)).read()
+def publish_dimension(target: Target, catalog: DataFrame | None = None) -> DataFrame:
+    """Rebuild the dimension from the catalog, or else the home regions, and return it as stored."""
+    rows = regions.home_regions(target.spark) if catalog is None else catalog
+    return target.publish_table(MARTS, regions.NAME, rows).read()

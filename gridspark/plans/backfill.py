@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.plans.ingest import load_months
 from gridspark.sources import feed
-from gridspark.sources.bronze import bronze_table
+from gridspark.sources.bronze import BronzeTable
 from gridspark.sources.literals import literal_frame
 from gridspark.storage.table import Table
 
@@ -28,7 +28,7 @@ class Backfill:
     def __init__(self, responses: DataFrame, bronze_folder: str):
         self._spark = responses.sparkSession
         self._responses = responses
-        self.bronze = bronze_table(self._spark, bronze_folder)
+        self.bronze = BronzeTable(self._spark, bronze_folder)
         self.ledger = Table(self._spark, f"{bronze_folder}/_backfill", _LEDGER)
 
     def pending_months(self) -> list[str]:

@@ -1,7 +1,8 @@
 """Building the three models with their checks. A failed silver check holds the fact back."""
 
 import logging
-from collections.abc import Collection, Sequence
+import time
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -10,7 +11,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from gridspark import market
-from gridspark.models import fact, publish, regions, silver
+from gridspark.models import fact, regions, silver
+from gridspark.models.publish import (
+    publish_dimension,
+    publish_fact,
+    publish_rejects,
+    publish_silver,
+)
 from gridspark.plans.ingest import ingest
 from gridspark.quality.checks import Check, run_checks
 from gridspark.quality.suite import model_checks
@@ -25,12 +32,16 @@ CI_LOOKBACK_DAYS = 7
 
 
 class Node(NamedTuple):
-    """A line of the run report: a model with its row count, or a check with its failures."""
+    """A line of the run report: a model with its row count, or a check with its failures.
+
+    A model's checks run in one scan, and each has the `seconds` that they took together.
+    """
 
     node: str
     status: str
     failures: int | None = None
     row_count: int | None = None
+    seconds: float | None = None
 
 
 @dataclass(frozen=True)
@@ -38,7 +49,12 @@ class Build:
     """Whether every check passed, and the run report as stored."""
 
     passed: bool
-    report: DataFrame
+    timed_report: DataFrame
+
+    @property
+    def report(self) -> DataFrame:
+        """The report without its timings, which is the same for every run over the same data."""
+        return self.timed_report.drop("seconds")
 
 
 def build(
@@ -46,18 +62,21 @@ def build(
     bronze_path: str,
     accepted_regions: Collection[str] | DataFrame = market.HOME_REGION_IDS,
     strict: bool = False,
+    catalog: DataFrame | None = None,
 ) -> Build:
     """Publish and check the dimension and silver, then the fact if silver is clean.
 
     When a silver check fails, the stored fact stays as it was and its nodes are skipped. In
-    `strict` mode an invalid stamp fails the run instead of being left out.
+    `strict` mode an invalid stamp fails the run instead of being left out. Given a `catalog`, that
+    is the dimension, and silver shows only stamped rows of its regions.
     """
-    checks = model_checks(accepted_regions)
-    dimension_nodes = _checked(regions.NAME, publish.publish_dimension(target), checks)
-    silver_rows = publish.publish_silver(target, bronze_path, strict)
-    silver_nodes = _checked(silver.NAME, silver_rows, checks)
+    checks, screened = model_checks(accepted_regions), catalog is not None
+    _, dimension_nodes = _checked(regions.NAME, checks, lambda: publish_dimension(target, catalog))
+    silver_rows, silver_nodes = _checked(
+        silver.NAME, checks, lambda: publish_silver(target, bronze_path, strict, screened)
+    )
     if _passed(silver_nodes):
-        fact_nodes = _checked(fact.NAME, publish.publish_fact(target, silver_rows), checks)
+        _, fact_nodes = _checked(fact.NAME, checks, lambda: publish_fact(target, silver_rows))
     else:
         names = [fact.NAME, *(check.name for check in checks if check.model == fact.NAME)]
         fact_nodes = [Node(name, "skipped") for name in names]
@@ -66,16 +85,16 @@ def build(
     for node in nodes:
         level = logging.WARNING if node.status == "fail" else logging.INFO
         log.log(level, "%s: %s", node.node, node.status)
-    columns = "node string, status string, failures bigint, row_count bigint"
+    columns = "node string, status string, failures bigint, row_count bigint, seconds double"
     report = literal_frame(target.spark, nodes, columns)
     return Build(_passed(nodes), save_table(report, f"{target.root}/run_report").read())
 
 
 def build_unchecked(target: Target, bronze_path: str, strict: bool = False) -> None:
     """Publish all three models whatever the checks would say, and quarantine what silver omits."""
-    publish.publish_dimension(target)
-    publish.publish_rejects(target, read_bronze(target.spark, bronze_path))
-    publish.publish_fact(target, publish.publish_silver(target, bronze_path, strict))
+    publish_dimension(target)
+    publish_rejects(target, read_bronze(target.spark, bronze_path))
+    publish_fact(target, publish_silver(target, bronze_path, strict))
 
 
 def ci_build(
@@ -93,11 +112,21 @@ def ci_build(
     return build(target, bronze.folder.root, accepted_regions)
 
 
-def _checked(model: str, rows: DataFrame, checks: Sequence[Check]) -> list[Node]:
+def _checked(
+    model: str, checks: Sequence[Check], publish: Callable[[], DataFrame]
+) -> tuple[DataFrame, list[Node]]:
+    """Publish a model and check it. The rows keep to the files that were checked."""
+    began = time.monotonic()
+    rows = publish()
+    published = time.monotonic()
     outcomes = run_checks(checks, {model: rows})
-    return [
-        Node(model, "success", row_count=outcomes[0].rows_checked),
-        *(Node(o.check.name, "pass" if o.passed else "fail", o.failures) for o in outcomes),
+    seconds = time.monotonic() - published
+    return rows, [
+        Node(model, "success", row_count=outcomes[0].rows_checked, seconds=published - began),
+        *(
+            Node(o.check.name, "pass" if o.passed else "fail", o.failures, seconds=seconds)
+            for o in outcomes
+        ),
     ]
 
 

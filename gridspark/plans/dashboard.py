@@ -9,12 +9,12 @@ from gridspark.storage.scratch import materialize
 
 
 def refresh_extracts(
-    rows: DataFrame, plans: DataFrame, catalog: DataFrame, folder: str
+    rows: DataFrame, plans: DataFrame, catalog: DataFrame, folder: str, schema: str | None = None
 ) -> dict[str, DataFrame]:
     """Write one extract per page and the regions' headlines, and return them by name.
 
     Silver's usable `rows` are read once, so all pages show the same state. The extracts become
-    ready together, as one release.
+    ready together, as one release. Given a `schema`, the dashboard finds them there by name.
     """
     days = materialize(daily.region_days(rows))
     names = catalog.select("region_id", "region_name")
@@ -28,5 +28,5 @@ def refresh_extracts(
         "headlines",
         with_region(headlines, names).select("region_id", "region_name", *headlines.columns[1:]),
     )
-    draft.publish()
+    draft.publish(schema)
     return read_release(rows.sparkSession, folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridspark import market
 from gridspark.sources import download, feed, schemas
-from gridspark.sources.bronze import bronze_table, import_archive, replace_files
+from gridspark.sources.bronze import BronzeTable, import_archive, replace_files
 from gridspark.sources.literals import literal_frame
 from gridspark.sources.prefix import scan_prefix
 from gridspark.storage.scratch import materialize
@@ -64,7 +64,7 @@ def ingest(
 
     `as_of` defaults to the date of the latest response. See `load_months` for `by_region`.
     """
-    bronze = bronze_table(responses.sparkSession, bronze_folder)
+    bronze = BronzeTable(responses.sparkSession, bronze_folder)
     load_months(responses, bronze, feed.months_to_load(responses, lookback_days, as_of), by_region)
     return bronze
 
@@ -92,7 +92,7 @@ def import_files(spark: SparkSession, prefix: str, bronze_folder: str) -> Table:
 
 
 def load_months(
-    responses: DataFrame, bronze: Table, months: Sequence[str], by_region: bool = False
+    responses: DataFrame, bronze: BronzeTable, months: Sequence[str], by_region: bool = False
 ) -> dict[str, Counter]:
     """Load each file's newest response, and return each month's count of files by status.
 
@@ -101,21 +101,21 @@ def load_months(
     region loses its rows. With `by_region`, only regions that sent data lines are replaced, and
     the other regions keep theirs. All months change in one commit.
 
-    The status of every expected file is kept in the `manifest_table`.
+    The status of every expected file is kept in the `manifest_table`. It is committed last, so it
+    never reports a load that did not happen.
     """
     wanted = responses.where(F.col("source_month").isin(list(months)))
-    files = materialize(feed.with_status(feed.newest_responses(wanted)))
-    statuses = feed.manifest_status(feed.expected_files(responses, months), files)
-    record = manifest_table(bronze)
-    manifest = record.read(record.replace_own_partitions(statuses))
-    counts = _count_and_log(manifest)
-
-    is_loaded = F.col("status") == feed.LOADED
-    rows = feed.bronze_rows(files.where(is_loaded))
+    files = feed.with_status(feed.newest_responses(wanted))
+    manifest = materialize(feed.manifest_status(feed.expected_files(responses, months), files))
+    counts, loaded_partitions = _count_and_log(manifest, bronze)
+
+    with_lines = manifest.where(F.col("data_rows") > 0)
+    rows = feed.bronze_rows(feed.listed_responses(wanted, with_lines, bronze.partitioning.label))
     if by_region:
-        replace_files(bronze, manifest.where(F.col("data_rows") > 0), rows)
+        replace_files(bronze, with_lines, rows)
     else:
-        bronze.replace_partitions(rows, bronze.partitions_of(manifest.where(is_loaded)))
+        bronze.replace_partitions(rows, bronze.whole_months(loaded_partitions))
+    manifest_table(bronze).replace_own_partitions(manifest)
     return counts
 
 
@@ -124,13 +124,18 @@ def manifest_table(bronze: Table) -> Table:
     return Table(bronze.spark, f"{bronze.folder.root}/_manifest", _MANIFEST, by_source_month())
 
 
-def _count_and_log(manifest: DataFrame) -> dict[str, Counter]:
+def _count_and_log(manifest: DataFrame, bronze: Table) -> tuple[dict[str, Counter], set[str]]:
+    """Each month's count of files by status, and the partitions of the files that load."""
     counts: dict[str, Counter] = {}
-    summary = manifest.groupBy("source_month", "status").agg(F.count("*"), F.min("file_name"))
-    for month, status, files, example in sorted(summary.collect()):
+    loaded: set[str] = set()
+    summary = manifest.groupBy("source_month", "status").agg(
+        F.count("*"), F.min("file_name"), F.collect_set(bronze.partitioning.label)
+    )
+    for month, status, files, example, partitions in sorted(summary.collect()):
         counts.setdefault(month, Counter())[status] = files
         if status == feed.LOADED:
+            loaded.update(partitions)
             log.info("%s: loading %d files", month, files)
         else:
             log.warning("%s: skipping %d %s files, such as %s", month, files, status, example)
-    return counts
+    return counts, loaded

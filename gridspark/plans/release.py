@@ -26,12 +26,17 @@ class ReleaseBlocked(Exception):
 
 
 def release(
-    bronze: DataFrame, catalog: DataFrame, folder: str, extra_checks: Sequence[Check] = ()
+    bronze: DataFrame,
+    catalog: DataFrame,
+    folder: str,
+    extra_checks: Sequence[Check] = (),
+    schema: str | None = None,
 ) -> dict[str, DataFrame]:
     """Release silver, the fact and the dimension, and return the published tables by name.
 
     Bad rows go to a quarantine table with their reason, so they do not hold up the rest. The
-    catalog is both the dimension and the list of accepted regions.
+    catalog is both the dimension and the list of accepted regions. Given a `schema`, SQL readers
+    find the latest release there.
     """
     checks = [*model_checks(catalog.select("region_id")), *extra_checks]
     clean, set_aside = silver.screen(bronze, catalog)
@@ -45,7 +50,7 @@ def release(
         regions.NAME: draft.write(regions.NAME, catalog),
     }
     _require(checks, gold)
-    draft.publish()
+    draft.publish(schema)
     return read_release(bronze.sparkSession, folder)
 
 
@@ -55,10 +60,11 @@ def quick_start(
     output_folder: str,
     lookback_days: int = QUICK_START_LOOKBACK_DAYS,
     as_of: date | None = None,
+    schema: str | None = None,
 ) -> dict[str, DataFrame]:
     """From feed files to a checked release in one run, under `bronze` and `release`."""
     bronze = ingest(responses, f"{output_folder}/bronze", lookback_days, as_of)
-    return release(bronze.read(), catalog, f"{output_folder}/release")
+    return release(bronze.read(), catalog, f"{output_folder}/release", schema=schema)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

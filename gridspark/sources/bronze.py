@@ -1,5 +1,7 @@
 """Bronze: the lines of the feed files as they arrived, with their lineage."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,40 @@ from gridspark.functions.numbers import finite_sum
 from gridspark.operators.joins import lookup_join
 from gridspark.sources import schemas
 from gridspark.sources.prefix import scan_prefix
-from gridspark.storage.table import Table, by_source_month, read_stored
+from gridspark.storage.table import Partitioning, Table, by_source_month, read_stored
 
 # A feed file is one region's month. A delivery is one download of such a file.
 FILE_KEY = ["source_month", "region_id"]
 DELIVERY_KEY = [*FILE_KEY, "_ingested_at"]
 
+BUCKETS_SETTING = "spark.gridspark.bronze.buckets"
+DEFAULT_BUCKETS = 8
+
 
-def bronze_table(spark: SparkSession, folder: str) -> Table:
-    """The bronze table that ingestion maintains, partitioned by the requested month.
+class BronzeTable(Table):
+    """The table that ingestion maintains, partitioned by requested month and a hash of the region.
 
     A region's month is only some kilobytes, so a partition per region would turn a large archive
-    into millions of tiny files.
+    into millions of tiny files. Replacing a file rewrites its bucket of the month instead. The
+    number of buckets is taken from `spark.gridspark.bronze.buckets` when the table is created.
     """
-    return Table(spark, folder, schemas.BRONZE, by_source_month())
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, schemas.BRONZE)
+        configured = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._buckets = self.notes.get("buckets", 1) if self.exists else configured
+        label = by_source_month().label
+        if self._buckets > 1:
+            label = F.concat_ws("-", label, F.pmod(F.xxhash64("region_id"), self._buckets))
+        self.partitioning = Partitioning("month", label, gather=False)
+
+    def whole_months(self, partitions: Collection[str]) -> set[str]:
+        """These partitions, and all stored ones of the same months."""
+        months = {label.partition("-")[0] for label in partitions}
+        return {*partitions, *(own for own in self.partitions if own.partition("-")[0] in months)}
+
+    def _commit(self, parts: dict[str, list[str]], **notes) -> None:
+        super()._commit(parts, buckets=self._buckets, **notes)
 
 
 def as_bronze(rows: DataFrame) -> DataFrame:
@@ -30,9 +52,9 @@ def as_bronze(rows: DataFrame) -> DataFrame:
     return rows.withColumn("extra_columns", F.lit(None).cast(schemas.EXTRA_COLUMNS_TYPE))
 
 
-def import_archive(archive: DataFrame, folder: str) -> Table:
+def import_archive(archive: DataFrame, folder: str) -> BronzeTable:
     """Start a bronze table from rows that were collected elsewhere."""
-    table = bronze_table(archive.sparkSession, folder)
+    table = BronzeTable(archive.sparkSession, folder)
     table.overwrite(as_bronze(archive))
     return table
 
@@ -40,19 +62,13 @@ def import_archive(archive: DataFrame, folder: str) -> Table:
 def replace_files(bronze: Table, files: DataFrame, rows: DataFrame) -> set[str]:
     """Make `rows` the content of the listed files, and return the partitions that changed.
 
-    `files` is a stored table with one row per month and region. The other regions of those months
-    keep their rows, and other months are not touched.
+    `files` is a stored table with one row per month and region. The other regions of their buckets
+    keep their rows, and other buckets are neither read nor written.
     """
-    months = bronze.partitions_of(files)
-    kept = lookup_join(bronze.read(months), files.select(*FILE_KEY), FILE_KEY, "left_anti")
-    bronze.replace_partitions(rows.unionByName(kept), months)
-    return months
-
-
-def bronze_location(spark: SparkSession, path: str) -> str:
-    """The current files of a maintained bronze table, or else the path as plain Parquet."""
-    table = bronze_table(spark, path)
-    return table.location() if table.exists else path
+    touched = bronze.partitions_of(files)
+    kept = lookup_join(bronze.read(touched), files.select(*FILE_KEY), FILE_KEY, "left_anti")
+    bronze.replace_partitions(rows.unionByName(kept), touched)
+    return touched
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -65,9 +81,7 @@ def scan_bronze_prefix(spark: SparkSession, prefix: str) -> DataFrame:
 
     The requested region and month are dropped, since older files do not have them.
     """
-    table = bronze_table(spark, prefix)
-    rows = table.read() if table.exists else scan_prefix(spark, prefix, schemas.PRICE_AND_DEMAND)
-    return rows.drop(*FILE_KEY, "extra_columns")
+    return scan_prefix(spark, prefix, schemas.PRICE_AND_DEMAND).drop(*FILE_KEY)
 
 
 def delivery_totals(bronze: DataFrame) -> DataFrame:

@@ -54,14 +54,23 @@ def expected_files(regions: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def newest_responses(responses: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
-    """The last response for each file, whatever its outcome.
+    """The last response for each file, whatever its outcome. They are chosen without their bodies."""
+    winners = keep_greatest(responses.drop("body"), key, RESPONSE_ORDER).select("fetch_id")
+    return listed_responses(responses, materialize(winners))
+
 
-    The winners are chosen without their bodies, so that no superseded body is shuffled. They are
-    then spread evenly, because a small Parquet split can hold a great deal of text.
+def listed_responses(
+    responses: DataFrame, listed: DataFrame, together: Column | str = "fetch_id"
+) -> DataFrame:
+    """The responses whose `fetch_id` is in a stored table.
+
+    A small Parquet split can hold a great deal of text. Where there are too few splits to keep the
+    cores busy, the chosen bodies are therefore dealt out, those that are equal in `together` as one.
     """
-    winners = keep_greatest(responses.drop("body"), key, RESPONSE_ORDER).select("fetch_id")
-    chosen = lookup_join(responses, materialize(winners), ["fetch_id"], "left_semi")
-    return chosen.repartition("fetch_id")
+    chosen = lookup_join(responses, listed.select("fetch_id"), ["fetch_id"], "left_semi")
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    has_few_splits = responses.rdd.getNumPartitions() < 2 * cores
+    return chosen.repartition(2 * cores, together) if has_few_splits else chosen
 
 
 def with_status(responses: DataFrame) -> DataFrame:

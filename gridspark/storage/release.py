@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridspark.storage import external
 from gridspark.storage.versions import VersionedFolder
 
 
@@ -17,14 +18,32 @@ class Draft:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store one table of the release and return it as read back."""
         path = self._folder.path(f"{self._version}/{name}")
-        rows.write.parquet(path, partitionBy=partition_by)
+        # The folders are named after a copy, so that the column itself stays in the files.
+        label = partition_by and f"by_{partition_by}"
+        labelled = rows.withColumn(label, rows[partition_by]) if label else rows
+        labelled.write.parquet(path, partitionBy=label)
         self._schemas[name] = rows.schema.jsonValue()
         return _read(rows.sparkSession, path, rows.schema)
 
-    def publish(self) -> None:
-        """Replace the previous release with all written tables, in one step."""
+    def publish(self, schema: str | None = None) -> None:
+        """Replace the previous release with all written tables, in one step.
+
+        Given a `schema` of the catalog, each table can then be read there under its own name. The
+        names are switched one after another, right after the release.
+        """
         parts = {name: [f"{self._version}/{name}"] for name in self._schemas}
         self._folder.commit(parts, schemas=self._schemas)
+        if schema:
+            self._name_tables(external.identifier(schema))
+
+    def _name_tables(self, schema: str) -> None:
+        spark = self._folder.spark
+        external.create_schema(spark, schema, self._folder.root)
+        for name, columns in self._schemas.items():
+            table = f"{schema}.{external.identifier(name)}"
+            definition = StructType.fromJson(columns).toNullable().toDDL()
+            external.register(spark, table, definition, self._folder.path(f"{self._version}/{name}"))
+            self._folder.pin(table)
 
 
 def read_release(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -2,13 +2,14 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridspark.sources.literals import empty_frame
-from gridspark.storage import files
+from gridspark.storage import external, files
 from gridspark.storage.versions import VersionedFolder
 
 # A partition that has been appended to this often is rewritten as one folder.
@@ -29,6 +30,13 @@ class Partitioning:
     label: Column
     gather: bool = True
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with their label, ready for a partitioned write."""
+        rows = rows.withColumn(self.name, self.label)
+        if not self.gather:
+            return rows
+        return rows.hint("rebalance", self.name).sortWithinPartitions(self.name, *rows.columns[:2])
+
 
 def by_month(column: str) -> Partitioning:
     """One partition per calendar month of a date or timestamp column."""
@@ -40,6 +48,12 @@ def by_day(column: str) -> Partitioning:
     return Partitioning("day", _date_label(column, len("yyyy-mm-dd")))
 
 
+def by_hour(column: str) -> Partitioning:
+    """One partition per hour of a zone-less timestamp column. A label starts with that of its day."""
+    text = F.substring(F.col(column).cast("string"), 1, len("yyyy-mm-dd hh"))
+    return Partitioning("hour", F.coalesce(F.translate(text, " ", "-"), F.lit("undated")))
+
+
 def by_source_month(gather: bool = False) -> Partitioning:
     """One partition per requested month. Text that is unfit for a folder name is hashed."""
     month = F.col("source_month")
@@ -56,7 +70,8 @@ class Table:
 
     A DataFrame from `read` keeps pointing at the files of its moment, so it is safe to derive a
     table's next state from its current one. Keyword arguments of the writing methods are stored
-    in the same commit as the rows and can be read from `notes`.
+    in the same commit as the rows and can be read from `notes`. Names that the table was given in
+    the catalog are repointed after every change.
     """
 
     def __init__(
@@ -70,6 +85,8 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
         self.folder = VersionedFolder(spark, root)
+        if partitioning and any(f"/{partitioning.name}=" not in f for f in self._folders(None)):
+            raise ValueError(f"the table at {root} is not partitioned by {partitioning.name}")
 
     @property
     def exists(self) -> bool:
@@ -99,17 +116,15 @@ class Table:
 
     def location(self) -> str:
         """One folder, or failing that one pattern, under which exactly the current files lie."""
-        folders = self._folders(None)
-        if not folders:
+        by_version = groupby(sorted(self._folders(None)), lambda folder: folder.split("/")[0])
+        patterns = [part for version, own in by_version for part in self._patterns(version, set(own))]
+        if not patterns:
             return self.folder.root
-        version = folders[0].split("/")[0]
-        if self._contents(version) == self.folder.current.parts:
-            return self.folder.path(version)
-        return self.folder.path("{" + ",".join(folders) + "}")
+        return self.folder.path(patterns[0] if len(patterns) == 1 else f"{{{','.join(patterns)}}}")
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table."""
-        self.folder.commit(self._write(rows), **notes)
+        self._commit(self._write(rows), **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Make the named partitions hold their share of `rows`, which may be nothing.
@@ -123,12 +138,12 @@ class Table:
         written = self._write(rows.where(self.partitioning.label.isin(*partitions)))
         stored = self.folder.current.parts
         untouched = {label: stored[label] for label in stored if label not in partitions}
-        self.folder.commit({**untouched, **written}, **notes)
+        self._commit({**untouched, **written}, **notes)
 
     def replace_own_partitions(self, rows: DataFrame) -> set[str]:
         """Replace the partitions that the rows belong to, and return their labels."""
         written = self._write(rows)
-        self.folder.commit({**self.folder.current.parts, **written})
+        self._commit({**self.folder.current.parts, **written})
         return set(written)
 
     def append(self, rows: DataFrame, **notes) -> set[str]:
@@ -137,15 +152,33 @@ class Table:
         parts = dict(self.folder.current.parts)
         for label, folders in written.items():
             parts[label] = parts.get(label, []) + folders
-        self.folder.commit(parts, **notes)
+        self._commit(parts, **notes)
         fragmented = [label for label, folders in parts.items() if len(folders) > MAX_APPENDS]
         if fragmented:
-            self.folder.commit({**parts, **self._write(self.read(fragmented))})
+            self._commit({**parts, **self._write(self.read(fragmented))})
         return set(written)
 
     def note(self, **notes) -> None:
         """Commit notes without changing any row. This also creates an empty table."""
-        self.folder.commit(self.folder.current.parts, **notes)
+        self._commit(self.folder.current.parts, **notes)
+
+    def _commit(self, parts: dict[str, list[str]], **notes) -> None:
+        self.folder.commit(parts, **notes)
+        for name in self.folder.pins():
+            if external.points_into(self.spark, name, self.folder.root):
+                external.repoint(self.spark, name, self.location())
+                self.folder.pin(name)
+
+    def _patterns(self, version: str, current: set[str]) -> list[str]:
+        """A version's current folders, in few words: catalogs limit the length of a location."""
+        written = [folder for (folder,) in self._contents(version).values()]
+        if current.issuperset(written):
+            return [version]
+        patterns = []
+        for stem, alike in groupby(written, lambda folder: folder.rpartition("-")[0]):
+            alike = set(alike)
+            patterns += [f"{stem}-*"] if "/" in stem and alike <= current else sorted(alike & current)
+        return patterns
 
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
         stored = self.folder.current.parts
@@ -155,10 +188,7 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         rows, label = rows.select(*self.schema.names), None
         if self.partitioning:
-            label = self.partitioning.name
-            rows = rows.withColumn(label, self.partitioning.label)
-            if self.partitioning.gather:
-                rows = rows.hint("rebalance", label).sortWithinPartitions(label, *rows.columns[:2])
+            rows, label = self.partitioning.arrange(rows), self.partitioning.name
         version = self.folder.new_version()
         rows.write.parquet(self.folder.path(version), partitionBy=label)
         return self._contents(version)

@@ -9,7 +9,9 @@ A folder has one writer at a time. A writer that was overtaken fails instead of
 """
 
 import json
+import re
 from dataclasses import asdict, dataclass, field
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,8 +35,7 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         latest = files.last_match(spark, f"{self.root}/_commits/*.json")
-        record = files.read_text(spark, f"{self.root}/_commits/{latest}") if latest else "{}"
-        self.current = Commit(**json.loads(record))
+        self.current = self._read_commit(int(latest.removesuffix(".json"))) if latest else Commit()
 
     def new_version(self) -> str:
         """The name of a folder to write to, which no reader sees before it is committed."""
@@ -49,17 +50,47 @@ class VersionedFolder:
         if self.current.number == 0 and files.last_match(self.spark, f"{self.root}/[^_.]*"):
             raise FileExistsError(f"{self.root} holds other files, which a table there would hide")
         following = Commit(self.current.number + 1, parts, {**self.current.notes, **notes})
-        record = f"{self.root}/_commits/{following.number:012d}.json"
+        record = self._record(following.number)
         files.create_text(self.spark, record, json.dumps(asdict(following), indent=1))
         self.current = following
 
+    def pin(self, reader: str) -> None:
+        """Record that the named reader uses the current commit, and no longer any earlier one."""
+        mark = self._mark(reader, self.current.number)
+        if not files.exists(self.spark, mark):
+            files.create_text(self.spark, mark, "")
+
+    def pins(self) -> dict[str, int]:
+        """The number of the commit that each reader uses."""
+        marks = (name.split("@") for name in self._names("_readers"))
+        return {unquote(reader): int(number) for reader, number in marks if number.isdigit()}
+
     def superseded(self) -> list[str]:
-        """The paths of versions that are out of use, for a retention policy to expire."""
-        if not files.exists(self.spark, self.path("")):
-            return []
-        in_use = {folder.split("/")[0] for part in self.current.parts.values() for folder in part}
-        return [
-            self.path(version)
-            for version in files.child_names(self.spark, self.path(""))
-            if version not in in_use and int(version.split("-")[0]) <= self.current.number
+        """The versions and records that nothing uses, for a retention policy to expire."""
+        pins = self.pins()
+        needed = [self.current, *map(self._read_commit, set(pins.values()))]
+        folders = (folder for commit in needed for part in commit.parts.values() for folder in part)
+        in_use = {self.path(folder.split("/")[0]) for folder in folders}
+        in_use |= {self._record(commit.number) for commit in needed}
+        in_use |= {self._mark(reader, number) for reader, number in pins.items()}
+        # A version or record with a later number belongs to a write that is still under way.
+        written = [
+            f"{self.root}/{area}/{name}"
+            for area in ("_versions", "_commits", "_readers")
+            for name in self._names(area)
+            if int(re.match(r"\d+", name.rpartition("@")[2])[0]) <= self.current.number
         ]
+        return [path for path in written if path not in in_use]
+
+    def _names(self, area: str) -> list[str]:
+        folder = f"{self.root}/{area}"
+        return files.child_names(self.spark, folder) if files.exists(self.spark, folder) else []
+
+    def _mark(self, reader: str, number: int) -> str:
+        return f"{self.root}/_readers/{quote(reader, safe='')}@{number:012d}"
+
+    def _record(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
+
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, self._record(number))))

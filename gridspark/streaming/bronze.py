@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import parse_stamp
-from gridspark.operators.joins import lookup_join
 from gridspark.operators.latest import keep_greatest
 from gridspark.sources import feed
-from gridspark.sources.bronze import FILE_KEY, bronze_table, replace_files
+from gridspark.sources.bronze import FILE_KEY, BronzeTable, replace_files
 from gridspark.storage.scratch import materialize
 from gridspark.storage.table import Table, by_source_month
 from gridspark.streaming.job import StreamJob
@@ -30,7 +29,7 @@ class FeedToBronze(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bronze = bronze_table(spark, f"{folder}/bronze")
+        self.bronze = BronzeTable(spark, f"{folder}/bronze")
         self.versions = Table(spark, f"{folder}/versions", _VERSIONS, by_source_month(gather=True))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,10 +41,9 @@ class FeedToBronze(StreamJob):
         versions = keep_greatest(stored.unionByName(readable), FILE_KEY, feed.RESPONSE_ORDER)
         newer = materialize(versions.join(stored, "fetch_id", "left_anti"))
 
-        winners = lookup_join(batch, newer.select("fetch_id"), ["fetch_id"], "left_semi")
-        rows = feed.bronze_rows(winners.repartition("fetch_id"))
-        months = replace_files(self.bronze, newer, rows)
-        self.versions.replace_partitions(versions, months)
+        rows = feed.bronze_rows(feed.listed_responses(batch, newer, self.bronze.partitioning.label))
+        replace_files(self.bronze, newer, rows)
+        self.versions.replace_partitions(versions, self.versions.partitions_of(newer))
 
     def result(self) -> DataFrame:
         """Each stored file with the response it came from, and totals of its bronze rows."""

@@ -8,7 +8,8 @@ from gridspark.market import TRADING_PERIOD_SECONDS
 from gridspark.models.silver import PRICE, priced_rows
 from gridspark.operators.joins import lookup_join
 from gridspark.operators.latest import keep_greatest
-from gridspark.storage.table import Table, by_day
+from gridspark.storage.scratch import materialize
+from gridspark.storage.table import Table, by_day, by_hour
 from gridspark.streaming.job import StreamJob
 
 _PERIOD = ["region_id", "period_end"]
@@ -23,7 +24,8 @@ class DispatchTradingPairs(StreamJob):
     """Every message with the current trading price of its half hour, whichever comes first.
 
     A stream-to-stream join cannot take a pair back when the trading price is revised. So both
-    streams feed one query, and the pairs of the dates that either side touched are made again.
+    streams feed one query, and the pairs of the hours that either side touched are made again.
+    Trading prices are only appended; storing a batch twice adds copies that change nothing.
     """
 
     inputs = ("dispatch_prices", "trading_prices")
@@ -31,7 +33,7 @@ class DispatchTradingPairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.trading = Table(spark, f"{folder}/trading", _TRADING, by_day("period_end"))
-        self.pairs = Table(spark, f"{folder}/pairs", _PAIRS, by_day("period_end"))
+        self.pairs = Table(spark, f"{folder}/pairs", _PAIRS, by_hour("period_end"))
 
     def prepare(self, messages: DataFrame, trading_prices: DataFrame) -> DataFrame:
         dispatch = priced_rows(messages).select(
@@ -47,19 +49,20 @@ class DispatchTradingPairs(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_message = F.col("message_id").isNotNull()
-        repriced = self._store_trading(batch.where(~is_message).select(*self.trading.schema.names))
+        prices = _current(batch.where(~is_message).select(*self.trading.schema.names))
+        self.trading.append(prices)
         arrived = batch.where(is_message).drop("trading_price", "ingested_at")
-        days = self.pairs.partitions_of(arrived) | (repriced & self.pairs.partitions)
-        messages = self.pairs.read(days).drop("trading_price").unionByName(arrived).distinct()
-        pairs = lookup_join(messages, self.trading.read(days).drop("ingested_at"), _PERIOD, "left")
-        self.pairs.replace_partitions(pairs, days)
+        repriced = self.pairs.partitions_of(batch.where(~is_message)) & self.pairs.partitions
+        hours = self.pairs.partitions_of(arrived) | repriced
+
+        versions = self.trading.read({hour[: len("yyyy-mm-dd")] for hour in hours})
+        current = materialize(_current(versions.where(self.pairs.partitioning.label.isin(hours))))
+        messages = self.pairs.read(hours).drop("trading_price").unionByName(arrived).distinct()
+        self.pairs.replace_partitions(lookup_join(messages, current, _PERIOD, "left"), hours)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
-    def _store_trading(self, prices: DataFrame) -> set[str]:
-        days = self.trading.partitions_of(prices)
-        versions = self.trading.read(days).unionByName(prices)
-        current = keep_greatest(versions, _PERIOD, ["ingested_at", "trading_price"])
-        self.trading.replace_partitions(current, days)
-        return days
+
+def _current(prices: DataFrame) -> DataFrame:
+    return keep_greatest(prices, _PERIOD, ["ingested_at", "trading_price"])

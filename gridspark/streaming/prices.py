@@ -12,7 +12,7 @@ from gridspark.models.silver import DEMAND, PRICE, with_derived
 from gridspark.operators.joins import Lookup
 from gridspark.operators.latest import keep_greatest
 from gridspark.storage.scratch import materialize
-from gridspark.storage.table import Table, by_day
+from gridspark.storage.table import Table, by_day, by_hour
 from gridspark.streaming.job import StreamJob
 
 _VERSIONS = (
@@ -72,13 +72,14 @@ class HalfHourBars(_RevisableAggregate):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bars = Table(spark, f"{folder}/bars", _BARS, by_day("period_start"))
+        self.bars = Table(spark, f"{folder}/bars", _BARS, by_hour("period_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.record(batch)
         key = ["region_id", "period_start"]
         start = floor_to(F.col("settlement_ts"), TRADING_PERIOD_SECONDS).alias("period_start")
-        touched = Lookup(materialize(batch.select("region_id", start).distinct()), key)
+        periods = materialize(batch.select("region_id", start).distinct())
+        touched, hours = Lookup(periods, key), self.bars.partitions_of(periods)
         messages = touched.join(self.messages.read(days).select("*", start), "left_semi")
         intervals = dispatch.latest_versions(messages)
         bars = intervals.groupBy(*key).agg(
@@ -89,8 +90,8 @@ class HalfHourBars(_RevisableAggregate):
             F.max_by(PRICE, "settlement_ts").alias("close_price"),
             F.avg(PRICE).alias("avg_price_aud_mwh"),
         )
-        untouched = touched.join(self.bars.read(days), "left_anti")
-        self.bars.replace_partitions(untouched.unionByName(bars), days)
+        untouched = touched.join(self.bars.read(hours), "left_anti")
+        self.bars.replace_partitions(untouched.unionByName(bars), hours)
 
     def result(self) -> DataFrame:
         return self.bars.read()
@@ -101,7 +102,7 @@ class LiveFact(_RevisableAggregate):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fact = FactTable(spark, f"{folder}/fact")
+        self.fact = FactTable(spark, f"{folder}/fact", by_day("settlement_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.record(batch)

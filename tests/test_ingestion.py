@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ import pytest
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.compaction import compact
 from gridspark.plans.ingest import daily_refresh, import_files, ingest, manifest_table
-from gridspark.sources.bronze import bronze_table, import_archive, read_bronze
+from gridspark.sources.bronze import BUCKETS_SETTING, BronzeTable, import_archive, read_bronze
 from tests.rows import HEADER, bronze, feed_file, line, responses, values
 
 STAMP = "2024/01/30 08:00:00"
@@ -21,6 +22,11 @@ def stored(spark, folder):
     return values(read_bronze(spark, folder), "source_month", "region_id", "rrp")
 
 
+def december_files(bronze):
+    (only,) = bronze.read(bronze.whole_months({"202312"})).inputFiles()
+    return only
+
+
 @pytest.fixture
 def archive(spark, folder):
     lines = [
@@ -48,20 +54,20 @@ def log(spark):
 
 
 def test_the_daily_run_replaces_whole_months(spark, folder, archive, log, caplog):
-    december = archive.read({"202312"}).inputFiles()
+    december = december_files(archive)
     refreshed = daily_refresh(log, folder)
     assert stored(spark, folder) == [
         ("202312", "NSW1", 1.0),
         ("202401", "NSW1", 2.0),
         ("202401", "NSW1", 3.0),
     ]
-    assert refreshed.read({"202312"}).inputFiles() == december
+    assert december_files(refreshed) == december
     assert "1 unavailable files, such as PRICE_AND_DEMAND_202401_VIC1.csv" in caplog.text
 
 
 def test_a_run_by_region_keeps_what_failed_or_came_empty(spark, folder, archive, log, stopping):
     before = stored(spark, folder)
-    with stopping(after_commits=1):
+    with stopping():
         daily_refresh(log, folder, by_region=True)
     assert stored(spark, folder) == before
 
@@ -75,10 +81,41 @@ def test_a_run_by_region_keeps_what_failed_or_came_empty(spark, folder, archive,
     ]
 
 
+@pytest.mark.parametrize("commits", [0, 1])
+def test_a_stop_never_leaves_a_manifest_of_rows_that_were_not_loaded(
+    spark, folder, log, stopping, commits
+):
+    with stopping(after_commits=commits):
+        daily_refresh(log, folder)
+    stopped = BronzeTable(spark, folder)
+    assert stopped.read().count() == 2 * commits
+    assert manifest_table(stopped).read().isEmpty()
+
+
+def test_no_feed_file_is_written_to_scratch_space(spark, folder, log):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("gridspark-step-*"))
+    ingest(log, folder)
+    steps = set(scratch.glob("gridspark-step-*")) - before
+    columns = [pq.read_schema(file).names for step in steps for file in step.rglob("*.parquet")]
+    assert columns and not any("body" in names for names in columns)
+
+
+def test_replacing_one_file_rewrites_only_its_bucket(spark, folder, setting):
+    setting(BUCKETS_SETTING, "4")
+    archive = import_archive(bronze(spark, [line(f"R{n}", STAMP, 1.0) for n in range(40)]), folder)
+    setting(BUCKETS_SETTING, "7")
+    refreshed = daily_refresh(responses(spark, good("R5", "202401", 2)), folder, by_region=True)
+    before, after = archive.folder.current.parts, refreshed.folder.current.parts
+    assert len(before) == len(after) == 4
+    assert sum(before[label] != after[label] for label in before) == 1
+    assert values(refreshed.read(), "rrp") == [1.0] * 39 + [2.0]
+
+
 def test_a_month_without_a_readable_file_is_not_written(spark, folder, archive):
     log = responses(spark, ("NSW1", "202401", 200, "<html>"), good("NSW1", "202402", 9))
     ingest(log, folder, lookback_days=5, as_of=date(2024, 1, 20))
-    assert bronze_table(spark, folder).folder.current == archive.folder.current
+    assert BronzeTable(spark, folder).folder.current == archive.folder.current
 
 
 def test_imported_monthly_files_can_be_refreshed(spark, tmp_path, folder, log):
@@ -100,12 +137,12 @@ def test_imported_monthly_files_can_be_refreshed(spark, tmp_path, folder, log):
 def test_a_backfill_resumes_without_touching_finished_months(spark, folder, log, stopping):
     with stopping(after_commits=6):
         Backfill(log, folder).run(months_per_step=1)
-    december = bronze_table(spark, folder).read({"202312"}).inputFiles()
+    december = december_files(BronzeTable(spark, folder))
 
     resumed = Backfill(log, folder)
     assert resumed.pending_months() == ["202401", "202402"]
     resumed.run()
-    assert resumed.bronze.read({"202312"}).inputFiles() == december
+    assert december_files(resumed.bronze) == december
     assert values(resumed.report()) == [
         ("202312", "written", 1, 0, 1, 1),
         ("202401", "written", 1, 1, 2, 2),

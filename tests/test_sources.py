@@ -12,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridspark.plans.ingest import ingest
 from gridspark.sources import download, feed
+from gridspark.sources import prefix as prefix_module
 from gridspark.sources.prefix import scan_prefix
 from tests.rows import feed_file, frame, responses, values
 
@@ -116,6 +118,27 @@ def test_a_prefix_scan_unifies_drifted_files(spark, tmp_path):
     assert values(rows) == [("a", 1.5), ("b", 2.0), (None, 3.0)]
 
 
+def test_a_prefix_scan_reads_hidden_names_and_tables_but_nothing_uncommitted(spark, tmp_path):
+    prices = {"old/a": 1, "_2022/a": 2, ".kept/_a": 3, "old/.b": 4, "new/_temporary/0/a": 99}
+    for name, price in prices.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"RRP": [price]}), tmp_path / f"{name}.parquet")
+    for loaded in ([99], [5, 6, 7]):
+        log = responses(spark, ("SA1", "202401", 200, feed_file("SA1", "202401", *loaded)))
+        ingest(log, str(tmp_path / "lake/bronze"))
+    assert values(scan_prefix(spark, str(tmp_path), "rrp double"), "rrp") == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_folder_with_one_layout_is_scanned_without_collecting_its_files(spark):
+    found = [("/a/1", "/a", "x"), ("/a/2", "/a", "x"), ("/b/1", "/b", "x"), ("/b/2", "/b", "y")]
+    listing = frame(spark, [*found, ("/3", None, "y")], "path string, leaf string, layout string")
+    paths = prefix_module._paths_by_layout(listing)
+    assert {layout: sorted(own) for layout, own in paths.items()} == {
+        "x": ["/a", "/b/1"],
+        "y": ["/3", "/b/2"],
+    }
+
+
 @pytest.mark.parametrize("prefix", [".", "absent"])
 def test_a_prefix_without_parquet_fails_clearly(spark, tmp_path, prefix):
     (tmp_path / "notes.txt").write_text("text")

@@ -10,7 +10,7 @@ from gridspark.storage import table as table_module
 from gridspark.storage.catalog import Target
 from gridspark.storage.release import Draft, read_release
 from gridspark.storage.scratch import materialize, scratch_folder, scratch_scope
-from gridspark.storage.table import Table, by_month, read_stored
+from gridspark.storage.table import Table, by_day, by_month, read_stored
 from tests.rows import frame, plan_of, values
 
 COLUMNS = "day date, value int"
@@ -61,8 +61,9 @@ def test_a_reader_keeps_its_state_while_the_table_changes(table):
     table.overwrite(before.withColumn("value", F.col("value") * 10))
     assert values(before, "value") == [1, 2, 3]
     assert values(table.read(), "value") == [10, 20, 30]
-    (superseded,) = table.folder.superseded()
-    assert all(superseded in file for file in before.inputFiles())
+    version, record = table.folder.superseded()
+    assert all(version in file for file in before.inputFiles())
+    assert record.endswith("_commits/000000000001.json")
 
 
 def test_a_stop_before_the_commit_changes_nothing(spark, table, open_table, stopping):
@@ -122,6 +123,46 @@ def test_a_location_holds_the_current_files_only(spark, table, tmp_path):
         assert values(spark.table(name), "value") == expected
 
 
+def test_a_name_in_the_catalog_follows_every_commit(spark, table, open_table, tmp_path):
+    name = Target(spark, str(tmp_path), schema_prefix="following_").attach("raw", "days", table)
+    for value in (4, 5):
+        open_table().replace_partitions(frame(spark, [(FEBRUARY, value)], COLUMNS), {"2024-02"})
+        assert values(spark.table(name), "value") == [1, 3, value]
+    expirable = open_table().folder.superseded()
+    assert sum("/_versions/" in path for path in expirable) == 1
+    assert not any(path in file for path in expirable for file in spark.table(name).inputFiles())
+
+
+def test_a_version_that_another_catalog_reads_is_not_superseded(spark, table):
+    table.folder.pin("`elsewhere`.`days`")
+    in_use = table.read().inputFiles()
+    for value in (4, 5):
+        table.overwrite(frame(spark, [(JANUARY, value)], COLUMNS))
+    version, record = table.folder.superseded()
+    assert record.endswith("2.json") and not any(version in file for file in in_use)
+
+
+def test_a_name_that_was_given_to_another_table_is_left_alone(spark, table, tmp_path):
+    target = Target(spark, str(tmp_path), schema_prefix="moved_")
+    target.attach("raw", "days", table)
+    target.publish_table("raw", "days", frame(spark, [(JANUARY, 7)], COLUMNS))
+    table.overwrite(frame(spark, [(JANUARY, 8)], COLUMNS))
+    assert values(spark.table("moved_raw.days"), "value") == [7]
+
+
+def test_the_latest_release_can_be_read_by_name(spark, folder):
+    for rows in ([(JANUARY, 1)], [(FEBRUARY, 2), (None, 3)]):
+        draft = Draft(spark, folder)
+        draft.write("days", frame(spark, rows, COLUMNS), partition_by="day")
+        draft.publish(schema="named_release")
+        assert values(spark.table("named_release.days")) == rows
+
+
+def test_a_table_is_not_opened_with_another_partitioning(spark, folder, table):
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        Table(spark, folder, COLUMNS, by_day("day"))
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch_folder(spark, "test")).parent == Path(shared)

@@ -1,7 +1,10 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridspark.plain_sql import plain_sql
+from gridspark.sources import schemas
 from gridspark.sources.tables import read_table
 from gridspark.streaming.alerts import SpikeAlerts
 from gridspark.streaming.bronze import FeedToBronze
@@ -10,6 +13,7 @@ from gridspark.streaming.pairing import DispatchTradingPairs
 from gridspark.streaming.prices import HalfHourBars, LiveFact, PriceBoard
 from gridspark.streaming.silver import QualityMonitor, SilverMessages
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import feed_file, frame, responses
 
 JOBS = {
     "stream_feed_to_bronze": FeedToBronze,
@@ -50,6 +54,45 @@ def test_disorder_and_a_stop_within_a_batch_change_nothing(
     assert_same_rows(run_batch(1).result(), run_sql(plain_sql(name), awkward_dir))
 
 
+def rewritten_by(job, table, first, second):
+    """The partitions of the job's table that the second of two batches replaces or adds."""
+    job.apply(job.prepare(*first), 0)
+    before = table.folder.current.parts
+    job.apply(job.prepare(*second), 1)
+    assert len(before) > 2
+    return {label for label, own in table.folder.current.parts.items() if before.get(label) != own}
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "expected"),
+    [
+        (HalfHourBars, lambda job: job.bars, {"2024-01-11-08"}),
+        (DispatchTradingPairs, lambda job: job.pairs, {"2024-01-11-08"}),
+        (LiveFact, lambda job: job.fact.rows, {"2024-01-11", "2024-01-12"}),
+    ],
+)
+def test_one_message_rewrites_only_what_it_changes(spark, folder, kind, table, expected):
+    def batch(price, *times):
+        sent = datetime(2024, 2, price)
+        rows = [
+            (100 * price + n, "NSW1", f"2024/01/{day} {hour}:05:00", 1.0, price, "TRADE", sent)
+            for n, (day, hour) in enumerate(times)
+        ]
+        inputs = frame(spark, rows, schemas.DISPATCH_PRICES), frame(spark, [], schemas.TRADING_PRICES)
+        return inputs[: len(kind.inputs)]
+
+    job = kind(spark, folder)
+    history = batch(1, *((day, hour) for day in range(10, 14) for hour in (8, 9)))
+    assert rewritten_by(job, table(job), history, batch(2, (11, 8))) == expected
+
+
+def test_one_file_rewrites_only_its_bucket_of_bronze(spark, folder):
+    files = [(f"R{n}", "202401", 200, feed_file(f"R{n}", "202401", 1)) for n in range(30)]
+    later = responses(spark, *[("R0", "202312", 404, None)] * 30, files[0])
+    job = FeedToBronze(spark, folder)
+    assert len(rewritten_by(job, job.bronze, [responses(spark, *files)], [later])) == 1
+
+
 def test_a_crashed_query_resumes_from_its_checkpoint(spark, awkward_dir, folder, stopping):
     messages = read_table(spark, awkward_dir, "dispatch_prices")
     messages.repartition(3).write.parquet(f"{folder}/inbox")
