@@ -5,6 +5,8 @@ band's total. `interval_mean_cost` feeds the serving database: its cost is that
 interval, and it rounds once, at the end, with ties to even.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from gridspark.models.silver import DEMAND, PRICE
 from gridspark.operators.ranks import aggregate_with_median
 
 NAME = "fct_energy_cost"
+MEDIAN = "median_price_aud_mwh"
 SERIES_KEY = ["region_id", "time_of_use_band"]
 GROUP_COLUMNS = ["region_id", "settlement_date", "settlement_month", "time_of_use_band"]
 SCHEMA = (
@@ -24,12 +27,13 @@ SCHEMA = (
     "spike_pct double, price_change_dod double"
 )
 
+_DAILY_KEY = ["region_id", "settlement_date", "time_of_use_band"]
 # The fact's price and demand levels, and the unrounded daily totals that they come from.
 _LEVELS = {
     "avg_price_aud_mwh": "mean_price",
     "min_price_aud_mwh": "low_price",
     "max_price_aud_mwh": "high_price",
-    "median_price_aud_mwh": "median",
+    MEDIAN: "median",
     "avg_demand_mw": "mean_demand",
     "peak_demand_mw": "high_demand",
 }
@@ -40,6 +44,15 @@ def energy_cost(silver: DataFrame) -> DataFrame:
     return _select(daily_totals(silver), checked_measures())
 
 
+def energy_cost_columns(silver: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Those columns of `energy_cost`. Unless the median is one, the others are never computed."""
+    if MEDIAN in columns:
+        return energy_cost(silver).select(*columns)
+    totals = silver.groupBy(*_DAILY_KEY).agg(*_aggregates(), F.count("*").alias("row_count"))
+    measures = {name: value for name, value in checked_measures().items() if name in columns}
+    return _select(_with_month(totals), measures).select(*columns)
+
+
 def interval_mean_cost(silver: DataFrame) -> DataFrame:
     """The serving fact. Rows without a stamp are left out."""
     dated = silver.where(F.col("settlement_ts").isNotNull())
@@ -48,22 +61,7 @@ def interval_mean_cost(silver: DataFrame) -> DataFrame:
 
 def daily_totals(silver: DataFrame) -> DataFrame:
     """The unrounded figures behind both forms of the fact, from one pass over silver."""
-    price, demand, rows = F.col(PRICE), F.col(DEMAND), F.count("*")
-    totals = aggregate_with_median(
-        silver,
-        ["region_id", "settlement_date", "time_of_use_band"],
-        PRICE,
-        [
-            (exact_sum(price) / rows).alias("mean_price"),
-            F.min(price).alias("low_price"),
-            F.max(price).alias("high_price"),
-            (exact_sum(demand) / rows).alias("mean_demand"),
-            F.max(demand).alias("high_demand"),
-            F.count_if("is_price_spike").alias("spikes"),
-            exact_sum(price, demand).alias("hourly_cost"),
-        ],
-    )
-    return totals.withColumn("settlement_month", F.trunc("settlement_date", "month"))
+    return _with_month(aggregate_with_median(silver, _DAILY_KEY, PRICE, _aggregates()))
 
 
 def checked_measures() -> dict[str, Column]:
@@ -102,5 +100,22 @@ def on_previous_date(value: Column) -> Column:
     return F.lag(value).over(series)
 
 
+def _aggregates() -> list[Column]:
+    price, demand, rows = F.col(PRICE), F.col(DEMAND), F.count("*")
+    return [
+        (exact_sum(price) / rows).alias("mean_price"),
+        F.min(price).alias("low_price"),
+        F.max(price).alias("high_price"),
+        (exact_sum(demand) / rows).alias("mean_demand"),
+        F.max(demand).alias("high_demand"),
+        F.count_if("is_price_spike").alias("spikes"),
+        exact_sum(price, demand).alias("hourly_cost"),
+    ]
+
+
+def _with_month(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("settlement_month", F.trunc("settlement_date", "month"))
+
+
 def _select(totals: DataFrame, measures: dict[str, Column]) -> DataFrame:
     return totals.select(*GROUP_COLUMNS, *(value.alias(name) for name, value in measures.items()))

@@ -1,9 +1,12 @@
-"""The three views of silver over a source folder's archive, without publishing anything."""
+"""The views of silver over a source folder's archive, without publishing anything."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.models import silver
 from gridspark.sources.tables import read_table
+from gridspark.storage.table import read_stored
+
+CURRENT_SETTING = "spark.gridspark.current.path"
 
 
 def read_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,5 +20,17 @@ def read_usable(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The latest version of each of the archive's intervals."""
+    """The latest version of each of the archive's intervals.
+
+    If `spark.gridspark.current.path` names a stored table of current intervals, it is read instead,
+    which spares every report its own deduplication of the archive.
+    """
+    if path := spark.conf.get(CURRENT_SETTING, None):
+        return silver.with_derived(read_stored(spark, path, silver.INTERVAL_COLUMNS))
     return silver.current(read_silver(spark, sf_dir))
+
+
+def read_all_years(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest version of each interval of the archive and of the hourly history before it."""
+    archive, history = (read_table(spark, sf_dir, n) for n in ("price_and_demand", "price_history"))
+    return silver.current(silver.clean(archive.unionByName(history, allowMissingColumns=True)))

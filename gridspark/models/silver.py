@@ -17,6 +17,8 @@ NAME = "stg_price_and_demand"
 PRICE = "rrp_aud_mwh"
 DEMAND = "total_demand_mw"
 INTERVAL_KEY = ["region_id", "settlement_ts"]
+INTERVAL_COLUMNS = f"region_id string, settlement_ts timestamp_ntz, {PRICE} double, {DEMAND} double"
+VERSION_ORDER = ["ingested_at", PRICE, DEMAND]
 
 _DERIVED = {
     "settlement_date": "CAST(settlement_ts AS DATE)",
@@ -99,7 +101,7 @@ def current(silver: DataFrame) -> DataFrame:
     often its files were downloaded. That bounds every window over a region's day, week or month.
     """
     versions = usable(silver).select(*INTERVAL_KEY, PRICE, DEMAND, "ingested_at")
-    return with_derived(keep_greatest(versions, INTERVAL_KEY, ["ingested_at", PRICE, DEMAND]))
+    return with_derived(keep_greatest(versions, INTERVAL_KEY, VERSION_ORDER))
 
 
 def with_derived(intervals: DataFrame) -> DataFrame:

@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import parse_iso
 from gridspark.models import dispatch, silver
-from gridspark.models.silver import DEMAND, INTERVAL_KEY, PRICE
+from gridspark.models.silver import DEMAND, INTERVAL_COLUMNS, INTERVAL_KEY, PRICE
 from gridspark.storage.scratch import materialize
 from gridspark.storage.table import Table, by_day
 
 # `known_at` is when the stored value was downloaded or published, in UTC.
-_SCHEMA = (
-    f"region_id string, settlement_ts timestamp_ntz, {PRICE} double, {DEMAND} double, "
-    "merge_action string, message_id bigint, known_at timestamp_ntz"
-)
+_SCHEMA = f"{INTERVAL_COLUMNS}, merge_action string, message_id bigint, known_at timestamp_ntz"
 
 
 class CurrentIntervals:

@@ -81,5 +81,5 @@ def dispatch_trading_basis(spark: SparkSession, sf_dir: str) -> DataFrame:
 def live_archive_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the live feed and the downloaded files disagree, and what that does to the cost."""
     messages = dispatch.usable_messages(read_table(spark, sf_dir, "dispatch_prices"))
-    intervals = read_current(spark, sf_dir)
-    return reconcile.live_against_archive(intervals, dispatch.latest_versions(messages))
+    rows = read_usable(spark, sf_dir)
+    return reconcile.live_against_archive(rows, dispatch.latest_versions(messages))

@@ -7,7 +7,9 @@ from gridspark.functions.stamps import ceil_to
 from gridspark.functions.tariff import per_interval
 from gridspark.market import TRADING_PERIOD_SECONDS
 from gridspark.models import fact
-from gridspark.models.silver import DEMAND, INTERVAL_KEY, PRICE
+from gridspark.models.silver import DEMAND, INTERVAL_KEY, PRICE, current
+from gridspark.operators.joins import lookup_join
+from gridspark.storage.scratch import materialize
 
 
 def fact_variants(silver: DataFrame) -> DataFrame:
@@ -57,22 +59,27 @@ def trading_basis(intervals: DataFrame, trading_prices: DataFrame) -> DataFrame:
     )
 
 
-def live_against_archive(intervals: DataFrame, messages: DataFrame) -> DataFrame:
+def live_against_archive(rows: DataFrame, messages: DataFrame) -> DataFrame:
     """For each region and date with live messages, how they compare with the downloaded files.
 
-    Both inputs have one row per region and stamp. `cost_difference_aud` is by how much the live
-    values overstate the cost of the intervals that both have.
+    `messages` has one row per region and stamp. Of silver's usable `rows`, only those dates are
+    deduplicated. `cost_difference_aud` is by how much the live values overstate the cost of the
+    intervals that both have.
     """
+    day = ["region_id", F.to_date("settlement_ts").alias("settlement_date")]
+    messages = materialize(messages.select(*INTERVAL_KEY, PRICE, DEMAND))
+    live_days = materialize(messages.select(*day).distinct())
+    intervals = current(lookup_join(rows, live_days, live_days.columns, "left_semi"))
 
-    def reading(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*INTERVAL_KEY, F.struct(PRICE, DEMAND).alias(name))
+    def reading(source: DataFrame, name: str) -> DataFrame:
+        return source.select(*INTERVAL_KEY, F.struct(PRICE, DEMAND).alias(name))
 
     live, filed = F.col("live"), F.col("filed")
     hourly_difference = live[PRICE] * live[DEMAND] - filed[PRICE] * filed[DEMAND]
     return (
         reading(messages, "live")
         .join(reading(intervals, "filed"), INTERVAL_KEY, "full")
-        .groupBy("region_id", F.to_date("settlement_ts").alias("settlement_date"))
+        .groupBy(*day)
         .agg(
             F.count(live).alias("live_intervals"),
             F.count_if(filed.isNull()).alias("only_live"),
@@ -80,5 +87,4 @@ def live_against_archive(intervals: DataFrame, messages: DataFrame) -> DataFrame
             F.count_if(live != filed).alias("differing"),
             per_interval(F.sum(hourly_difference)).alias("cost_difference_aud"),
         )
-        .where(F.col("live_intervals") > 0)
     )

@@ -38,9 +38,10 @@ def model_checks(
 def check_ungated(silver_rows: DataFrame, checks: Sequence[Check], report_folder: str) -> DataFrame:
     """Derive all three models, run the checks with no gate between them, and store the report."""
     spark = silver_rows.sparkSession
+    checked_columns = sorted({check.column for check in checks if check.model == fact.NAME})
     models = {
         silver.NAME: silver_rows,
-        fact.NAME: fact.energy_cost(silver_rows),
+        fact.NAME: fact.energy_cost_columns(silver_rows, checked_columns),
         regions.NAME: regions.home_regions(spark),
     }
     return save_table(outcome_report(spark, run_checks(checks, models)), report_folder).read()

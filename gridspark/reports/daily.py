@@ -7,8 +7,6 @@ from gridspark import market
 from gridspark.functions.numbers import percentage
 from gridspark.functions.tariff import flat_day_cost
 from gridspark.models.silver import DEMAND, PRICE
-from gridspark.operators.joins import lookup_join
-from gridspark.operators.ranks import rank_values
 from gridspark.storage.scratch import materialize
 
 BAND_FIGURES = ["peak_sum", "peak_rows", "off_peak_sum", "off_peak_rows"]
@@ -81,11 +79,11 @@ def spike_risk_ranking(days: DataFrame) -> DataFrame:
             F.max("high_price").alias("max_price_aud_mwh"),
         )
     )
-    above = F.col("group_rows") - F.col("rows_below") - F.col("ties")
-    # All regions compete in one group, which `rank_values` spreads over the cluster.
-    ranks = rank_values(regions.withColumn("league", F.lit("all")), ["league"], "spike_intervals")
-    ranks = materialize(ranks.select("spike_intervals", (above + 1).alias("spike_rank")))
-    return lookup_join(regions, ranks, ["spike_intervals"])
+    # With n spikes in all there are at most √(2n) different counts, which bounds this window.
+    above = F.sum("count").over(Window.orderBy(F.desc("spike_intervals"))) - F.col("count")
+    counts = regions.groupBy("spike_intervals").count()
+    ranks = counts.select("spike_intervals", (above + 1).alias("spike_rank"))
+    return regions.join(ranks, "spike_intervals").select(*regions.columns, "spike_rank")
 
 
 def headlines(days: DataFrame, recent_days: int = HEADLINE_DAYS) -> DataFrame:

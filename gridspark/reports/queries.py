@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.models.inputs import read_current, read_usable
+from gridspark.models.inputs import read_all_years, read_current, read_usable
 from gridspark.reports import (
     daily,
     demand,
@@ -11,6 +11,7 @@ from gridspark.reports import (
     procurement,
     resample,
     revisions,
+    seasons,
     sketches,
     spikes,
     trends,
@@ -119,6 +120,11 @@ def smoothed_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.smoothed_price(read_current(spark, sf_dir))
 
 
+def seasonal_price_decomposition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each region's daily price over all years, split into trend, season, weekday and remainder."""
+    return seasons.decomposition(read_all_years(spark, sf_dir))
+
+
 def demand_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each region's monthly energy, peak, load factor and steepest hourly ramp."""
     return demand.monthly_summary(read_current(spark, sf_dir))
@@ -138,7 +144,7 @@ def market_cost_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def zone_coincident_peak(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each zone's monthly moment of highest demand, and each region's share in it."""
     catalog = read_table(spark, sf_dir, "region_catalog")
-    return zones.coincident_peaks(read_current(spark, sf_dir), catalog)
+    return zones.coincident_peaks(read_usable(spark, sf_dir), catalog)
 
 
 def region_price_spread(spark: SparkSession, sf_dir: str) -> DataFrame:

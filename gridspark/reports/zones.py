@@ -11,6 +11,8 @@ from gridspark.models import silver
 from gridspark.models.regions import with_region, with_zone
 from gridspark.models.silver import DEMAND, PRICE
 from gridspark.operators.components import connected_components
+from gridspark.operators.joins import lookup_join
+from gridspark.operators.latest import keep_greatest
 from gridspark.operators.pairs import TILE_REGIONS, weekly_pair_statistics
 from gridspark.storage.scratch import materialize
 
@@ -42,18 +44,24 @@ def cost_rollup(intervals: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def coincident_peaks(intervals: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each region's demand at the moment of its zone's highest total demand of the month."""
-    zoned = with_zone(intervals, catalog).withColumnRenamed("settlement_ts", "peak_at")
-    moment = [_ZONE, _MONTH, "peak_at"]
-    highest_first = Window.partitionBy(_ZONE, _MONTH).orderBy(F.desc("zone_demand_mw"), "peak_at")
-    peaks = (
-        zoned.groupBy(*moment)
+def coincident_peaks(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each region's demand at the moment of its zone's highest total demand of the month.
+
+    Silver's usable `rows` are read twice, but the second time only those at a peak are shuffled.
+    """
+    moment = [_ZONE, "settlement_ts"]
+    highest_first = Window.partitionBy(_ZONE, _MONTH).orderBy(F.desc("zone_demand_mw"), moment[1])
+    peaks = materialize(
+        with_zone(silver.current(rows), catalog)
+        .groupBy(_MONTH, *moment)
         .agg(exact_sum(F.col(DEMAND)).alias("zone_demand_mw"))
         .withColumn("place", F.row_number().over(highest_first))
         .where(F.col("place") == 1)
+        .select(*moment, "zone_demand_mw")
     )
-    return zoned.join(peaks, moment).select(
+    at_peaks = lookup_join(with_zone(rows, catalog), peaks, moment)
+    kept = keep_greatest(at_peaks, silver.INTERVAL_KEY, silver.VERSION_ORDER)
+    return kept.withColumnRenamed("settlement_ts", "peak_at").select(
         _ZONE,
         _MONTH,
         "region_id",

@@ -28,6 +28,11 @@ DISPATCH_PRICES = f"message_id bigint, {_FEED}, published_at timestamp_ntz"
 
 TRADING_PRICES = "region string, settlementdate string, rrp double, _ingested_at string"
 
+# The years before the archive, by the hour.
+PRICE_HISTORY = (
+    "region string, settlementdate string, totaldemand double, rrp double, _ingested_at string"
+)
+
 LOAD_PLANS = (
     "plan_id bigint, buyer_id bigint, region_id string, quoted_on date, load_mw double, "
     "horizon_days int, trailing_days int, offer_aud_mwh double"
@@ -40,6 +45,7 @@ TABLES = {
     "feed_responses": FEED_RESPONSES,
     "dispatch_prices": DISPATCH_PRICES,
     "trading_prices": TRADING_PRICES,
+    "price_history": PRICE_HISTORY,
     "load_plans": LOAD_PLANS,
     "region_catalog": REGION_CATALOG,
 }

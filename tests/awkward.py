@@ -81,7 +81,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Rows for all six tables."""
+    """Rows for all seven tables."""
     draw = random.Random(seed)
     zones = ["East", "East", "East", "East", None, "Wide", "Wide"]
     catalog = [(code, f"Région {code}", zone, "Pool") for code, zone in zip(REGIONS, zones)]
@@ -92,6 +92,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "trading_prices": _trading_prices(draw),
         "load_plans": _plans(draw),
         "region_catalog": [*catalog, ("IDLE1", None, "East", None), ("", "Blank", None, None)],
+        "price_history": _history(draw),
     }
 
 
@@ -188,6 +189,17 @@ def _trading_prices(draw: random.Random) -> list[tuple]:
     ]
 
 
+def _history(draw: random.Random) -> list[tuple]:
+    """A few hours of most days, with a long gap. One region has too few days for seasons."""
+    return [
+        (*line[:4], draw.choice(DOWNLOADS))
+        for region, days in zip(REGIONS, [1100, 900, 300])
+        for day in range(days)
+        if not 400 < day < 440
+        for line in _lines(draw, region, STRETCHES[0] - timedelta(days=day), minutes=60)
+    ]
+
+
 def _plans(draw: random.Random) -> list[tuple]:
     lengths = [None, -(2**31), -1, 0, 1, 1, 2, 7, 30, 31, 365, 2**31 - 1]
     dates = [None, date(1990, 1, 1), date(9999, 12, 31), *(start.date() for start in STRETCHES)]

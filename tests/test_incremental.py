@@ -1,6 +1,7 @@
 from datetime import datetime
 
 from gridspark.models import fact, silver
+from gridspark.models.inputs import CURRENT_SETTING, read_current
 from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.upsert import CurrentIntervals
 from gridspark.reports import prices
@@ -21,7 +22,7 @@ def messages(spark, *rows):
     )
 
 
-def test_an_older_value_never_replaces_a_newer_one(spark, folder):
+def test_an_older_value_never_replaces_a_newer_one(spark, folder, setting):
     intervals = CurrentIntervals(spark, folder)
     downloads = [line("NSW1", datetime(2024, 1, day, 8), 1.0) for day in (10, 11, 12)]
     intervals.rebuild(usable(spark, downloads))
@@ -39,6 +40,8 @@ def test_an_older_value_never_replaces_a_newer_one(spark, folder):
     ]
     dearest = prices.dearest_intervals(intervals.intervals(), count=1)
     assert values(dearest, "settlement_ts") == [datetime(2024, 1, 13, 8)]
+    setting(CURRENT_SETTING, folder)
+    assert_same_rows(read_current(spark, "no archive is read"), intervals.intervals())
 
 
 def delivery(month, price, downloaded, region="NSW1"):

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from gridspark.models import fact, regions, silver
 from gridspark.models.inputs import read_silver
 from gridspark.operators.ranks import SMALL_GROUP_ROWS
+from gridspark.registry import named_queries
 from gridspark.sources.tables import read_table
 from tests.rows import bronze, line, plan_of, values
 
@@ -96,6 +98,21 @@ def test_silver_is_one_pruned_scan_that_parses_each_stamp_once(spark, awkward_di
     assert plan.count("RLIKE") == 1
 
 
+@pytest.mark.parametrize("name", ["live_archive_reconciliation", "zone_coincident_peak"])
+def test_the_archive_is_narrowed_before_it_is_deduplicated(spark, awkward_dir, name):
+    plan = plan_of(named_queries()[name](spark, awkward_dir))
+    below_deduplication = plan.split(", Partial")[1].split("settlementdate")[0]
+    assert "BroadcastHashJoin" in below_deduplication and "Exchange hash" not in below_deduplication
+
+
+def test_columns_of_the_fact_that_are_not_asked_for_are_not_computed(spark):
+    rows = silver.clean(bronze(spark, WORKED_EXAMPLE))
+    for columns in ([fact.MEDIAN], ["settlement_date", "avg_price_aud_mwh"]):
+        narrow = fact.energy_cost_columns(rows, columns)
+        assert values(narrow) == values(fact.energy_cost(rows).select(columns))
+    assert not re.search("percentile|Window|FileScan|max\\(", plan_of(narrow))
+
+
 def test_the_dimension_has_the_five_home_regions(spark):
     dimension = regions.home_regions(spark)
     assert values(dimension, "region_id") == ["NSW1", "QLD1", "SA1", "TAS1", "VIC1"]
