@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import market
 from gridspark.models import regions, silver
+from gridspark.models.inputs import CURRENT_SETTING
 from gridspark.models.publish import publish_trading_prices
-from gridspark.plans import build, compaction, dashboard, ingest, release, serving
+from gridspark.plans import billing, build, compaction, dashboard, export, ingest, release, serving
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
+from gridspark.plans.production import Lakehouse
 from gridspark.plans.upsert import CurrentIntervals
 from gridspark.quality.suite import check_ungated, model_checks
 from gridspark.registry import named_queries
+from gridspark.reports.daily import region_days
 from gridspark.session import build_session
 from gridspark.sources.bronze import read_bronze
 from gridspark.sources.download import read_landing
@@ -55,8 +58,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--base-url needs --landing, the folder to download into")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    settings = {CURRENT_SETTING: args.current} if getattr(args, "current", None) else {}
     try:
-        return args.run(build_session(f"gridspark {args.command}"), args) or 0
+        return args.run(build_session(f"gridspark {args.command}", settings), args) or 0
     except release.ReleaseBlocked as blocked:
         log.error("nothing was released: %s", blocked)
         return CHECKS_FAILED
@@ -85,6 +89,13 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     return 0 if outcome.passed else CHECKS_FAILED
 
 
+def _daily(spark: SparkSession, args: Namespace) -> int:
+    target = Target(spark, args.target, args.schema_prefix)
+    lakehouse = Lakehouse(target, args.bronze, _catalog(spark, args))
+    outcome = lakehouse.run(_responses(spark, args), args.lookback_days, args.as_of)
+    return 0 if outcome.passed else CHECKS_FAILED
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     target = Target(spark, args.target, args.schema_prefix)
     build.build_unchecked(target, args.bronze, args.strict)
@@ -107,11 +118,21 @@ def _ci(spark: SparkSession, args: Namespace) -> int:
 
 def _quick_start(spark: SparkSession, args: Namespace) -> None:
     responses, catalog = _responses(spark, args), _catalog(spark, args)
-    release.quick_start(responses, catalog, args.output, args.lookback_days, args.as_of)
+    release.quick_start(responses, catalog, args.output, args.lookback_days, args.as_of, args.schema)
 
 
 def _release(spark: SparkSession, args: Namespace) -> None:
-    release.release(read_bronze(spark, args.bronze), _catalog(spark, args), args.output)
+    bronze = read_bronze(spark, args.bronze)
+    release.release(bronze, _catalog(spark, args), args.output, schema=args.schema)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    export.export(read_bronze(spark, args.bronze), _catalog(spark, args), args.output)
+
+
+def _bill(spark: SparkSession, args: Namespace) -> None:
+    days = region_days(silver.current(silver.clean(read_bronze(spark, args.bronze))))
+    billing.bill(read_as(spark, "load_plans", args.plans), days, args.output, args.schema)
 
 
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +154,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     rows = silver.usable(silver.clean(read_bronze(spark, args.bronze)))
     plans = read_as(spark, "load_plans", args.plans)
-    dashboard.refresh_extracts(rows, plans, _catalog(spark, args), args.output)
+    dashboard.refresh_extracts(rows, plans, _catalog(spark, args), args.output, args.schema)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -226,6 +247,11 @@ def _parser() -> ArgumentParser:
     _add_regions(sub, codes=True)
     _add_model_options(sub)
 
+    sub = command("daily", _daily, "refresh bronze, then check and rebuild", "bronze", "target")
+    _add_feed(sub, ingest.DAILY_LOOKBACK_DAYS)
+    _add_regions(sub)
+    _add_schema_prefix(sub)
+
     sub = command("run", _run, "build the models without checking them", "bronze", "target")
     _add_model_options(sub)
     sub.add_argument("--trading-prices", help="Parquet of the half-hourly feed, to stage as well")
@@ -240,9 +266,17 @@ def _parser() -> ArgumentParser:
     sub = command("quick-start", _quick_start, "from feed files to a checked release", "output")
     _add_feed(sub, release.QUICK_START_LOOKBACK_DAYS)
     _add_regions(sub)
+    _add_schema(sub, "released")
 
     sub = command("release", _release, "check all tables, then publish them", "bronze", "output")
     _add_regions(sub)
+    _add_schema(sub, "released")
+
+    sub = command("export", _export, "write plain Parquet for other tools", "bronze", "output")
+    _add_regions(sub)
+
+    sub = command("bill", _bill, "write the monthly statements", "bronze", "plans", "output")
+    _add_schema(sub, "billing")
 
     sub = command("refresh-fact", _refresh_fact, "update the stored fact", "archive", "output")
     sub.add_argument("--since", default="", help="ISO date of the first downloads to apply")
@@ -255,6 +289,7 @@ def _parser() -> ArgumentParser:
 
     sub = command("dashboard", _dashboard, "refresh the extracts", "bronze", "plans", "output")
     _add_regions(sub)
+    _add_schema(sub, "dashboard")
 
     sub = command("stream", _stream, "run a streaming job", "output")
     sub.add_argument("job", choices=STREAM_JOBS)
@@ -266,6 +301,7 @@ def _parser() -> ArgumentParser:
     sub = command("query", _query, "run a ready-made query", "source")
     sub.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     sub.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
+    sub.add_argument("--current", help="table made by `upsert`, to read instead of deduplicating")
 
     command("superseded", _superseded, "list the versions that can be expired", "table")
     return parser
@@ -289,6 +325,14 @@ def _add_regions(parser: ArgumentParser, codes: bool = False) -> None:
         choice.add_argument("--regions", nargs="+", help="region codes to download and to accept")
 
 
-def _add_model_options(parser: ArgumentParser) -> None:
+def _add_schema(parser: ArgumentParser, default: str) -> None:
+    parser.add_argument("--schema", default=default, help="where the catalog names the tables")
+
+
+def _add_schema_prefix(parser: ArgumentParser) -> None:
     parser.add_argument("--schema-prefix", default="", help="put before the catalog's schema names")
+
+
+def _add_model_options(parser: ArgumentParser) -> None:
+    _add_schema_prefix(parser)
     parser.add_argument("--strict", action="store_true", help="fail on an invalid stamp")

@@ -8,6 +8,12 @@ from gridspark.sources.bronze import DELIVERY_KEY, FILE_KEY, delivery_totals, im
 from gridspark.storage.scratch import materialize
 
 
+def newest_deliveries(archive: DataFrame) -> DataFrame:
+    """The rows of each file's newest delivery, unchanged."""
+    newest = archive.groupBy(*FILE_KEY).agg(F.max("_ingested_at").alias("_ingested_at"))
+    return lookup_join(archive, materialize(newest), DELIVERY_KEY, "left_semi")
+
+
 def compact(archive: DataFrame, bronze_folder: str) -> DataFrame:
     """Store each file's newest delivery unchanged as bronze, and report what was kept and removed.
 

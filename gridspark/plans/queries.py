@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.models import fact
-from gridspark.models.inputs import read_silver, read_usable
-from gridspark.plans import build, compaction, dashboard, ingest, release, serving
+from gridspark.models.inputs import read_current, read_silver, read_usable
+from gridspark.plans import billing, build, compaction, dashboard, export, ingest, release, serving
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
+from gridspark.plans.production import Lakehouse
 from gridspark.plans.trial_warehouse import trial_warehouse
 from gridspark.plans.upsert import CurrentIntervals
+from gridspark.reports.daily import region_days
 from gridspark.sources import feed
 from gridspark.sources.bronze import delivery_totals, import_archive
 from gridspark.sources.tables import read_table, table_path
 from gridspark.storage.catalog import scratch_target
-from gridspark.storage.scratch import scratch_folder
+from gridspark.storage.scratch import materialize, scratch_folder
 from gridspark.storage.warehouse import Warehouse
 
 WAREHOUSE_URL_SETTING = "spark.gridspark.warehouse.url"
@@ -140,3 +142,36 @@ def dashboard_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch_folder(spark, "dashboard"),
     )
     return extracts["headlines"]
+
+
+def daily_production_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver and the fact, read by name before the morning run, halfway through it and after it."""
+    archive = read_table(spark, sf_dir, "price_and_demand")
+    bronze = import_archive(archive, scratch_folder(spark, "bronze"))
+    catalog = read_table(spark, sf_dir, "region_catalog")
+    lakehouse = Lakehouse(scratch_target(spark), bronze.folder.root, catalog)
+
+    def totals_now(stage: str) -> DataFrame:
+        return materialize(lakehouse.monthly_totals().select(F.lit(stage).alias("stage"), "*"))
+
+    lakehouse.rebuild()
+    initial = totals_now("initial")
+    lakehouse.refresh(read_table(spark, sf_dir, "feed_responses"))
+    ingested = totals_now("ingested")
+    lakehouse.rebuild()
+    return initial.union(ingested).union(totals_now("rebuilt"))
+
+
+def lakehouse_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What plain Parquet readers see once the newest downloads have replaced a full export."""
+    archive = read_table(spark, sf_dir, "price_and_demand")
+    catalog, folder = read_table(spark, sf_dir, "region_catalog"), scratch_folder(spark, "export")
+    export.export(archive, catalog, folder)
+    export.export(compaction.newest_deliveries(archive), catalog, folder)
+    return export.export_totals(spark, folder)
+
+
+def buyer_monthly_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored statements of all load plans, by buyer, region and month."""
+    plans, days = read_table(spark, sf_dir, "load_plans"), region_days(read_current(spark, sf_dir))
+    return billing.bill(plans, days, scratch_folder(spark, "billing"))[billing.STATEMENTS]

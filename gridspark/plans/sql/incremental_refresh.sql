@@ -1,8 +1,2 @@
-WITH lookback AS (SELECT 2 AS days), files AS (${lookback_files}),
-bronze AS (
-    SELECT * FROM price_and_demand
-    WHERE source_month NOT IN (SELECT source_month FROM files WHERE status = 'loaded')
-    UNION ALL BY NAME
-    ${bronze_of_files}
-)
+WITH bronze AS (${refreshed_bronze})
 ${totals_of_bronze}

@@ -1,19 +1,26 @@
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridspark.models import fact, silver
 from gridspark.models.regions import home_regions
-from gridspark.plans import dashboard, serving
+from gridspark.plans import billing, dashboard, export, serving
 from gridspark.plans.build import build
+from gridspark.plans.ingest import daily_refresh
+from gridspark.plans.production import Lakehouse
 from gridspark.plans.release import QUARANTINE, ReleaseBlocked, release
 from gridspark.plans.trial_warehouse import trial_warehouse
 from gridspark.quality.checks import UNIQUE, Check
+from gridspark.reports.daily import region_days
 from gridspark.sources import schemas
 from gridspark.sources.bronze import import_archive
+from gridspark.storage import files
 from gridspark.storage.catalog import Target
 from gridspark.storage.release import read_release
-from gridspark.storage.warehouse import Warehouse
-from tests.rows import bronze, catalog, frame, line, usable, values
+from gridspark.storage.warehouse import Load, Warehouse
+from tests.rows import bronze, catalog, feed_file, frame, line, responses, usable, values
 
 STAMP = "2024/01/30 08:00:00"
 
@@ -26,6 +33,7 @@ def test_a_failed_silver_check_keeps_the_stored_fact(spark, folder):
     assert clean.passed
     assert values(clean.report, "status") == ["pass"] * 10 + ["success"] * 3
     assert (fact.NAME, "success", None, 2) in values(clean.report)
+    assert all(0 < seconds < 600 for seconds in values(clean.timed_report, "seconds"))
 
     import_archive(bronze(spark, [line("WA1", STAMP, 30.0)]), f"{folder}/bronze")
     dirty = build(target, f"{folder}/bronze")
@@ -39,6 +47,64 @@ def test_a_failed_silver_check_keeps_the_stored_fact(spark, folder):
     assert values(spark.table(f"gate_marts.{fact.NAME}"), "avg_price_aud_mwh") == [30.0]
 
 
+def test_the_silver_view_shows_a_refresh_without_another_build(spark, tmp_path):
+    folder = str(tmp_path / "the lake")
+    import_archive(bronze(spark, [line("NSW1", STAMP, 10.0)]), f"{folder}/bronze")
+    build(Target(spark, folder, schema_prefix="fresh_"), f"{folder}/bronze")
+    log = responses(spark, ("NSW1", "202401", 200, feed_file("NSW1", "202401", 99, 99, 99)))
+    daily_refresh(log, f"{folder}/bronze")
+    assert values(spark.table(f"fresh_staging.{silver.NAME}"), silver.PRICE) == [99] * 3
+    assert values(spark.table(f"fresh_marts.{fact.NAME}"), "avg_price_aud_mwh") == [10]
+
+
+def test_a_morning_run_that_stops_leaves_the_previous_fact(spark, folder, stopping):
+    import_archive(bronze(spark, [line("A", STAMP, 10.0), line("B", STAMP, 1.0)]), f"{folder}/bronze")
+    target = Target(spark, folder, schema_prefix="morning_")
+    lakehouse = Lakehouse(target, f"{folder}/bronze", catalog(spark, {"A": None}))
+    assert lakehouse.rebuild().passed
+    log = responses(spark, ("A", "202401", 200, feed_file("A", "202401", 5, 400)))
+    figures = ["silver_rows", "silver_price_sum", "fact_intervals", "fact_spikes"]
+    with stopping(after_commits=3):
+        lakehouse.run(log)
+    assert values(lakehouse.monthly_totals(), *figures) == [(2, 405, 1, 0)]
+    assert lakehouse.run(log).passed
+    assert values(lakehouse.monthly_totals(), *figures) == [(2, 405, 2, 1)]
+
+
+def test_an_export_is_plain_parquet_and_ready_only_when_whole(spark, folder, monkeypatch):
+    regions, move = catalog(spark, {"A": "East"}), files.move
+    export.export(bronze(spark, [line("A", STAMP, 1.0, month="202312")]), regions, folder)
+
+    def stop_at_the_fact(spark, source, destination):
+        if destination == f"{folder}/fact":
+            raise InterruptedError
+        move(spark, source, destination)
+
+    second = bronze(spark, [line("A", STAMP, 2.0), line("A", None, 3.0, month="odd")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop_at_the_fact)
+        export.export(second, regions, folder)
+    with pytest.raises(FileNotFoundError, match="no finished export"):
+        export.export_totals(spark, folder)
+
+    export.export(second, regions, folder)
+    assert sorted(pq.read_table(f"{folder}/bronze")["source_month"].to_pylist()) == ["202401", "odd"]
+    assert sorted(pq.read_table(f"{folder}/fact")["avg_price_aud_mwh"].to_pylist()) == [2, 3]
+    assert pq.read_table(f"{folder}/dimension")["region_id"].to_pylist() == ["A"]
+
+
+def test_billing_again_replaces_the_statements_and_says_why_plans_are_left_out(spark, folder):
+    start = date(2024, 1, 30)
+    rows = [(1, "A", start, 1.0, 1), (None, "A", start, 1.0, 1), (1, None, start, 1.0, 1)]
+    rows += [(1, "A", None, 1.0, 1), (1, "A", start, None, 1), (1, "A", start, 1.0, None)]
+    plans = frame(spark, [(n, *row, None, None) for n, row in enumerate(rows)], schemas.LOAD_PLANS)
+    for price in (10.0, 20.0):
+        billing.bill(plans, region_days(usable(spark, [line("A", STAMP, price)])), folder, "bills")
+    assert values(spark.table("bills.statements"), "payable_aud") == [480]
+    reasons = [reason for _, reason in values(spark.table("bills.quarantine"), "plan_id", "reason")]
+    assert reasons == ["no_buyer", "no_region", "no_start", "bad_load", "bad_horizon"]
+
+
 def test_a_failed_check_or_a_stop_leaves_the_previous_release(spark, folder, stopping):
     regions = catalog(spark, {"NSW1": "East"})
     release(bronze(spark, [line("NSW1", STAMP, 10.0), line("WA1", STAMP, 1.0)]), regions, folder)
@@ -73,17 +139,38 @@ def test_a_reload_replaces_the_serving_rows_and_keeps_the_definitions(spark, fol
         warehouse.require(spark.range(1), serving.FACT_TABLE)
 
 
+def test_keys_survive_two_loads_and_a_failure_empties_nothing(spark):
+    warehouse = trial_warehouse(spark)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(warehouse.url)
+    execute = connection.createStatement().execute
+    execute("CREATE TABLE parent (id bigint PRIMARY KEY)")
+    execute("CREATE TABLE child (id bigint REFERENCES parent (id))")
+    parent = Load("parent", spark.range(3), batch_rows=100, is_referenced=True)
+    for size in (0, 3, 2):
+        warehouse.reload([parent, Load("child", spark.range(size), batch_rows=1000)])
+    with pytest.raises(Exception, match="foreign key"):
+        execute("INSERT INTO child VALUES 9")
+    with pytest.raises(Exception, match="duplicate key"):
+        execute("INSERT INTO parent VALUES 1")
+
+    execute("CREATE TABLE outsider (id bigint REFERENCES parent (id))")
+    execute("INSERT INTO outsider VALUES 1")
+    with pytest.raises(Exception, match="foreign key"):
+        warehouse.reload([parent, Load("child", spark.range(1), batch_rows=1000)])
+    assert warehouse.read(spark, "child").count() == 2
+    connection.close()
+
+
 def test_a_load_that_inserted_rows_twice_is_repeated(spark, monkeypatch):
     warehouse, save = trial_warehouse(spark), DataFrameWriter.save
 
     def save_twice(writer):
         monkeypatch.undo()
         save(writer)
-        save(writer.mode("append"))
-        writer.mode("overwrite")
+        save(writer)
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice)
-    warehouse.reload(home_regions(spark), serving.DIMENSION_TABLE, batch_rows=100)
+    warehouse.reload([Load(serving.DIMENSION_TABLE, home_regions(spark), batch_rows=100)])
     assert warehouse.read(spark, serving.DIMENSION_TABLE).count() == 5
 
 

@@ -64,6 +64,11 @@ def test_models_and_checks_run_apart(spark, run, awkward_dir):
         assert_same_rows(spark.table(table).select(expected.column_names), expected)
 
 
+def test_the_morning_run(spark, run):
+    assert run(f"daily {PULL} --bronze @/bronze --target @/models --schema-prefix daily_") == 0
+    assert values(spark.table(f"daily_marts.{fact.NAME}"), "avg_price_aud_mwh") == [2, 3]
+
+
 def test_the_change_check_signals_a_failed_check(tmp_path, run):
     (tmp_path / "portal/PRICE_AND_DEMAND_202401_SA1.csv").write_text(feed_file("sa1", "202401", 3))
     assert run(f"ci {PULL} --output @/ci") == 1
@@ -91,6 +96,8 @@ def test_the_jobs_over_an_archive(spark, tmp_path, run, capsys):
         "refresh-fact --archive @/bronze --output @/gold",
         "upsert --rebuild-from @/bronze --messages @/dispatch_prices.parquet --output @/current",
         "dashboard --bronze @/bronze --plans @/load_plans.parquet --output @/pages",
+        "export --bronze @/bronze --output @/export",
+        "bill --bronze @/bronze --plans @/load_plans.parquet --output @/bills",
         "superseded --table @/bronze",
     ]:
         assert run(command) == 0
@@ -99,6 +106,9 @@ def test_the_jobs_over_an_archive(spark, tmp_path, run, capsys):
         read_release(spark, f"{tmp_path}/release")[fact.NAME],
         read_release(spark, f"{tmp_path}/pages")["headlines"],
         IncrementalFact(spark, f"{tmp_path}/gold").fact.read(),
+        spark.table(f"released.{fact.NAME}"),
+        spark.table("dashboard.headlines"),
+        spark.read.parquet(f"{tmp_path}/export/fact"),
     ):
         assert values(table, "avg_price_aud_mwh") == [2]
     assert values(CurrentIntervals(spark, f"{tmp_path}/current").read(), "rrp_aud_mwh") == [3]

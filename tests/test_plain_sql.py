@@ -45,6 +45,16 @@ def test_when_nothing_may_be_broadcast(spark, awkward_dir, setting, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["feed_to_gold", "ci_build", "stream_gold_energy_cost"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "feed_to_gold",
+        "ci_build",
+        "stream_gold_energy_cost",
+        "buyer_monthly_statement",
+        "daily_production_run",
+        "lakehouse_export",
+    ],
+)
 def test_on_empty_tables(spark, tmp_path, name):
     check(spark, name, write_tables(tmp_path))
