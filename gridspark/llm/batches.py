@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
 from functools import lru_cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +144,6 @@ def _ship_library(context: SparkContext) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     spark = SparkSession.active()
     # Executors that start later need the archive too, so it is kept out of any scratch scope.
-    path = f"{Context().run(scratch_folder, spark, 'library')}/{package.name}-workers.zip"
+    path = f"{Context().run(scratch_folder, spark, 'library')}/{uuid4().hex}.zip"
     files.create_bytes(spark, path, content.getvalue())
     context.addPyFile(files.qualified(spark, path))

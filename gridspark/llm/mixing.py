@@ -27,8 +27,8 @@ log = logging.getLogger(__name__)
 
 Shares = Mapping[str | None, float]
 
-# A step of length 1 never overshoots. The longer ones help once many rates are held at zero.
-_STEP_LENGTHS = (1, 4, 16, 64)
+# How far a step counts on the documents whose rate is zero. With 1 it can never overshoot.
+_DAMPINGS = (1, 0.1, 0.01, 0.0001)
 _STEPS_BETWEEN_WRITES = 5
 _LEAST_PROGRESS = 1e-3
 
@@ -114,33 +114,40 @@ def _descend(
 ) -> tuple[DataFrame, np.ndarray]:
     """The members with their `rate`, and the expected totals.
 
-    Misses are weighed by the inverse of the overlap, and changes of a rate by its tokens. The
-    problem is then perfectly conditioned, and one step solves it unless some rates reach zero.
+    Misses are weighed by the inverse of the overlap, and changes of a rate by its tokens. One step
+    then solves the problem, unless some rates reach zero. Those can fall no further, so later steps
+    also try the scaling that suits the other documents, and take whichever does best.
     """
-    metric = np.linalg.pinv(overlap, rcond=1e-10, hermitian=True)
 
     def loss(totals: np.ndarray) -> float:
-        return (totals - targets) @ metric @ (totals - targets)
+        return (totals - targets) @ _inverse(overlap) @ (totals - targets)
+
+    def stepped(pull: np.ndarray) -> Column:
+        slopes = (F.col("posteriors")[n] * slope for n, slope in enumerate(pull.tolist()))
+        return F.greatest(F.col("rate") - reduce(add, slopes), F.lit(0.0))
 
     even = float(targets.sum() / overlap.sum())
     rated, expected = members.withColumn("rate", F.lit(even)), even * overlap.sum(axis=1)
     for step in count(1):
         if _is_matched(expected, targets, tolerance):
             break
-        pull = (metric @ (expected - targets)).tolist()
-        gradient = reduce(add, (F.col("posteriors")[n] * slope for n, slope in enumerate(pull)))
-        sloped = rated.withColumn("gradient", gradient)
-        trials = [F.expr(f"greatest(rate - {size} * gradient, 0)") for size in _STEP_LENGTHS]
-        outcomes = _weighted_totals(sloped, trials, len(targets)).T
+        free = _overlap(rated.where("rate > 0"), len(targets)) if step > 1 else overlap
+        scalings = (_inverse(free + damping * (overlap - free)) for damping in _DAMPINGS)
+        trials = [stepped(scaling @ (expected - targets)) for scaling in scalings]
+        outcomes = _weighted_totals(rated, trials, len(targets)).T
         best = np.argmin([loss(totals) for totals in outcomes])
         if loss(outcomes[best]) >= (1 - _LEAST_PROGRESS) * loss(expected):
             break
-        rated, expected = sloped.withColumn("rate", trials[best]).drop("gradient"), outcomes[best]
+        rated, expected = rated.withColumn("rate", trials[best]), outcomes[best]
         if step % _STEPS_BETWEEN_WRITES == 0:
             rated = materialize(rated)
     return rated, expected
 
 
+def _inverse(overlap: np.ndarray) -> np.ndarray:
+    return np.linalg.pinv(overlap, rcond=1e-10, hermitian=True)
+
+
 def _is_matched(expected: np.ndarray, targets: np.ndarray, tolerance: float) -> bool:
     return bool(np.abs(expected - targets).max() <= tolerance * targets.sum())
 

@@ -84,11 +84,20 @@ def remove_repeats(documents: DataFrame, window: int = 50, anchor_words: int = 2
     return _cut(documents, repeated_spans(documents, window, anchor_words), "n_removed")
 
 
-def drop_repeats(documents: DataFrame, window: int = 50, anchor_words: int = 20) -> DataFrame:
-    """`remove_repeats` with no column added, and without the rows that lost all their words."""
+def drop_repeats(
+    documents: DataFrame, window: int = 50, anchor_words: int = 20, length_column: str | None = None
+) -> DataFrame:
+    """`remove_repeats` with no column added, and without the rows that lost all their words.
+
+    In a `length_column`, shortened rows get their new number of characters.
+    """
     removed = unused_name()
-    shortened = _cut(documents, repeated_spans(documents, window, anchor_words), removed)
-    return shortened.where((F.col(removed) == 0) | F.col("text").rlike(WORD_PATTERN)).drop(removed)
+    rows = _cut(documents, repeated_spans(documents, window, anchor_words), removed)
+    is_whole = F.col(removed) == 0
+    if length_column in documents.columns:
+        length = F.when(is_whole, F.col(length_column)).otherwise(F.length("text"))
+        rows = rows.withColumn(length_column, length)
+    return rows.where(is_whole | F.col("text").rlike(WORD_PATTERN)).drop(removed)
 
 
 def _cut(documents: DataFrame, spans: DataFrame, count_column: str) -> DataFrame:
