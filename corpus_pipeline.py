@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. Those without such a passage are left as they are.
     """
-    return substrings.drop_repeats(docs, window=50)
+    return substrings.drop_repeats(docs, window=50, length_column="n_chars")
 
 
 def balance_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
