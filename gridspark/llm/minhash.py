@@ -7,28 +7,28 @@ is never expanded into its pairs:
 1. Documents with the same set are linked to the first of them, which stands for all.
 2. Each document is compared with the most central document of its buckets. That joins nearly all
    of a group of near copies with one comparison each.
-3. Pairs of a bucket that are still in different components are all compared, so no link that could
-   change a component is skipped.
+3. Whatever still shares a bucket but not a component is compared in tiles, so no link that could
+   change a component is skipped. A tile reports a spanning forest, not its pairs.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import Batches, as_columns, each_row, map_batches, text_of, with_computed
-from gridspark.llm.components import smallest_reachable
+from gridspark.llm.arrays import offsets_of, row_sums
+from gridspark.llm.batches import Batches, as_columns, map_batches, slices, text_of, with_computed
+from gridspark.llm.components import local_roots, smallest_reachable
 from gridspark.llm.frames import quoted, split_by_ids, storing_only_result, unused_name
 from gridspark.llm.signatures import SIGNATURE_COLUMNS, MinHash
+from gridspark.llm.tiles import by_tile_pair, marked_pairs, tile_pairs, with_tile_pairs
 from gridspark.storage.scratch import materialize
 
-# A large bucket is cut into tiles of about this many signatures, and a large set of pairs into
-# cells with about this many texts on either side.
-_TILE_SIGNATURES = 1024
-_CELL_TEXTS = 64
+_TILE_DOCUMENTS = 256
+# The `edition` is a hash of the text, which tells rows with the same id apart.
+_KEY = ["doc_id", "edition"]
 
 
 @storing_only_result
@@ -40,6 +40,7 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
     and has a null component. Rows that share an id are one document, linked by any of its texts.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    texts = texts.withColumn("edition", F.hash("text"))
     signed = with_computed(texts, F.col("text"), scheme.sign, SIGNATURE_COLUMNS)
     signed = materialize(signed.drop("text"))
 
@@ -49,9 +50,9 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
     copies = linkable.join(originals.selectExpr("digest", "doc_id AS original"), "digest")
 
     members = _bucket_members(originals)
-    links = _confirmed(_central_pairs(members, scheme), texts, scheme)
+    links = _confirmed(_around_centres(members, scheme), texts, scheme)
     roots = smallest_reachable(copies.select("doc_id", "original").union(links))
-    links = _confirmed(_unjoined_pairs(members, roots, scheme), texts, scheme)
+    links = _confirmed(_screened(_still_divided(members, roots), scheme), texts, scheme)
     roots = smallest_reachable(roots.union(links))
 
     return _with_component(signed, roots).select(
@@ -96,115 +97,103 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         entries.join(shared, "bucket")
         .groupBy("doc_id")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-        .join(originals.select("doc_id", "signature"), "doc_id")
+        .join(originals.select(*_KEY, "signature"), "doc_id")
     )
 
 
-def _central_pairs(members: DataFrame, scheme: MinHash) -> DataFrame:
-    """Pair each document with the most central of its buckets' centres that it may resemble."""
+def _around_centres(members: DataFrame, scheme: MinHash) -> DataFrame:
+    """Tiles that put each document beside the most central of its buckets' likely centres."""
     entries = members.withColumn("bucket", F.explode("buckets"))
-    centre = F.max(F.struct("centrality", "doc_id", "signature")).alias("centre")
-    return (
-        entries.join(materialize(entries.groupBy("bucket").agg(centre)), "bucket")
+    own = F.struct("centrality", *_KEY, "signature")
+    centres = materialize(entries.groupBy("bucket").agg(F.max(own).alias("centre")))
+    chosen = (
+        entries.join(centres, "bucket")
         .where(F.col("doc_id") != F.col("centre.doc_id"))
-        .where(scheme.may_be_similar(F.col("signature"), F.col("centre.signature")))
-        .groupBy(F.col("doc_id").alias("partner"))
-        .agg(F.max(F.struct("centre.centrality", "centre.doc_id"))["doc_id"].alias("anchor"))
-        .withColumn("family", F.col("anchor"))
+        .where(scheme.estimate(F.col("signature"), F.col("centre.signature")) >= scheme.cutoff)
+        .groupBy(own.alias("member"))
+        .agg(F.max("centre").alias("centre"))
     )
+    sides = "stack(2, true, member, false, centre) AS (is_inner, document)"
+    groups = chosen.selectExpr("centre.doc_id AS group", sides).distinct()
+    groups = groups.selectExpr("group", "is_inner", "document.*", "document.doc_id AS component_id")
+    return with_tile_pairs(materialize(groups), "doc_id", _TILE_DOCUMENTS)
 
 
-def _unjoined_pairs(members: DataFrame, roots: DataFrame, scheme: MinHash) -> DataFrame:
-    """Every plausible pair that shares a bucket but not yet a component.
+def _still_divided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles of the buckets that hold several components.
 
-    At least one of such a pair is outside the bucket's largest component, so only those outsiders
-    are compared with the bucket.
+    Buckets with the same largest component form one group, so that near copies meet once and not in
+    each of their bands. That component's own members need no comparison with each other.
     """
-    entries = materialize(_with_component(members, roots)).select(
-        "doc_id", "component_id", "signature", F.explode("buckets").alias("bucket")
-    )
+    placed = materialize(_with_component(members, roots))
+    entries = placed.withColumn("bucket", F.explode("buckets"))
+    largest = F.max(F.struct("count", "component_id"))["component_id"]
     divided = (
         entries.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-            F.ceil(F.sum("count") / _TILE_SIGNATURES).alias("tiles"),
-            F.count("*").alias("components"),
-        )
+        .agg(largest.alias("group"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    entries = entries.join(materialize(divided), "bucket")
-    is_inside = F.col("component_id") == F.col("largest")
-    outsiders = entries.where(~is_inside).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.struct("doc_id", "component_id", "signature").alias("outsider"),
-    )
-    tiled = entries.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
-    return (
-        outsiders.join(tiled, ["bucket", "tile"])
-        .where(is_inside | (F.col("outsider.component_id") < F.col("component_id")))
-        .where(scheme.may_be_similar(F.col("outsider.signature"), F.col("signature")))
-        .groupBy(F.col("outsider.doc_id").alias("anchor"), F.col("doc_id").alias("partner"))
-        .agg(F.min("largest").alias("family"))
-    )
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """Enough of the pairs of `anchor` and `partner` that truly are similar to connect them all.
-
-    The pairs of a `family` tend to share documents, so a text is sent once to each cell of the
-    family that needs it, rather than once for each pair.
-    """
-    pairs = materialize(pairs)
-    if pairs.isEmpty():
-        return pairs.select("anchor", "partner")
-    sides = ("anchor", "partner")
-    blocks = [
-        F.ceil(F.approx_count_distinct(side, 0.2) / _CELL_TEXTS).alias(f"{side}s") for side in sides
-    ]
-    cell = F.xxhash64("family", *(F.pmod(F.xxhash64(side), f"{side}s") for side in sides))
-    # An anchor's own row names no anchors, which sorts it before the partners of its cell.
-    needed = (
-        pairs.join(materialize(pairs.groupBy("family").agg(*blocks)), "family")
-        .select(cell.alias("cell"), F.expr("stack(2, partner, anchor, anchor, NULL) AS (doc_id, to)"))
-        .groupBy("cell", "doc_id", F.col("to").isNull())
-        .agg(F.collect_list("to").alias("anchors"))
-    )
-    involved, _ = split_by_ids(texts, pairs.select(F.explode(F.array(*sides)).alias("doc_id")))
-    cells = (
-        needed.join(involved, "doc_id")
-        .select("cell", "doc_id", "anchors", F.col("text").cast("binary"))
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.size("anchors"))
+    groups = (
+        entries.join(materialize(divided), "bucket")
+        .select("group", *_KEY, "component_id", "signature")
+        .distinct()
+        .withColumn("is_inner", F.col("component_id") == F.col("group"))
     )
-    return map_batches(
-        cells, lambda batches: as_columns(_links(batches, scheme)), "anchor long, partner long"
-    )
-
-
-def _links(batches: Batches, scheme: MinHash) -> Iterator[tuple[int, int]]:
-    """Stream each cell's partners past its anchors, skipping pairs that are already connected."""
-    part, whole = Fraction(str(scheme.threshold)).as_integer_ratio()
-    for _, rows in groupby(each_row(batches), itemgetter(0)):
-        sets: dict[int, dict[bytes, set]] = {}
-        parents: dict[int, int] = {}
-        for _, doc_id, anchors, text in rows:
-            own = scheme.shingles(text)
-            if not anchors:
-                sets.setdefault(doc_id, {})[text] = own
-            for anchor in anchors:
-                for theirs in sets[anchor].values():
-                    if _root(parents, anchor) == _root(parents, doc_id):
-                        break
-                    common = len(own & theirs)
-                    if common * whole >= part * (len(own) + len(theirs) - common):
-                        parents[_root(parents, doc_id)] = _root(parents, anchor)
-                        yield anchor, doc_id
-
-
-def _root(parents: dict[int, int], node: int) -> int:
-    while node in parents:
-        node = parents[node]
-    return node
+    return with_tile_pairs(materialize(groups), "doc_id", _TILE_DOCUMENTS)
+
+
+def _screened(tiled: DataFrame, scheme: MinHash) -> DataFrame:
+    """The rows with a likely partner in their pair of tiles. Only their texts are fetched."""
+
+    def screen(batches: Batches) -> Iterator[list]:
+        for rows, ours, theirs in tile_pairs(batches):
+            likely = np.unique(_likely_pairs(rows, ours, theirs, scheme))
+            if len(likely):
+                yield rows.take(likely).columns
+
+    return materialize(map_batches(by_tile_pair(tiled), screen, tiled.schema.toNullable().toDDL()))
+
+
+def _confirmed(tiled: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Links that connect all the likely pairs whose full sets reach the threshold."""
+
+    def confirm(batches: Batches) -> Iterator[tuple[int, int]]:
+        for rows, ours, theirs in tile_pairs(batches):
+            one, other = _likely_pairs(rows, ours, theirs, scheme)
+            sets = [own for part in slices([rows]) for own in scheme.shingle_sets(part["text"])]
+            similar = scheme.reaches_threshold(*_overlaps(sets, one, other))
+            ids = rows["doc_id"].to_numpy()
+            roots = ids[local_roots(len(ids), one[similar], other[similar])]
+            yield from zip(ids[ids != roots].tolist(), roots[ids != roots].tolist())
+
+    involved = split_by_ids(texts, tiled)[0].dropDuplicates(_KEY)
+    with_texts = by_tile_pair(tiled.join(involved, _KEY))
+    return map_batches(with_texts, lambda batches: as_columns(confirm(batches)), "a long, b long")
+
+
+def _likely_pairs(
+    rows: pa.RecordBatch, ours: np.ndarray, theirs: np.ndarray, scheme: MinHash
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs from different components that their signatures do not rule out."""
+    signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
+    components = rows["component_id"].to_numpy()
+    likely = scheme.estimates(signatures[ours], signatures[theirs]) >= scheme.cutoff
+    return marked_pairs(likely & (components[ours, None] != components[theirs]), ours, theirs)
+
+
+def _overlaps(
+    sets: list[np.ndarray], one: np.ndarray, other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and of the union of each pair of the sets."""
+    sizes = np.array([len(shingles) for shingles in sets])
+    offsets = offsets_of(sizes)
+    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy().astype(np.intp)
+    common = np.empty(len(one), np.int64)
+    for first in np.unique(one):
+        is_held = np.zeros(len(codes), bool)
+        is_held[codes[offsets[first] : offsets[first + 1]]] = True
+        pairs = slice(*np.searchsorted(one, [first, first + 1]))
+        common[pairs] = row_sums(is_held.take(codes), offsets, np.int32)[other[pairs]]
+    return common, sizes[one] + sizes[other] - common

@@ -2,9 +2,10 @@
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from hashlib import blake2b
-from operator import add
+from operator import add, or_
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +51,27 @@ class MinHash:
                     return bands, width
         raise ValueError(f"a threshold of {self.threshold} needs more minima")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's full set, with no hashing."""
-        words = text.lower().split()
-        return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's full set, as sorted 64-bit hashes."""
+        offsets, words = hash_words(pc.ascii_lower(texts))
+        runs = hash_runs(words, self.shingle_words)
+        sets = []
+        for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
+            if stop - start < self.shingle_words:
+                sets.append(hash_runs(words[start:stop], stop - start))
+            else:
+                ordered = np.sort(runs[start : stop - self.shingle_words + 1])
+                sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
+        return sets
+
+    def reaches_threshold(self, intersections: np.ndarray, unions: np.ndarray) -> np.ndarray:
+        """Compare in whole numbers, so that exactly 80% counts as 0.8."""
+        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        return intersections * whole >= unions * part
 
     def sign(self, texts: pa.Array) -> tuple:
         """The `SIGNATURE_COLUMNS` of each text. Equal sets have equal digests."""
-        sets = self._hashed_sets(texts)
+        sets = self.shingle_sets(texts)
         sizes = np.array([len(hashes) for hashes in sets])
         minima = self._minima(np.concatenate(sets), offsets_of(sizes[sizes > 0])[:-1])
 
@@ -75,21 +89,27 @@ class MinHash:
 
     def estimate(self, one: Column, other: Column) -> Column:
         """The similarity of two signatures, corrected for fields that agree by chance."""
-        lowest_bits = int(np.uint64((2**64 - 1) // (2**self.bits - 1)).view(np.int64))
+        lowest_bits = int(self._lowest_bits.view(np.int64))
 
         def differing_fields(word: int) -> Column:
             difference = F.get(one, word).bitwiseXOR(F.get(other, word))
             shifted = (F.shiftrightunsigned(difference, bit) for bit in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        agreement = 1 - reduce(add, map(differing_fields, range(self._words))) / self.minima
-        return (agreement - self._chance) / (1 - self._chance)
+        return self._corrected(reduce(add, map(differing_fields, range(self._words))))
+
+    def estimates(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """`estimate` for each row of one matrix of signatures with each row of another."""
+        difference = (ours.T[:, :, None] ^ theirs.T[:, None, :]).view(np.uint64)
+        folded = reduce(or_, (difference >> bit for bit in range(self.bits)))
+        return self._corrected(np.bitwise_count(folded & self._lowest_bits).sum(axis=0))
 
-    def may_be_similar(self, one: Column, other: Column) -> Column:
-        """Whether the estimate is too high to rule out that the threshold is reached."""
+    @property
+    def cutoff(self) -> float:
+        """The estimate below which a pair is taken not to reach the threshold."""
         agreement = self._chance + (1 - self._chance) * self.threshold
         error = math.sqrt(agreement * (1 - agreement) / self.minima) / (1 - self._chance)
-        return self.estimate(one, other) >= self.threshold - _STANDARD_ERRORS * error
+        return self.threshold - _STANDARD_ERRORS * error
 
     @property
     def _words(self) -> int:
@@ -99,17 +119,12 @@ class MinHash:
     def _chance(self) -> float:
         return 2.0**-self.bits
 
-    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        offsets, words = hash_words(pc.ascii_lower(texts))
-        runs = hash_runs(words, self.shingle_words)
-        sets = []
-        for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
-            if stop - start < self.shingle_words:
-                sets.append(hash_runs(words[start:stop], stop - start))
-            else:
-                ordered = np.sort(runs[start : stop - self.shingle_words + 1])
-                sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
-        return sets
+    @property
+    def _lowest_bits(self) -> np.uint64:
+        return np.uint64((2**64 - 1) // (2**self.bits - 1))
+
+    def _corrected(self, differing_fields):
+        return (1 - differing_fields / self.minima - self._chance) / (1 - self._chance)
 
     def _minima(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row per set, with its smallest shingle under each permutation."""
