@@ -1,23 +1,23 @@
 """Running a tokenizer of the `tokenizers` library over a batch of texts."""
 
 import os
-from array import array
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gridspark.llm.arrays import binary_array, offsets_and_bytes
+from gridspark.llm.arrays import binary_array, offsets_and_bytes, offsets_of
 
 # Larger slices than usual hold more repeats of each word.
-TOKENIZING_SLICE_BYTES = 2 * 1024 * 1024
+TOKENIZING_SLICE_BYTES = 4 * 1024 * 1024
 
-# Together these bound the remembered words to under 100 MB.
-_KNOWN_WORDS = 500_000
-_LONGEST_KNOWN = 24
-# The library's result for one text is large, so it gets this many at a time.
-_TEXTS_PER_CALL = 4096
+# Words are remembered until they and their ids take this much memory.
+_KNOWN_BYTES = 20 * 1024 * 1024
+# The library is fastest on texts of about this size, and gets this many at a time.
+_JOINED_BYTES = 1024
+_TEXTS_PER_CALL = 64
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -43,7 +43,7 @@ class BatchTokenizer:
     def __init__(self, definition: str, by_word: bool = False):
         self.definition = definition
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
     def __reduce__(self):
         return BatchTokenizer, (self.definition, self._by_word)
@@ -67,27 +67,45 @@ class BatchTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row offsets and the ids of the texts."""
         offsets, data = offsets_and_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data) > 1:
-            spaces = np.flatnonzero(data == ord(" "))
-            is_cut[spaces] = ~_ENDS_IN_SPACE[data[spaces - 2], data[spaces - 1]]
+        is_cut = self._can_cut(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = binary_array(cuts, data).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary), pa.large_binary())
-        id_offsets, ids = offsets_and_bytes(encoded.take(pieces.indices))
+        known = len(self._known_pieces)
+        # With the known pieces put first, the dictionary is those followed by the new ones.
+        pieces = pa.concat_arrays([self._known_pieces, binary_array(cuts, data)])
+        pieces = pieces.dictionary_encode()
+        new_ids = self._encode_pieces(pieces.dictionary[known:])
+        encoded = pa.concat_arrays([self._known_ids, new_ids])
+        if pieces.dictionary.nbytes + encoded.nbytes <= _KNOWN_BYTES:
+            self._known_pieces, self._known_ids = pieces.dictionary, encoded
+        id_offsets, ids = offsets_and_bytes(encoded.take(pieces.indices[known:]))
         return id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32)
 
-    def _encode_pieces(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, pieces))
-        new = [n for n, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _TEXTS_PER_CALL):
-            places = new[first : first + _TEXTS_PER_CALL]
-            texts = [pieces[n].decode() for n in places]
-            results = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for n, result in zip(places, results):
-                encoded[n] = array("i", result.ids).tobytes()
-                if len(self._known) < _KNOWN_WORDS and len(pieces[n]) <= _LONGEST_KNOWN:
-                    self._known[pieces[n]] = encoded[n]
-        return encoded
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each byte and for the end, whether what comes before it can be encoded apart."""
+        allowed = np.zeros(len(data) + 1, bool)
+        if self._by_word and len(data) > 1:
+            spaces = np.flatnonzero(data == ord(" "))
+            allowed[spaces] = ~_ENDS_IN_SPACE[data[spaces - 2], data[spaces - 1]]
+        return allowed
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes.
+
+        Where a text could be cut, pieces can as well be joined. That saves a call for each, and the
+        offsets of the tokens tell them apart again.
+        """
+        offsets, data = offsets_and_bytes(pieces)
+        has_room = np.diff(offsets // _JOINED_BYTES, prepend=-1) == 0
+        is_joined = self._can_cut(data)[offsets] & has_room
+        texts = binary_array(offsets[~is_joined], data).cast(pa.large_string()).to_pylist()
+        ids, stops, counts = [], [], []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            for result in self.tokenizer.encode_batch(some, add_special_tokens=False):
+                ids += result.ids
+                stops += [stop for _, stop in result.offsets]
+                counts.append(len(result))
+        characters = offsets_of(pc.utf8_length(pieces.cast(pa.large_string())).to_numpy())
+        last = np.repeat(characters[~is_joined][:-1], counts) + np.maximum(stops, 1) - 1
+        return binary_array(np.searchsorted(last, characters), np.array(ids, np.int32))
