@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from gridspark.llm import cap_filters
 from gridspark.llm.arrays import list_array, offsets_and_values
-from gridspark.llm.batches import Batches, as_columns, map_batches, slices, sorted_groups
+from gridspark.llm.batches import Batches, as_columns, map_batches, slices
 from gridspark.llm.components import local_roots, smallest_reachable
 from gridspark.llm.frames import quoted, storing_only_result
+from gridspark.llm.tiles import by_tile_pair, marked_pairs, tile_pairs, with_tile_pairs
 from gridspark.llm.vectors import as_matrix, is_usable, one_row_per_id, unit_rows
 from gridspark.storage.scratch import materialize
 
@@ -86,7 +87,7 @@ def near_duplicate_vectors(
 
 
 def _hub_members(originals: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """The vectors that share a filter, with their `hubs`; `home` is that of their fullest filter."""
+    """The vectors that share a filter, with their `hubs`. `home` is that of the fullest one."""
     lengths = originals.groupBy(F.size("embedding")).count().collect()
     filters = {size: cap_filters.design(size, n, threshold, miss_rate) for size, n in lengths}
 
@@ -153,68 +154,50 @@ def _in_cliques(members: DataFrame) -> DataFrame:
 
 
 def _verified(members: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
-    """The links outside cliques: per vector and pair of tiles, their count and a linked id.
-
-    A hub's largest clique fills the tiles from 0 up and its other vectors those below 0. Two tiles
-    of that clique need no comparison.
-    """
-    entries = members.withColumn("hub", F.explode("hubs"))
+    """The links outside cliques: per vector and pair of tiles, their count and a linked id."""
+    entries = members.withColumn("group", F.explode("hubs"))
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
-    inside = F.coalesce(largest["count"], F.lit(0))
-    layouts = (
-        entries.groupBy("hub", "clique")
+    divided = (
+        entries.groupBy("group", "clique")
         .count()
-        .groupBy("hub")
-        .agg(
-            largest["clique"].alias("largest"),
-            F.ceil(inside / tile_vectors).alias("inner"),
-            F.ceil((F.sum("count") - inside) / tile_vectors).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-    is_inner = F.coalesce(F.col("clique") == F.col("largest"), F.lit(False))
-    place = F.xxhash64("vec_id")
-    tile = F.when(is_inner, F.pmod(place, "inner")).otherwise(-1 - F.pmod(place, "outer"))
-    partners = F.sequence(-F.col("outer"), F.when(is_inner, -1).otherwise(F.col("inner") - 1))
-    key = ["hub", "low", "high"]
-    tiled = (
-        entries.join(materialize(layouts), "hub")
-        .select("hub", tile.alias("tile"), F.explode(partners).alias("partner"), *members.columns)
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .repartition(*key)
-        .sortWithinPartitions(*key)
+        .groupBy("group")
+        .agg(largest.alias("largest"), F.sum("count").alias("size"))
+        .where("size IS DISTINCT FROM largest.count")
     )
+    is_inner = F.coalesce(F.col("clique") == F.col("largest.clique"), F.lit(False))
+    groups = entries.join(materialize(divided), "group")
+    groups = materialize(groups.select(*entries.columns, is_inner.alias("is_inner")))
 
     def verify(batches: Batches) -> Iterator[tuple]:
-        for (hub, low, high), tiles in sorted_groups(batches, key):
-            yield from _compare_tiles(tiles, hub, low, high, threshold)
+        for rows, ours, theirs in tile_pairs(batches):
+            yield from _compare_tiles(rows, ours, theirs, threshold)
 
     return map_batches(
-        tiled, lambda batches: as_columns(verify(batches)), "vec_id long, root long, n_links long"
+        by_tile_pair(with_tile_pairs(groups, "vec_id", tile_vectors)),
+        lambda batches: as_columns(verify(batches)),
+        "vec_id long, root long, n_links long",
     )
 
 
 def _compare_tiles(
-    tiles: pa.RecordBatch, hub: int, low: int, high: int, threshold: float
+    rows: pa.RecordBatch, ours: np.ndarray, theirs: np.ndarray, threshold: float
 ) -> Iterator[tuple]:
-    ids, weights, tile = (tiles[name].to_numpy() for name in ("vec_id", "weight", "tile"))
-    units = unit_rows(as_matrix(tiles["embedding"]))
-    ours, theirs = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    units = unit_rows(as_matrix(rows["embedding"]))
     linked = units[ours] @ units[theirs].T >= threshold
-    if low == high:
-        linked = np.triu(linked, 1)
+    np.putmask(linked, ours[:, None] == theirs, False)
     if not linked.any():
         return
 
-    offsets, hubs = offsets_and_values(tiles["hubs"])
-    smaller, column = np.unique(hubs[hubs < hub], return_inverse=True)
-    belongs = np.zeros((len(ids), len(smaller)), np.float32)
-    belongs[np.repeat(np.arange(len(ids)), np.diff(offsets))[hubs < hub], column] = 1
-    one, other = np.nonzero(linked & (belongs[ours] @ belongs[theirs].T == 0))
-    one, other = ours[one], theirs[other]
-    apart = pc.not_equal(tiles["clique"].take(one), tiles["clique"].take(other)).fill_null(True)
+    offsets, hubs = offsets_and_values(rows["hubs"])
+    is_smaller = hubs < rows["group"][0].as_py()
+    smaller, column = np.unique(hubs[is_smaller], return_inverse=True)
+    belongs = np.zeros((len(rows), len(smaller)), np.float32)
+    belongs[np.repeat(np.arange(len(rows)), np.diff(offsets))[is_smaller], column] = 1
+    one, other = marked_pairs(linked & (belongs[ours] @ belongs[theirs].T == 0), ours, theirs)
+    apart = pc.not_equal(rows["clique"].take(one), rows["clique"].take(other)).fill_null(True)
     one, other = (ends[apart.to_numpy(zero_copy_only=False)] for ends in (one, other))
 
+    ids, weights = rows["vec_id"].to_numpy(), rows["weight"].to_numpy()
     counts = np.bincount(one, weights[other], len(ids)) + np.bincount(other, weights[one], len(ids))
     roots = ids[local_roots(len(ids), one, other)]
-    yield from zip(*(column[counts > 0].tolist() for column in (ids, roots, counts.astype(int))))
+    yield from zip(*(values[counts > 0].tolist() for values in (ids, roots, counts.astype(int))))

@@ -55,7 +55,8 @@ def test_links_match_comparing_all_pairs(spark, dimensions):
     random = np.random.default_rng(dimensions)
     centres = random.standard_normal((40, dimensions))
     spread = random.choice([0, 0.05, 0.2, 0.3, 0.4], (500, 1))
-    matrix = centres[random.zipf(1.6, 500) % 40] + spread * random.standard_normal((500, dimensions))
+    matrix = centres[random.zipf(1.6, 500) % 40]
+    matrix += spread * random.standard_normal((500, dimensions))
     matrix, labels = matrix.astype(np.float32), random.choice(2, 500, p=[0.8, 0.2])
     found = near_duplicate_vectors(table(spark, matrix, labels), THRESHOLD, "label", 1e-7, 40)
     assert values(found) == brute_force(matrix, labels)
