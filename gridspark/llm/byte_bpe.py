@@ -90,7 +90,7 @@ class ByteBpe:
         """The bytes of each id, and last those that stand for an unknown id."""
         vocabulary = json.loads(self.encoder.definition)["model"]["vocab"]
         to_byte = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
-        tokens = ["�".encode()] * (max(vocabulary.values()) + 2)
+        tokens = ["\ufffd".encode()] * (max(vocabulary.values()) + 2)
         for spelled, number in vocabulary.items():
             tokens[number] = spelled.translate(to_byte).encode("latin-1")
         return pa.array(tokens, pa.large_binary())

@@ -59,7 +59,8 @@ class CapFilters:
             part = parts[ranges(first[rows], options)]
             rows, words, left = (np.repeat(column, options) for column in (rows, words, left))
             left = left - (top[rows] - score[rows, part])
-            rows, words, left = rows[left > 0], (words * self.parts + part)[left > 0], left[left > 0]
+            words = words * self.parts + part
+            rows, words, left = rows[left > 0], words[left > 0], left[left > 0]
         return rows, words, self.bound + left
 
     def directions(self, code: int) -> np.ndarray:

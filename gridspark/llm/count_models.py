@@ -90,8 +90,8 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 def score_documents(documents: DataFrame, models: Mapping[str, CountModel]) -> DataFrame:
     """For each row its `doc_id`, and under each model's name its `n_items`, `n_known` and `log_p`.
 
-    `log_p` is the base-10 log probability of the whole text. The texts are read once for all models.
-    Null and repeated ids get a row each.
+    `log_p` is the base-10 log probability of the whole text. The texts are read once for all
+    models. Null and repeated ids get a row each.
     """
     tables = broadcast(documents, [_FrequentItems(model) for model in models.values()])
     columns = ["doc_id long"] + [
@@ -141,7 +141,7 @@ class _FrequentItems:
         self._log_p = np.append(log_p.to_numpy(), 0)
 
     def settle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """For each text: how many items are frequent, their log probability, and its other items."""
+        """Per text: how many items are frequent, their log probability, and its other items."""
         items = self._split(texts)
         offsets, coded = items.offsets.to_numpy(), items.values.dictionary_encode()
         places = self._items.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -39,7 +40,12 @@ def fit_logistic(features: SparseRows, outcomes: np.ndarray, penalty: float) ->
 
     def loss(weights: np.ndarray) -> float:
         margins = features.times(weights)
-        return np.mean(np.logaddexp(0, margins) - outcomes * margins) + penalty / 2 * weights @ weights
+        log_loss = np.mean(np.logaddexp(0, margins) - outcomes * margins)
+        return log_loss + penalty / 2 * weights @ weights
+
+    def curvature(chances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        spread = chances * (1 - chances)
+        return features.mean_row(spread * features.times(direction)) + penalty * direction
 
     weights = np.zeros(features.shape[1])
     while True:
@@ -47,8 +53,7 @@ def fit_logistic(features: SparseRows, outcomes: np.ndarray, penalty: float) ->
         gradient = features.mean_row(chances - outcomes) + penalty * weights
         if np.linalg.norm(gradient) < _TOLERANCE:
             return weights
-        spread = chances * (1 - chances)
-        step = _solve(lambda v: features.mean_row(spread * features.times(v)) + penalty * v, gradient)
+        step = _solve(partial(curvature, chances), gradient)
         current = loss(weights)
         while loss(weights - step) > current:
             step /= 2

@@ -63,8 +63,8 @@ def fit_mixture(
 
     `weights` may be a function of the tokens that each domain has. A domain left out gets none, and
     the total defaults to that of the corpus. Rates start equal and move as little as they can. If
-    no rates come within `tolerance` of the total for every domain, the least-squares fit is returned
-    with a warning and `is_matched` false. Null and empty texts have no tokens and affect no total.
+    no rates come within `tolerance` of the total for every domain, the least-squares fit is
+    returned with a warning and `is_matched` false. Null and empty texts affect no total.
     """
     members = materialize(memberships(documents, model))
     overlap = _overlap(members, len(model.domains))

@@ -99,7 +99,7 @@ def byte_bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's predicted language. A quarter is held out of training, to measure accuracy."""
+    """Each document's predicted language. A quarter is held out of training."""
     documents = _read(spark, source, "documents").withColumn("held_out", _is_in_fold(2, 4))
     model = language.train(documents.where("NOT held_out"))
     return language.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -44,7 +44,7 @@ def write_token_files(
     end_id: int,
     file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Encode every text once, append `end_id`, and write files of about `file_bytes` to a new folder.
+    """Encode every text once, append `end_id`, and fill a new folder with files of `file_bytes`.
 
     A null or empty text is just the end id. Every row is written: null ids first, and rows that
     share an id in a fixed order. Equally frequent tokens rank by id.
@@ -80,7 +80,8 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     With `as_bytes`, the ids are one binary value of little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    by_rank = broadcast(manifest, np.frombuffer(files.read_bytes(spark, f"{folder}/ranks.bin"), "<u4"))
+    ranking = files.read_bytes(spark, f"{folder}/ranks.bin")
+    by_rank = broadcast(manifest, np.frombuffer(ranking, "<u4"))
     address = files.uri(spark, folder)
 
     def read(batches: Batches) -> Iterator[tuple]:
@@ -177,20 +178,23 @@ def _write_files(batches: Batches, address: str, file_bytes: int) -> Iterator[tu
     system, root = FileSystem.from_uri(address)
     task = TaskContext.get().partitionId()
     for number, documents in enumerate(_files_worth(batches, file_bytes)):
-        (_, control), (data_at, data) = (offsets_and_bytes(documents[c]) for c in ("control", "data"))
-        entries = np.empty(len(documents), _ENTRY)
-        entries["doc_id"] = documents["doc_id"].fill_null(0)
-        entries["has_id"] = documents["doc_id"].is_valid()
-        entries["n_tokens"] = documents["n_tokens"]
-        entries["n_bytes"] = np.diff(data_at)
-
         name = f"part-{task:07}-{number:05}.svb"
         draft = f"{root}/_{uuid4().hex}.draft"
         with system.open_output_stream(draft) as stream:
-            for part in (_MAGIC, len(entries).to_bytes(8, "little"), entries.tobytes(), control, data):
-                stream.write(part)
+            stream.writelines(_file_parts(documents))
         system.move(draft, f"{root}/{name}")
-        yield [task], [name], [int(entries["n_tokens"].sum())]
+        yield [task], [name], [documents["n_tokens"].sum().as_py()]
+
+
+def _file_parts(documents: pa.RecordBatch) -> tuple:
+    _, control = offsets_and_bytes(documents["control"])
+    data_at, data = offsets_and_bytes(documents["data"])
+    entries = np.empty(len(documents), _ENTRY)
+    entries["doc_id"] = documents["doc_id"].fill_null(0)
+    entries["has_id"] = documents["doc_id"].is_valid()
+    entries["n_tokens"] = documents["n_tokens"]
+    entries["n_bytes"] = np.diff(data_at)
+    return _MAGIC, len(entries).to_bytes(8, "little"), entries.tobytes(), control, data
 
 
 def _files_worth(batches: Batches, file_bytes: int) -> Batches:

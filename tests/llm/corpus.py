@@ -18,8 +18,8 @@ SYLLABLES = {
 
 # Names that the operators use for outputs or working columns, and some that need quoting.
 CLASHING = (
-    "anchor bucket buckets cell component_id copies count digest edition hub kept list n place rank "
-    "rate root row seeds signature spans start stop weight word words a.b c`d"
+    "anchor bucket buckets cell component_id copies count digest edition hub kept list n place "
+    "rank rate root row seeds signature spans start stop weight word words a.b c`d"
 ).split()
 
 ODD_TEXTS = [

@@ -66,7 +66,8 @@ def test_split_characters_and_unknown_ids(spark, codec, expected_ids):
     ids = expected_ids("a漢")
     assert len(ids) > 2
     lists = [ids, ids[:-1], [ids[0], None, -1, 10**6], [], None]
-    decoded = byte_bpe.decode(frame(spark, [*enumerate(lists)], "n int, token_ids array<int>"), codec)
+    rows = frame(spark, [*enumerate(lists)], "n int, token_ids array<int>")
+    decoded = byte_bpe.decode(rows, codec)
     assert "Exchange" not in plan_of(decoded)
     assert values(decoded, "n", "decoded_text", "decoded_bytes") == [
         (0, "a漢", "a漢".encode()),

@@ -28,7 +28,8 @@ def test_scores_are_those_of_plain_naive_bayes(spark):
     odds = {}
     for name, texts in training.items():
         counts = Counter(ngram for text in texts for ngram in ngrams(text))
-        chances = ((counts[ngram] + 0.1) / (counts.total() + 0.1 * 2**17) for ngram in ngrams("Ba!"))
+        total = counts.total() + 0.1 * 2**17
+        chances = ((counts[ngram] + 0.1) / total for ngram in ngrams("Ba!"))
         odds[name] = len(texts) * math.prod(chances)
 
     rows = [(text, name) for name, texts in training.items() for text in texts]
@@ -41,8 +42,8 @@ def test_unseen_texts_are_judged_whole_and_by_text_alone(spark, model):
     rows = [(prose(-n, 6, name).upper(), name) for n in range(1, 40) for name in corpus.SYLLABLES]
     rows += [(f"{prose(1, 50_000)} {prose(2, 150_000, 'bb')}", "bb")] * 2
     rows += [(text, "und") for text in (None, "", " \n", "12 + 3 = ? 🙂 ½")]
-    given = corpus.with_clashes(documents(spark, rows, "text string, truth string"), "lang", "SCORE")
-    results = language.identify(given, model).collect()
+    given = documents(spark, rows, "text string, truth string")
+    results = language.identify(corpus.with_clashes(given, "lang", "SCORE"), model).collect()
     assert model.languages == ("aa", "bb", "cc") and len(results) == len(rows)
     for row in results:
         assert row.lang_pred == row.truth

@@ -72,7 +72,8 @@ def test_targets_out_of_reach_are_reported(spark, model, caplog):
 
 
 def test_odd_rows_are_drawn_like_any_other(spark, model):
-    rows = [(None, prose(1, 30)), *[(1, prose(2, 10))] * 2, (1, prose(3, 200_000)), (2, None), (3, "")]
+    rows = [(None, prose(1, 30)), *[(1, prose(2, 10))] * 2, (1, prose(3, 200_000))]
+    rows += [(2, None), (3, "")]
     given = corpus.with_clashes(documents(spark, rows))
     mixture = mixing.fit_mixture(given, model, mixing.tempered(1), total_tokens=2 * 200_050)
     assert values(mixture.rates, "doc_id", "n_rows", "n_tokens") == [

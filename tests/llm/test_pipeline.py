@@ -22,8 +22,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         (None, prose(108, 100), "aa"),
     ]
     given = documents(spark, [(*row, None, None) for row in rows], COLUMNS)
-    docs = given = corpus.with_clashes(given, "score", "lang_pred", "n_removed", "domain", "n_tokens")
-    results = {}
+    given = corpus.with_clashes(given, "score", "lang_pred", "n_removed", "domain", "n_tokens")
+    docs, results = given, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")

@@ -92,7 +92,8 @@ def test_byte_bpe_digests(spark, source, documents):
     for document in documents:
         text = document["text"] or ""
         ids = encoding.encode_ordinary(text)
-        expected.append((document["doc_id"], len(ids), sha256(" ".join(map(str, ids))), sha256(text)))
+        digests = sha256(" ".join(map(str, ids))), sha256(text)
+        expected.append((document["doc_id"], len(ids), *digests))
     assert values(queries.byte_bpe_round_trip(spark, source)) == expected
 
 

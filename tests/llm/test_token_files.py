@@ -22,7 +22,8 @@ END = 2
 
 
 def test_the_coding_of_a_worked_example():
-    (_, control), (_, data) = varbyte.encode(np.array([0, 5]), np.array([1, 256, 65536, 2**32 - 1, 7]))
+    numbers = np.array([1, 256, 65536, 2**32 - 1, 7])
+    (_, control), (_, data) = varbyte.encode(np.array([0, 5]), numbers)
     assert control.tobytes() == bytes([0b11100100, 0])
     assert data.tobytes().hex(" ") == "01 00 01 00 00 01 ff ff ff ff 07 00 00 00"
 
