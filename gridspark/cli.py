@@ -118,7 +118,8 @@ def _ci(spark: SparkSession, args: Namespace) -> int:
 
 def _quick_start(spark: SparkSession, args: Namespace) -> None:
     responses, catalog = _responses(spark, args), _catalog(spark, args)
-    release.quick_start(responses, catalog, args.output, args.lookback_days, args.as_of, args.schema)
+    period = (args.lookback_days, args.as_of)
+    release.quick_start(responses, catalog, args.output, *period, args.schema)
 
 
 def _release(spark: SparkSession, args: Namespace) -> None:

@@ -60,7 +60,8 @@ def exact_sum(value: Column, weight: Column | None = None) -> Column:
     """
     factors = [value] if weight is None else [value, weight]
     decimals = _DECIMALS * len(factors)
-    fits = reduce(mul, (F.abs(factor) + 1 for factor in factors)) < 10.0 ** (_TERM_DIGITS - decimals)
+    size = reduce(mul, (F.abs(factor) + 1 for factor in factors))
+    fits = size < 10.0 ** (_TERM_DIGITS - decimals)
     parts = F.sum(F.when(fits, reduce(mul, map(_in_parts, factors))).otherwise(0))
     # Dividing a decimal this wide would lose digits. Parsing rounds once, to the nearest double.
     exact = F.concat(parts.cast("string"), F.lit(f"E-{decimals}")).cast("double")

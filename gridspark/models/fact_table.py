@@ -45,8 +45,8 @@ class FactTable:
         regions = Lookup(materialize(scope.select("region_id").distinct()), ["region_id"])
         fresh = fact.energy_cost(in_scope.join(silver, "left_semi"))
         days = in_scope.join(self._stored(regions, months), "left_anti").unionByName(fresh)
-        outlines = regions.join(self._outlines.read(self._outlines.partitions - months), "left_semi")
-        linked = materialize(_relink(days, outlines))
+        outlines = self._outlines.read(self._outlines.partitions - months)
+        linked = materialize(_relink(days, regions.join(outlines, "left_semi")))
 
         corrections = linked.where(f"is_day IS NULL AND {_CHANGE} IS DISTINCT FROM stored_change")
         neighbours = self._outlines.partitions_of(corrections)

@@ -25,8 +25,8 @@ def publish_silver(
         bronze = target.register_table(RAW, "price_and_demand", schemas.BRONZE, bronze_path)
     query = silver.clean_sql(bronze, strict)
     if screened:
-        listed = f"SELECT region_id FROM {target.name(MARTS, regions.NAME)}"
-        query = f"SELECT * FROM ({query}) WHERE settlement_ts IS NOT NULL AND region_id IN ({listed})"
+        is_listed = f"region_id IN (SELECT region_id FROM {target.name(MARTS, regions.NAME)})"
+        query = f"SELECT * FROM ({query}) WHERE settlement_ts IS NOT NULL AND {is_listed}"
     return target.publish_view(STAGING, silver.NAME, query)
 
 

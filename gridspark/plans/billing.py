@@ -34,7 +34,7 @@ def bill(
 
 
 def statements(billable: DataFrame, days: DataFrame) -> DataFrame:
-    """Each buyer's energy, highest combined load, spot cost and amount payable, by region and month.
+    """Each buyer's energy, highest combined load, spot cost and bill, by region and month.
 
     Plans run up to the latest date priced anywhere. A date without a price in the region is counted
     but not billed. A plan with a finite offer pays that, and any other the day's mean price. Plans
@@ -42,8 +42,9 @@ def statements(billable: DataFrame, days: DataFrame) -> DataFrame:
     """
     day = F.dayofmonth("settlement_date").alias("day")
     price = (F.col("price_sum") / F.col("intervals")).alias("price")
+    month = F.trunc("settlement_date", "month").alias("settlement_month")
     months = materialize(
-        days.groupBy("region_id", F.trunc("settlement_date", "month").alias("settlement_month")).agg(
+        days.groupBy("region_id", month).agg(
             F.sort_array(F.collect_list(F.struct(day, price))).alias("prices"),
             F.max("settlement_date").alias("latest"),
         )
@@ -57,6 +58,7 @@ def statements(billable: DataFrame, days: DataFrame) -> DataFrame:
     load, offer = F.col("load_mw"), F.col("offer_aud_mwh")
     energy = load * 24 * F.size("priced")
     spot_cost = load * 24 * F.aggregate("priced", F.lit(0.0), lambda total, own: total + own)
+    payable = F.when(is_finite(offer), energy * offer).otherwise(spot_cost)
     daily_loads = (F.sum(F.when(runs_on(F.lit(number)), load)) for number in _DAYS_OF_MONTH)
     return (
         lookup_join(running, months, _MONTH, "left")
@@ -68,7 +70,7 @@ def statements(billable: DataFrame, days: DataFrame) -> DataFrame:
             F.sum(F.expr("last_day - first_day + 1 - size(priced)")).alias("unpriced_plan_days"),
             F.sum(energy).alias("energy_mwh"),
             F.sum(spot_cost).alias("spot_cost_aud"),
-            F.sum(F.when(is_finite(offer), energy * offer).otherwise(spot_cost)).alias("payable_aud"),
+            F.sum(payable).alias("payable_aud"),
         )
     )
 

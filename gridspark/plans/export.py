@@ -40,7 +40,7 @@ def export(bronze: DataFrame, catalog: DataFrame, folder: str) -> None:
 
 
 def export_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts and sums per dataset, month and region, as an ordinary Parquet reader sees them."""
+    """Row counts and sums per dataset, month and region, as any Parquet reader sees them."""
     if not files.exists(spark, f"{folder}/{READY}"):
         raise FileNotFoundError(f"there is no finished export in {folder}")
     bronze, daily, dimension = (spark.read.parquet(f"{folder}/{name}") for name in DATASETS)

@@ -24,14 +24,20 @@ class Lakehouse:
     catalog: DataFrame
 
     def run(
-        self, responses: DataFrame, lookback_days: int = DAILY_LOOKBACK_DAYS, as_of: date | None = None
+        self,
+        responses: DataFrame,
+        lookback_days: int = DAILY_LOOKBACK_DAYS,
+        as_of: date | None = None,
     ) -> Build:
         """`refresh`, then `rebuild`. After a stop or a failed check, the previous fact stays."""
         self.refresh(responses, lookback_days, as_of)
         return self.rebuild()
 
     def refresh(
-        self, responses: DataFrame, lookback_days: int = DAILY_LOOKBACK_DAYS, as_of: date | None = None
+        self,
+        responses: DataFrame,
+        lookback_days: int = DAILY_LOOKBACK_DAYS,
+        as_of: date | None = None,
     ) -> None:
         """Reload bronze's latest months. The silver view shows them at once; the fact does not."""
         daily_refresh(responses, self.bronze_folder, lookback_days, as_of)

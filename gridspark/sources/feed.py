@@ -54,7 +54,7 @@ def expected_files(regions: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def newest_responses(responses: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
-    """The last response for each file, whatever its outcome. They are chosen without their bodies."""
+    """The last response for each file, whatever its outcome. No other body is shuffled."""
     winners = keep_greatest(responses.drop("body"), key, RESPONSE_ORDER).select("fetch_id")
     return listed_responses(responses, materialize(winners))
 
@@ -65,7 +65,7 @@ def listed_responses(
     """The responses whose `fetch_id` is in a stored table.
 
     A small Parquet split can hold a great deal of text. Where there are too few splits to keep the
-    cores busy, the chosen bodies are therefore dealt out, those that are equal in `together` as one.
+    cores busy, the chosen bodies are therefore dealt out by the value of `together`.
     """
     chosen = lookup_join(responses, listed.select("fetch_id"), ["fetch_id"], "left_semi")
     cores = responses.sparkSession.sparkContext.defaultParallelism

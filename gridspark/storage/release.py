@@ -42,7 +42,8 @@ class Draft:
         for name, columns in self._schemas.items():
             table = f"{schema}.{external.identifier(name)}"
             definition = StructType.fromJson(columns).toNullable().toDDL()
-            external.register(spark, table, definition, self._folder.path(f"{self._version}/{name}"))
+            path = self._folder.path(f"{self._version}/{name}")
+            external.register(spark, table, definition, path)
             self._folder.pin(table)
 
 

@@ -49,7 +49,7 @@ def by_day(column: str) -> Partitioning:
 
 
 def by_hour(column: str) -> Partitioning:
-    """One partition per hour of a zone-less timestamp column. A label starts with that of its day."""
+    """One partition per hour of a zone-less timestamp column. Labels start with the day's."""
     text = F.substring(F.col(column).cast("string"), 1, len("yyyy-mm-dd hh"))
     return Partitioning("hour", F.coalesce(F.translate(text, " ", "-"), F.lit("undated")))
 
@@ -117,7 +117,7 @@ class Table:
     def location(self) -> str:
         """One folder, or failing that one pattern, under which exactly the current files lie."""
         by_version = groupby(sorted(self._folders(None)), lambda folder: folder.split("/")[0])
-        patterns = [part for version, own in by_version for part in self._patterns(version, set(own))]
+        patterns = [part for name, own in by_version for part in self._patterns(name, set(own))]
         if not patterns:
             return self.folder.root
         return self.folder.path(patterns[0] if len(patterns) == 1 else f"{{{','.join(patterns)}}}")
@@ -177,7 +177,8 @@ class Table:
         patterns = []
         for stem, alike in groupby(written, lambda folder: folder.rpartition("-")[0]):
             alike = set(alike)
-            patterns += [f"{stem}-*"] if "/" in stem and alike <= current else sorted(alike & current)
+            is_whole = "/" in stem and alike <= current
+            patterns += [f"{stem}-*"] if is_whole else sorted(alike & current)
         return patterns
 
     def _folders(self, partitions: Collection[str] | None) -> list[str]:

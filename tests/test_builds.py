@@ -58,7 +58,8 @@ def test_the_silver_view_shows_a_refresh_without_another_build(spark, tmp_path):
 
 
 def test_a_morning_run_that_stops_leaves_the_previous_fact(spark, folder, stopping):
-    import_archive(bronze(spark, [line("A", STAMP, 10.0), line("B", STAMP, 1.0)]), f"{folder}/bronze")
+    lines = [line("A", STAMP, 10.0), line("B", STAMP, 1.0)]
+    import_archive(bronze(spark, lines), f"{folder}/bronze")
     target = Target(spark, folder, schema_prefix="morning_")
     lakehouse = Lakehouse(target, f"{folder}/bronze", catalog(spark, {"A": None}))
     assert lakehouse.rebuild().passed
@@ -88,7 +89,8 @@ def test_an_export_is_plain_parquet_and_ready_only_when_whole(spark, folder, mon
         export.export_totals(spark, folder)
 
     export.export(second, regions, folder)
-    assert sorted(pq.read_table(f"{folder}/bronze")["source_month"].to_pylist()) == ["202401", "odd"]
+    months = pq.read_table(f"{folder}/bronze")["source_month"].to_pylist()
+    assert sorted(months) == ["202401", "odd"]
     assert sorted(pq.read_table(f"{folder}/fact")["avg_price_aud_mwh"].to_pylist()) == [2, 3]
     assert pq.read_table(f"{folder}/dimension")["region_id"].to_pylist() == ["A"]
 

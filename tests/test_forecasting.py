@@ -196,7 +196,8 @@ def test_the_cost_outlook_allows_for_seasons_spikes_and_odd_plans(spark):
 
 def test_the_cost_outlook_uses_history_of_any_age(spark):
     intervals = current(spark, [line("NSW1", datetime(2011, 1, day), 50.0) for day in range(1, 32)])
-    plans = frame(spark, [(0, 1, "NSW1", date(2024, 2, 1), 1.0, 10, 9000, None)], schemas.LOAD_PLANS)
+    plan = (0, 1, "NSW1", date(2024, 2, 1), 1.0, 10, 9000, None)
+    plans = frame(spark, [plan], schemas.LOAD_PLANS)
     (forecast,) = outlook.cost_outlook(plans, intervals).collect()
     assert (forecast.status, forecast.history_days) == ("forecast", 31)
     assert forecast.expected_price == pytest.approx(50)

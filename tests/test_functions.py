@@ -103,8 +103,8 @@ def test_exact_sum_survives_absurd_values(spark):
 
 @pytest.mark.parametrize("large", [1e17, 3e28, 1e300])
 def test_large_values_cancel_exactly_in_any_order(spark, large):
-    orders = itertools.permutations([large, 1000000001.00001, -large])
-    rows = frame(spark, [(n, v) for n, order in enumerate(orders) for v in order], "n int, v double")
+    orders = enumerate(itertools.permutations([large, 1000000001.00001, -large]))
+    rows = frame(spark, [(n, v) for n, order in orders for v in order], "n int, v double")
     sums = [numbers.exact_sum(F.col("v")), numbers.exact_sum(F.col("v"), F.lit(1200.0))]
     found = {tuple(row[1:]) for row in rows.coalesce(1).groupBy("n").agg(*sums).collect()}
     assert found == {(1000000001.00001, 1200000001200.012)}

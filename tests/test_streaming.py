@@ -78,8 +78,8 @@ def test_one_message_rewrites_only_what_it_changes(spark, folder, kind, table, e
             (100 * price + n, "NSW1", f"2024/01/{day} {hour}:05:00", 1.0, price, "TRADE", sent)
             for n, (day, hour) in enumerate(times)
         ]
-        inputs = frame(spark, rows, schemas.DISPATCH_PRICES), frame(spark, [], schemas.TRADING_PRICES)
-        return inputs[: len(kind.inputs)]
+        given = {"dispatch_prices": rows, "trading_prices": []}
+        return [frame(spark, given[name], schemas.TABLES[name]) for name in kind.inputs]
 
     job = kind(spark, folder)
     history = batch(1, *((day, hour) for day in range(10, 14) for hour in (8, 9)))

@@ -40,7 +40,8 @@ def check(spark, tmp_path):
     def run(name, lines, expected, **tables):
         source = write_tables(tmp_path, price_and_demand=lines + UNUSABLE, **tables)
         assert values(named_queries()[name](spark, source)) == [
-            tuple(pytest.approx(v) if type(v) in (int, float) else v for v in row) for row in expected
+            tuple(pytest.approx(value) if type(value) in (int, float) else value for value in row)
+            for row in expected
         ]
 
     return run
@@ -174,14 +175,19 @@ def test_price_revision_history(check):
     check(
         "price_revision_history",
         lines,
-        [("A", at(0), *row) for row in [(1, 5, EARLY, USUAL), (2, 7, USUAL, LATE), (3, 5, LATE, None)]],
+        [
+            ("A", at(0), 1, 5, EARLY, USUAL),
+            ("A", at(0), 2, 7, USUAL, LATE),
+            ("A", at(0), 3, 5, LATE, None),
+        ],
     )
 
 
 def test_fact_restatement(check):
     lines = [line("A", at(0), price, downloaded=EARLY) for price in (400.0, 1.0)]
     lines += [line("A", at(0), 300.0), line("A", at(5), 10.0), line("A", at(5), 20.0)]
-    lines += [line("A", at(-5), p, downloaded=t) for p, t in [(1.0, EARLY), (2.0, USUAL), (1.0, LATE)]]
+    undone = [(1.0, EARLY), (2.0, USUAL), (1.0, LATE)]
+    lines += [line("A", at(-5), price, downloaded=time) for price, time in undone]
     check("fact_restatement", lines, [("A", FEB, 2, 1, 42_000, 32_000, 1, 0)])
 
 
@@ -201,7 +207,7 @@ def test_zone_coincident_peak(check):
 
 
 def test_market_cost_rollup(check):
-    lines = [line(region, at(0), price) for region, price in [("A", 300.0), ("B", 301.0), ("C", -1.0)]]
+    lines = [line(region, at(0), price) for region, price in zip("ABC", [300.0, 301.0, -1.0])]
     listed, unlisted = (2, 200, 60_100, 30_100), (1, 100, -100, 0)
     check(
         "market_cost_rollup",
@@ -264,7 +270,8 @@ def test_seasonal_price_decomposition(check):
 
 def test_feed_freshness(check):
     lines = [line("A", at(-1440.5), 1.0), line("B", at(-1441), 1.0), line("NSW1", at(0), 1.0)]
-    log = [(1, "A", 0, 503), (2, "A", 1, 200), (3, "A", 1, 404), (4, "A", 2, None), (5, "C", 0, 500)]
+    log = [(1, "A", 0, 503), (2, "A", 1, 200), (3, "A", 1, 404), (4, "A", 2, None)]
+    log += [(5, "C", 0, 500)]
     check(
         "feed_freshness",
         lines,
@@ -281,7 +288,7 @@ def test_feed_freshness(check):
 def test_feed_schema_drift(check):
     drifted = '"RRP",REGION,,"a,b",rrp'
     log = [
-        response(1, "A", 5, 200, f"﻿{HEADER}\r\nline"),
+        response(1, "A", 5, 200, f"\ufeff{HEADER}\r\nline"),
         response(2, "B", 0, 200, HEADER),
         response(3, "B", 1, 200, f"{HEADER}\n"),
         response(4, "A", 2, 200, f"{drifted}\n"),
@@ -333,7 +340,8 @@ def test_storage_arbitrage_value(check):
 
 
 def test_live_archive_reconciliation(check):
-    sent = [(1, "A", 0, 99.0), (2, "A", 0, 12.0), (3, "A", 5, 10.0), (4, "A", 20, 1.0), (5, "B", 0, 1.0)]
+    sent = [(1, "A", 0, 99.0), (2, "A", 0, 12.0), (3, "A", 5, 10.0), (4, "A", 20, 1.0)]
+    sent += [(5, "B", 0, 1.0)]
     check(
         "live_archive_reconciliation",
         [line("A", at(m), 10.0) for m in (-5, 0, 5, 15)] + [line("C", at(0), 1.0)],
