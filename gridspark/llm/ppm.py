@@ -2,8 +2,8 @@
 
 A byte is predicted from the longest context, of up to `order` bytes, that training saw. If it never
 followed that context, the model escapes to the next shorter one, and finally to all 256 bytes. An
-escape counts as much as the context has different followers (Moffat's method C). Bytes that a longer
-context offered are excluded from the shorter ones, so the probabilities add up to exactly one.
+escape counts as much as the context has different followers (Moffat's method C). Bytes that a
+longer context offered are excluded from the shorter ones, so the probabilities add up to one.
 
 The trie of contexts grows with the corpus, so it is held as two tables and nothing is pruned:
 
@@ -58,20 +58,21 @@ def train(
             F.sum("suffix_n").alias("excluded"),
         )
     )
-
-    def look_up(items: DataFrame) -> DataFrame:
-        prices = _log_probabilities(items.select("item").distinct(), edges, nodes, order)
-        return items.join(materialize(prices), "item")
-
-    # A frequent item is found in its longest context, so it needs no escape.
-    frequent = (
-        _paths(most_frequent(counts, broadcast_items), order)
-        .where(F.col("depth") == order)
+    # An item that training saw is found in its longest context, so it needs no escape.
+    seen = materialize(
+        counts.withColumns({"depth": F.lit(order), "path": F.col("item")})
         .withColumn("context", _context())
         .join(nodes, ["depth", "context"])
-        .selectExpr("item", "log10(n / (total + kinds)) AS log_p")
+        .selectExpr("item", "n", "log10(n / (total + kinds)) AS log_p")
     )
-    return CountModel(split, counts, frequent, look_up)
+
+    def look_up(items: DataFrame) -> DataFrame:
+        unseen = items.select("item").distinct().join(seen, "item", "left_anti")
+        escaping = materialize(_with_escapes(unseen, edges, nodes, order))
+        prices = seen.unionByName(escaping, allowMissingColumns=True)
+        return items.join(prices.selectExpr("item", "log_p", "n IS NOT NULL AS known"), "item")
+
+    return CountModel(split, counts, most_frequent(seen, broadcast_items), look_up)
 
 
 def _bytes_in_context(texts: pa.Array, order: int) -> pa.ListArray:
@@ -94,9 +95,7 @@ def _context() -> Column:
     return F.expr("path & (shiftleft(1L, 8 * depth) - 1)")
 
 
-def _log_probabilities(
-    items: DataFrame, edges: DataFrame, nodes: DataFrame, order: int
-) -> DataFrame:
+def _with_escapes(items: DataFrame, edges: DataFrame, nodes: DataFrame, order: int) -> DataFrame:
     """Walk each distinct item from its longest context to the first that has its byte.
 
     Whatever follows a context also follows its suffixes, so the bytes excluded at one depth are
@@ -123,5 +122,5 @@ def _log_probabilities(
         .fillna(0)
         .withColumn("log_p", F.log10(step / unseen))
         .groupBy("item")
-        .agg(F.sum("log_p").alias("log_p"), (F.min("n") > 0).alias("known"))
+        .agg(F.sum("log_p").alias("log_p"))
     )
