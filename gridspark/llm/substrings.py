@@ -28,7 +28,7 @@ from gridspark.llm.words import WORD_PATTERN, fold_runs, hash_runs, hash_words
 from gridspark.storage.scratch import materialize
 
 # A document's seeds are extended in one more task for each so many that point at it.
-_SEEDS_PER_CELL = 1024
+_SEEDS_PER_CELL = 256
 # The `edition` is a hash of the text, which tells rows with the same id apart.
 _KEY = ["doc_id", "edition"]
 # Where a word begins after white space. Cutting there leaves each word its following white space.
