@@ -17,7 +17,7 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     """Map each `node` to the smallest id that it can reach, its `root`. Roots get no row.
 
     `links` has two columns of ids, in either order. Each task first contracts the links that it
-    holds. Rounds of hooking and pointer jumping then join what the tasks found, halving the length
+    holds. Passes of hooking and pointer jumping then join what the tasks found, halving the length
     of chains each time, until the links form stars. No step gathers a component in one place.
     """
     one, other = map(F.col, links.columns)

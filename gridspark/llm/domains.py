@@ -11,8 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.frames import bounded_sample, storing_only_result
-from gridspark.llm.words import WORD_PATTERN
+from gridspark.llm.frames import WORD_PATTERN, bounded_sample, storing_only_result
 from gridspark.storage.scratch import materialize
 
 # Together these bound the broadcast weights to 32 MB.

@@ -18,9 +18,9 @@ from gridspark.llm import (
     url_filter,
 )
 from gridspark.llm.count_models import score_documents
+from gridspark.llm.frames import WORD_PATTERN
 from gridspark.llm.signatures import MinHash
 from gridspark.llm.tokenizing import BatchTokenizer, tokenizer_file
-from gridspark.llm.words import WORD_PATTERN
 from gridspark.sources.tables import table_path
 from gridspark.storage.scratch import scratch_folder
 

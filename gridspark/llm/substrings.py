@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.arrays import ranges
 from gridspark.llm.batches import Batches, as_columns, each_row, map_batches, slices, text_of
-from gridspark.llm.frames import split_by_ids, storing_only_result, unused_name
-from gridspark.llm.words import WORD_PATTERN, fold_runs, hash_runs, hash_words
+from gridspark.llm.frames import WORD_PATTERN, split_by_ids, storing_only_result, unused_name
+from gridspark.llm.words import fold_runs, hash_runs, hash_words
 from gridspark.storage.scratch import materialize
 
 # A document's seeds are extended in one more task for each so many that point at it.
@@ -52,7 +52,7 @@ def repeated_spans(documents: DataFrame, window: int = 50, anchor_words: int = 2
     )
     seeds = _seeds(texts, window, anchor_words)
     stretches = map_batches(
-        split_by_ids(texts, seeds)[0].join(seeds, _KEY),
+        split_by_ids(texts, seeds)[0].dropDuplicates(_KEY).join(seeds, _KEY),
         lambda batches: as_columns(_stretches(batches)),
         "source_id long, source_edition int, cell int, doc_id long, edition int, "
         "start int, text binary, seeds array<array<int>>",
