@@ -191,7 +191,8 @@ def _scan_lists(index: VectorIndex, probes: DataFrame, k: int, standard_errors:
         probes.groupBy("list", F.pmod(F.xxhash64("query_id"), _pieces(loads, _BATCH_QUERIES)))
         .agg(F.collect_list(F.struct("query_id", "embedding", "radius")).alias("queries"))
         .select("list", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "queries")
-        .join(index.blocks, ["list", "block"])
+        # Spark's size estimates miss how queries multiply by probes, and would broadcast them.
+        .join(index.blocks.hint("merge"), ["list", "block"])
     )
     model = index.model
 
