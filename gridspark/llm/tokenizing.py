@@ -1,6 +1,7 @@
 """Running a tokenizer of the `tokenizers` library over a batch of texts."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -9,12 +10,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gridspark.llm.arrays import binary_array, offsets_and_bytes, offsets_of
+from gridspark.llm.words import hash_spans, in_word
 
 # Larger slices than usual hold more repeats of each word.
-TOKENIZING_SLICE_BYTES = 4 * 1024 * 1024
+TOKENIZING_SLICE_BYTES = 2 * 1024 * 1024
 
 # Words are remembered until they and their ids take this much memory.
-_KNOWN_BYTES = 20 * 1024 * 1024
+_KNOWN_BYTES = 24 * 1024 * 1024
 # The library is fastest on texts of about this size, and gets this many at a time.
 _JOINED_BYTES = 1024
 _TEXTS_PER_CALL = 64
@@ -35,15 +37,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class BatchTokenizer:
     """A tokenizer, given as its JSON `definition`, that adds no special tokens.
 
-    With `by_word`, texts are cut before each space that follows something other than white space,
-    and each distinct piece is encoded once. That is several times faster and needs little memory
-    for a long text. It gives the same ids if the tokenizer itself always splits at those places.
+    With `by_word`, texts are cut where a run of white space begins, and each distinct piece is
+    encoded once. That is several times faster and needs little memory for a long text. It gives the
+    same ids if the tokenizer itself always splits at those places.
     """
 
     def __init__(self, definition: str, by_word: bool = False):
         self.definition = definition
         self._by_word = by_word
-        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+        self._known = _KnownPieces()
 
     def __reduce__(self):
         return BatchTokenizer, (self.definition, self._by_word)
@@ -70,22 +72,16 @@ class BatchTokenizer:
         is_cut = self._can_cut(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._known_pieces)
-        # With the known pieces put first, the dictionary is those followed by the new ones.
-        pieces = pa.concat_arrays([self._known_pieces, binary_array(cuts, data)])
-        pieces = pieces.dictionary_encode()
-        new_ids = self._encode_pieces(pieces.dictionary[known:])
-        encoded = pa.concat_arrays([self._known_ids, new_ids])
-        if pieces.dictionary.nbytes + encoded.nbytes <= _KNOWN_BYTES:
-            self._known_pieces, self._known_ids = pieces.dictionary, encoded
-        id_offsets, ids = offsets_and_bytes(encoded.take(pieces.indices[known:]))
+        pieces = binary_array(cuts, data).dictionary_encode()
+        encoded = self._known.ids_of(pieces.dictionary, self._encode_pieces)
+        id_offsets, ids = offsets_and_bytes(encoded.take(pieces.indices))
         return id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32)
 
     def _can_cut(self, data: np.ndarray) -> np.ndarray:
         """For each byte and for the end, whether what comes before it can be encoded apart."""
         allowed = np.zeros(len(data) + 1, bool)
         if self._by_word and len(data) > 1:
-            spaces = np.flatnonzero(data == ord(" "))
+            spaces = np.flatnonzero(~in_word(data))
             allowed[spaces] = ~_ENDS_IN_SPACE[data[spaces - 2], data[spaces - 1]]
         return allowed
 
@@ -109,3 +105,34 @@ class BatchTokenizer:
         characters = offsets_of(pc.utf8_length(pieces.cast(pa.large_string())).to_numpy())
         last = np.repeat(characters[~is_joined][:-1], counts) + np.maximum(stops, 1) - 1
         return binary_array(np.searchsorted(last, characters), np.array(ids, np.int32))
+
+
+class _KnownPieces:
+    """The pieces that were met first, which include all frequent ones, with their ids."""
+
+    def __init__(self):
+        # An empty piece with the greatest hash ends every search.
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+        self._sorted_hashes = np.array([2**64 - 1], np.uint64)
+        self._places = np.zeros(1, np.int32)
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct pieces, of which only the unknown ones are encoded."""
+        offsets, data = offsets_and_bytes(pieces)
+        hashes = hash_spans(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        pieces, hashes = pieces.take(order), hashes[order]
+        at = np.searchsorted(self._sorted_hashes, hashes)
+        is_new = pc.not_equal(self._pieces.take(self._places[at]), pieces)
+        new_pieces = pieces.filter(is_new)
+        new_ids = encode(new_pieces)
+        ids = pc.replace_with_mask(self._ids.take(self._places[at]), is_new, new_ids)
+
+        if sum(a.nbytes for a in (self._pieces, self._ids, new_pieces, new_ids)) <= _KNOWN_BYTES:
+            new = np.flatnonzero(is_new)
+            self._sorted_hashes = np.insert(self._sorted_hashes, at[new], hashes[new])
+            self._places = np.insert(self._places, at[new], len(self._ids) + np.arange(len(new)))
+            self._pieces = pa.concat_arrays([self._pieces, new_pieces])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+            pa.default_memory_pool().release_unused()
+        return ids.take(np.argsort(order))

@@ -16,15 +16,13 @@ from gridspark.llm.arrays import (
     scramble,
 )
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _ODD = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_bounds(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte at which each word of the texts starts, and the byte after its last."""
-    inside = _in_word(data)
+    inside = in_word(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
@@ -35,7 +33,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     """Each text's words, as bytes."""
     offsets, data = offsets_and_bytes(texts)
     starts, stops = word_bounds(offsets, data)
-    words = binary_array(offsets_of(stops - starts), data[_in_word(data)])
+    words = binary_array(offsets_of(stops - starts), data[in_word(data)])
     return list_array(np.searchsorted(starts, offsets), words)
 
 
@@ -43,14 +41,18 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each text's words begin among all words, and the hash of every word."""
     offsets, data = offsets_and_bytes(texts)
     starts, stops = word_bounds(offsets, data)
-    # A word is read in pieces of eight bytes, each salted with its distance from the word's end.
+    return np.searchsorted(starts, offsets), hash_spans(data, starts, stops)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of each range of one or more bytes."""
+    # A range is read in pieces of eight bytes, each salted with its distance from the end.
     pieces = (stops - starts + 7) >> 3
     first = offsets_of(pieces)
     at = 8 * np.arange(first[-1]) + np.repeat(starts - 8 * first[:-1], pieces)
     left = np.repeat(stops, pieces) - at
     content = numbers_at_every_byte(data, "<u8")[at] & _LOW_BYTES[np.minimum(left, 8)]
-    hashes = np.add.reduceat(scramble(content + left.view(np.uint64) * _ODD), first[:-1])
-    return np.searchsorted(starts, offsets), hashes
+    return np.add.reduceat(scramble(content + left.view(np.uint64) * _ODD), first[:-1])
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -68,5 +70,6 @@ def fold_runs(values: np.ndarray, length: int, combine) -> np.ndarray:
     return values
 
 
-def _in_word(data: np.ndarray) -> np.ndarray:
+def in_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is part of a word."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
