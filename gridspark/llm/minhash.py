@@ -66,14 +66,14 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
 def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The kept document of each component of `near_duplicate_classes`, with all its columns.
 
-    Of the rows that share a kept id, one stays: the first when their values are ordered as JSON.
-    Rows with a null id all stay.
+    Of the rows that share a kept id, one stays, chosen by a hash of its values. Rows with a null id
+    all stay.
     """
     classes = near_duplicate_classes(documents, scheme)
     affected = materialize(classes.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"))
     doubtful, unique = split_by_ids(documents, affected)
     place = unused_name()
-    content = F.to_json(F.struct(*map(quoted, documents.columns)))
+    content = F.xxhash64(F.to_json(F.struct(*map(quoted, documents.columns))))
     survivors = (
         doubtful.withColumn(
             place, F.row_number().over(Window.partitionBy("doc_id").orderBy(content))
@@ -170,7 +170,8 @@ def _confirmed(tiled: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame
 
     involved = split_by_ids(texts, tiled)[0].dropDuplicates(_KEY)
     with_texts = by_tile_pair(tiled.join(involved, _KEY))
-    return map_batches(with_texts, lambda batches: as_columns(confirm(batches)), "a long, b long")
+    links = map_batches(with_texts, lambda batches: as_columns(confirm(batches)), "a long, b long")
+    return materialize(links)
 
 
 def _likely_pairs(
