@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 # The quantifiers are possessive, so that a very long field needs no backtracking stack.
 _QUOTED = r'"[^"\n]*+(?:""[^"\n]*+)*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
+_PLAIN_FIELD = r"[^,\n]*+"
+_FIELD = f"(?:{_QUOTED})?+{_PLAIN_FIELD}"
+_UNROLLED_FIELDS = 32
 _NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
@@ -40,11 +42,18 @@ def _unquote(field: Column) -> Column:
 
 def has_line_wider_than(body: Column, width: Column) -> Column:
     """Whether any line after the first has more than `width` fields."""
-    pattern = F.concat(F.lit(rf"\n(?:{_FIELD},){{"), width.cast("string"), F.lit("}+"))
-    return F.regexp_like(body, pattern)
+    # Matching a repeated group is slow, and only a line that has so many commas needs it.
+    enough_commas = F.repeat(F.lit(f"{_PLAIN_FIELD},"), F.least(width, F.lit(_UNROLLED_FIELDS)))
+    exact = F.concat(F.lit(f"(?:{_FIELD},){{"), width.cast("string"), F.lit("}+"))
+    quick, full = (F.regexp_like(body, F.concat(F.lit(r"\n"), p)) for p in (enough_commas, exact))
+    return quick & full
 
 
 def finite_number(field: Column) -> Column:
     """The field as a double, or null unless it is a finite number in decimal notation."""
     number = field.try_cast("double")
-    return F.when(field.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    # The cast also takes hexadecimal, a type suffix and control characters at either end. Ruling
+    # those out by a few bytes spares nearly every field the pattern.
+    ends_in_digit = F.substring(field.cast("binary"), -1, 1).between(F.lit(b"0"), F.lit(b"9"))
+    is_plain = (field >= "+") & ends_in_digit & ~field.contains("x") & ~field.contains("X")
+    return F.when((is_plain | field.rlike(_NUMBER)) & (F.abs(number) < float("inf")), number)

@@ -54,15 +54,13 @@ def expected_files(regions: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def newest_responses(responses: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
-    """The last response for each file, whatever its outcome. No other body is shuffled."""
+    """The last response for each file, whatever its outcome. It is chosen without the bodies."""
     winners = keep_greatest(responses.drop("body"), key, RESPONSE_ORDER).select("fetch_id")
-    return listed_responses(responses, materialize(winners))
+    return lookup_join(responses, materialize(winners), ["fetch_id"], "left_semi")
 
 
-def listed_responses(
-    responses: DataFrame, listed: DataFrame, together: Column | str = "fetch_id"
-) -> DataFrame:
-    """The responses whose `fetch_id` is in a stored table.
+def listed_responses(responses: DataFrame, listed: DataFrame, together: Column) -> DataFrame:
+    """The responses whose `fetch_id` is in a stored table, ready to be parsed.
 
     A small Parquet split can hold a great deal of text. Where there are too few splits to keep the
     cores busy, the chosen bodies are therefore dealt out by the value of `together`.
