@@ -47,7 +47,7 @@ class CapFilters:
         Words grow a block at a time. A part is tried only if the best parts of the remaining blocks
         could still lift the sum over the bound, so no work goes into a word that fails.
         """
-        scores = units @ self.directions(code).transpose(0, 2, 1)
+        scores = units.astype(np.float32) @ self.directions(code).transpose(0, 2, 1)
         best = scores.max(axis=2)
         slack = best.sum(axis=0) - self.bound
         rows = np.flatnonzero(slack > 0)
