@@ -25,7 +25,7 @@ from gridspark.sources.literals import empty_frame
 from gridspark.storage.scratch import materialize
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-# A block holds about this many values, and a batch about this many queries.
+# A block holds up to about this many values, and a batch about this many queries.
 _BLOCK_VALUES = 1 << 17
 _BATCH_QUERIES = 256
 # Centroids only steer the search: the probes are calibrated on whatever these passes leave.
@@ -96,7 +96,7 @@ def build_index(
     listed = materialize(with_computed(usable, F.col("embedding"), assign, "list int"))
     counts = dict(listed.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(centroids))])
-    blocks = _blocks(listed, _pieces(sizes * dimensions, _BLOCK_VALUES), model)
+    blocks = _blocks(listed, _block_counts(sizes, dimensions), model)
     return VectorIndex(materialize(blocks), dimensions, model, sizes, probes)
 
 
@@ -154,7 +154,12 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _pieces(loads: np.ndarray, size: int) -> Column:
+def _block_counts(sizes: np.ndarray, dimensions: int) -> Column:
+    """A crowded list is cut to twice the mean size even where memory would allow more."""
+    return _pieces(sizes, min(_BLOCK_VALUES / dimensions, 2 * sizes.mean()))
+
+
+def _pieces(loads: np.ndarray, size: float) -> Column:
     """An expression for the number of pieces of that size into which a row's list is cut."""
     counts = np.maximum(np.ceil(loads / size), 1).astype(int)
     return F.expr(f"array({', '.join(map(str, counts))})")[F.col("list")]
@@ -186,7 +191,7 @@ def _scan_lists(index: VectorIndex, probes: DataFrame, k: int, standard_errors:
     """Scan each block of a probe's list. A joined row is one batch of queries and one block."""
     demand = dict(probes.groupBy("list").count().collect())
     loads = np.array([demand.get(number, 0) for number in range(len(index.sizes))])
-    blocks = _pieces(index.sizes * index.dimensions, _BLOCK_VALUES)
+    blocks = _block_counts(index.sizes, index.dimensions)
     work = (
         probes.groupBy("list", F.pmod(F.xxhash64("query_id"), _pieces(loads, _BATCH_QUERIES)))
         .agg(F.collect_list(F.struct("query_id", "embedding", "radius")).alias("queries"))
