@@ -173,7 +173,7 @@ def _verified(members: DataFrame, threshold: float, tile_vectors: int) -> DataFr
             yield from _compare_tiles(rows, ours, theirs, threshold)
 
     return map_batches(
-        by_tile_pair(with_tile_pairs(groups, "vec_id", tile_vectors)),
+        by_tile_pair(with_tile_pairs(groups, "vec_id", F.lit(1 / tile_vectors))),
         lambda batches: as_columns(verify(batches)),
         "vec_id long, root long, n_links long",
     )

@@ -26,9 +26,12 @@ from gridspark.llm.signatures import SIGNATURE_COLUMNS, MinHash
 from gridspark.llm.tiles import by_tile_pair, marked_pairs, tile_pairs, with_tile_pairs
 from gridspark.storage.scratch import materialize
 
+# A tile is full with this many documents, or with this many shingles.
 _TILE_DOCUMENTS = 256
+_TILE_SHINGLES = 500_000
 # The `edition` is a hash of the text, which tells rows with the same id apart.
 _KEY = ["doc_id", "edition"]
+_DOCUMENT = [*_KEY, "n_shingles", "signature"]
 
 
 @storing_only_result
@@ -53,9 +56,8 @@ def near_duplicate_classes(documents: DataFrame, scheme: MinHash = MinHash()) ->
     links = _confirmed(_around_centres(members, scheme), texts, scheme)
     roots = smallest_reachable(copies.select("doc_id", "original").union(links))
     links = _confirmed(_screened(_still_divided(members, roots), scheme), texts, scheme)
-    roots = smallest_reachable(roots.union(links))
-
-    return _with_component(signed, roots).select(
+    placed = _with_component(signed, "doc_id", roots)
+    return _with_component(placed, "component_id", smallest_reachable(links)).select(
         "doc_id",
         "n_shingles",
         "component_id",
@@ -84,9 +86,9 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> D
     return unique.unionByName(survivors.drop(place))
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", node), node, "left")
+    return joined.withColumn("component_id", F.coalesce("root", node)).drop("root")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -97,14 +99,14 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         entries.join(shared, "bucket")
         .groupBy("doc_id")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-        .join(originals.select(*_KEY, "signature"), "doc_id")
+        .join(originals.select(*_DOCUMENT), "doc_id")
     )
 
 
 def _around_centres(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Tiles that put each document beside the most central of its buckets' likely centres."""
     entries = members.withColumn("bucket", F.explode("buckets"))
-    own = F.struct("centrality", *_KEY, "signature")
+    own = F.struct("centrality", *_DOCUMENT)
     centres = materialize(entries.groupBy("bucket").agg(F.max(own).alias("centre")))
     chosen = (
         entries.join(centres, "bucket")
@@ -116,7 +118,7 @@ def _around_centres(members: DataFrame, scheme: MinHash) -> DataFrame:
     sides = "stack(2, true, member, false, centre) AS (is_inner, document)"
     groups = chosen.selectExpr("centre.doc_id AS group", sides).distinct()
     groups = groups.selectExpr("group", "is_inner", "document.*", "document.doc_id AS component_id")
-    return with_tile_pairs(materialize(groups), "doc_id", _TILE_DOCUMENTS)
+    return _tiled(groups)
 
 
 def _still_divided(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def _still_divided(members: DataFrame, roots: DataFrame) -> DataFrame:
     Buckets with the same largest component form one group, so that near copies meet once and not in
     each of their bands. That component's own members need no comparison with each other.
     """
-    placed = materialize(_with_component(members, roots))
+    placed = materialize(_with_component(members, "doc_id", roots))
     entries = placed.withColumn("bucket", F.explode("buckets"))
     largest = F.max(F.struct("count", "component_id"))["component_id"]
     divided = (
@@ -137,11 +139,16 @@ def _still_divided(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
     groups = (
         entries.join(materialize(divided), "bucket")
-        .select("group", *_KEY, "component_id", "signature")
+        .select("group", "component_id", *_DOCUMENT)
         .distinct()
         .withColumn("is_inner", F.col("component_id") == F.col("group"))
     )
-    return with_tile_pairs(materialize(groups), "doc_id", _TILE_DOCUMENTS)
+    return _tiled(groups)
+
+
+def _tiled(groups: DataFrame) -> DataFrame:
+    share = F.greatest(F.lit(1 / _TILE_DOCUMENTS), F.col("n_shingles") / _TILE_SHINGLES)
+    return with_tile_pairs(materialize(groups), "doc_id", share)
 
 
 def _screened(tiled: DataFrame, scheme: MinHash) -> DataFrame:
@@ -157,14 +164,14 @@ def _screened(tiled: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _confirmed(tiled: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """Links that connect all the likely pairs whose full sets reach the threshold."""
+    """Links that join the components of all likely pairs whose full sets reach the threshold."""
 
     def confirm(batches: Batches) -> Iterator[tuple[int, int]]:
         for rows, ours, theirs in tile_pairs(batches):
             one, other = _likely_pairs(rows, ours, theirs, scheme)
             sets = [own for part in slices([rows]) for own in scheme.shingle_sets(part["text"])]
             similar = scheme.reaches_threshold(*_overlaps(sets, one, other))
-            ids = rows["doc_id"].to_numpy()
+            ids = rows["component_id"].to_numpy()
             roots = ids[local_roots(len(ids), one[similar], other[similar])]
             yield from zip(ids[ids != roots].tolist(), roots[ids != roots].tolist())
 

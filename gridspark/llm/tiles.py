@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.batches import Batches, sorted_groups
@@ -17,15 +17,18 @@ from gridspark.storage.scratch import materialize
 _PAIR = ["group", "low", "high"]
 
 
-def with_tile_pairs(members: DataFrame, id_column: str, size: int) -> DataFrame:
+def with_tile_pairs(members: DataFrame, id_column: str, share: Column) -> DataFrame:
     """Repeat each member for every pair of tiles, `low` and `high`, that its own `tile` is in.
 
-    `members` is stored, with an integer `group` and `is_inner`. Tiles have about `size` rows.
+    `members` is stored, with an integer `group` and `is_inner`. Each fills its `share` of a tile.
     """
     is_inner = F.col("is_inner")
+
+    def tiles(is_on_side: Column) -> Column:
+        return F.ceil(F.sum(F.when(is_on_side, F.least(share, F.lit(1.0))).otherwise(0)))
+
     layouts = members.groupBy("group").agg(
-        F.ceil(F.count_if(is_inner) / size).alias("inner"),
-        F.ceil(F.count_if(~is_inner) / size).alias("outer"),
+        tiles(is_inner).alias("inner"), tiles(~is_inner).alias("outer")
     )
     place = F.xxhash64(id_column)
     tile = F.when(is_inner, F.pmod(place, "inner")).otherwise(-1 - F.pmod(place, "outer"))

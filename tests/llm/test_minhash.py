@@ -75,6 +75,14 @@ def test_a_large_group_of_near_copies_needs_one_comparison_each(spark, monkeypat
     assert sum(fetched) < 1.1 * len(texts)
 
 
+def test_long_texts_get_smaller_tiles(spark):
+    columns = "group long, doc_id long, is_inner boolean, n_shingles long"
+    rows = [(size, n, n > 0, size) for size in (100, 100_000) for n in range(200)]
+    tiles = minhash._tiled(frame(spark, rows, columns)).groupBy("group", "low", "high").count()
+    (_, short), (_, long) = values(tiles.groupBy("group").agg(F.max("count")))
+    assert short == 200 and long < 15
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_the_corrected_estimate_is_unbiased(spark, bits):
     scheme = MinHash(shingle_words=1, bits=bits)
