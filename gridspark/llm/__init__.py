@@ -5,6 +5,7 @@ Nothing else in the library imports this package. Its operators share these rule
 - Documents have an integer `doc_id` and a `text`; vectors an integer `vec_id` and an `embedding`.
 - A null text is read as empty, and bytes that are not UTF-8 as U+FFFD.
 - Texts are processed whole. A task works on a few megabytes at a time, or on one longer text.
+  To that end `spark.sql.execution.arrow.maxBytesPerBatch` is lowered, unless you have set it.
 - Other columns never affect a result. Where an operator passes them on, a column that has the name
   of one of its outputs is replaced.
 - An empty table gives an empty result with the usual columns.

@@ -23,6 +23,9 @@ from gridspark.storage.scratch import scratch_folder
 
 SLICE_BYTES = 512 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -42,7 +45,7 @@ def with_computed(
 
     Only `source` is sent to Python, and each value is computed once whatever is filtered later.
     """
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
 
@@ -51,6 +54,7 @@ def with_computed(
         for values in batches:
             for run in _runs(values, slice_size):
                 yield _record_batch(compute(values[run]), layout).to_struct_array()
+        release_memory()
 
     return rows.select(*other_columns(rows, schema.names), F.inline(F.array(computed(source))))
 
@@ -59,12 +63,21 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields one array or list for each of the `columns`."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(arrays, layout) for arrays in transform(batches)), schema
-    )
+
+    def mapped(batches: Batches) -> Batches:
+        yield from (_record_batch(arrays, layout) for arrays in transform(batches))
+        release_memory()
+
+    return rows.mapInArrow(mapped, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def broadcast(rows: DataFrame, value: object) -> Broadcast:
@@ -131,6 +144,13 @@ def _record_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    # Spark's own limit is 64 MB, and each task holds several copies of a batch outside the heap.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @lru_cache(maxsize=1)
 def _ship_library(context: SparkContext) -> None:
     """Let Python workers import this library even where it is not installed."""

@@ -9,6 +9,8 @@ import base64
 import json
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -53,13 +55,8 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         spelled = {token: token.decode("latin-1").translate(BYTE_CHARACTERS) for token in ranks}
-        # Ranks don't say which two tokens formed a longer one, so every such cut is a merge.
-        merges = [
-            (spelled[token[:cut]], spelled[token[cut:]])
-            for token in sorted(ranks, key=ranks.get)
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
+        splits = (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get))
+        merges = [tuple(map(spelled.get, parts)) for parts in splits if len(parts) == 2]
         vocabulary = {spelled[token]: rank for token, rank in ranks.items()}
         tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
@@ -133,3 +130,14 @@ def decode(rows: DataFrame, codec: ByteBpe) -> DataFrame:
 
     decoded = with_computed(rows, F.col("token_ids"), compute, "decoded_bytes binary")
     return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
+
+
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """The two tokens that form this one, which ranks alone don't say; more if no merge does."""
+    parts = [token[at : at + 1] for at in range(len(token))]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, inf), at) for at, (a, b) in enumerate(pairwise(parts)))
+        if rank == inf:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gridspark.llm.arrays import binary_array, offsets_and_bytes, offsets_of
+from gridspark.llm.batches import release_memory
 from gridspark.llm.words import hash_spans, in_word
 
 # Larger slices than usual hold more repeats of each word.
@@ -64,6 +65,7 @@ class BatchTokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        release_memory()
         return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,5 +136,5 @@ class _KnownPieces:
             self._places = np.insert(self._places, at[new], len(self._ids) + np.arange(len(new)))
             self._pieces = pa.concat_arrays([self._pieces, new_pieces])
             self._ids = pa.concat_arrays([self._ids, new_ids])
-            pa.default_memory_pool().release_unused()
+            release_memory()
         return ids.take(np.argsort(order))
