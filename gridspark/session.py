@@ -1,6 +1,6 @@
 """A Spark session with settings that suit these jobs.
 
-The library needs none of them and never changes a session's settings; they only affect speed.
+The jobs need none of them; they only affect speed.
 """
 
 from collections.abc import Mapping
