@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from gridspark.llm.arrays import binary_array, offsets_and_bytes, offsets_of
 from gridspark.llm.batches import release_memory
-from gridspark.llm.words import hash_spans, in_word
+from gridspark.llm.word_rules import WordRules
+from gridspark.llm.words import hash_spans
 
 # Larger slices than usual hold more repeats of each word.
 TOKENIZING_SLICE_BYTES = 2 * 1024 * 1024
@@ -22,13 +23,6 @@ _KNOWN_BYTES = 24 * 1024 * 1024
 _JOINED_BYTES = 1024
 _TEXTS_PER_CALL = 64
 
-# The white space of Unicode beyond ASCII.
-_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-# Whether a text ends in white space, by its last two bytes.
-_ENDS_IN_SPACE = np.zeros((256, 256), bool)
-_ENDS_IN_SPACE[:, : ord(" ") + 1] = True
-_ENDS_IN_SPACE[tuple(zip(*(chr(space).encode()[-2:] for space in _WIDE_SPACES)))] = True
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that `TOKENIZER_DIR` names."""
@@ -38,9 +32,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class BatchTokenizer:
     """A tokenizer, given as its JSON `definition`, that adds no special tokens.
 
-    With `by_word`, texts are cut where a run of white space begins, and each distinct piece is
-    encoded once. That is several times faster and needs little memory for a long text. It gives the
-    same ids if the tokenizer itself always splits at those places.
+    With `by_word`, texts are cut into words and punctuation, and each distinct piece is encoded
+    once. That is several times faster and needs little memory for a long text. It gives the same
+    ids if the tokenizer is of the kind that `WordRules` describes.
     """
 
     def __init__(self, definition: str, by_word: bool = False):
@@ -68,8 +62,13 @@ class BatchTokenizer:
         release_memory()
         return tokenizer
 
+    @cached_property
+    def vocabulary_size(self) -> int:
+        """One more than the greatest id."""
+        return max(self.tokenizer.get_vocab().values()) + 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row offsets and the ids of the texts."""
+        """The row offsets and the ids of the texts, in the narrowest type that holds any id."""
         offsets, data = offsets_and_bytes(texts)
         is_cut = self._can_cut(data)
         is_cut[offsets] = True
@@ -77,18 +76,41 @@ class BatchTokenizer:
         pieces = binary_array(cuts, data).dictionary_encode()
         encoded = self._known.ids_of(pieces.dictionary, self._encode_pieces)
         id_offsets, ids = offsets_and_bytes(encoded.take(pieces.indices))
-        return id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32)
+        kind = self._id_type
+        return id_offsets[np.searchsorted(cuts, offsets)] // kind.itemsize, ids.view(kind)
+
+    @cached_property
+    def _rules(self) -> WordRules:
+        return WordRules(self.tokenizer)
+
+    @property
+    def _id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.vocabulary_size)
 
     def _can_cut(self, data: np.ndarray) -> np.ndarray:
-        """For each byte and for the end, whether what comes before it can be encoded apart."""
-        allowed = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data) > 1:
-            spaces = np.flatnonzero(~in_word(data))
-            allowed[spaces] = ~_ENDS_IN_SPACE[data[spaces - 2], data[spaces - 1]]
-        return allowed
+        return self._rules.can_cut(data) if self._by_word else np.zeros(len(data) + 1, bool)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece, as bytes.
+        """The ids of each piece, as bytes."""
+        pieces = pieces.cast(pa.large_string())
+        if not self._by_word:
+            return self._encode_texts(pieces)
+        is_plain = self._rules.are_plain(pieces)
+        words, others = pieces.filter(is_plain), pieces.filter(~is_plain)
+        places = np.where(is_plain, is_plain.cumsum(), len(words) + (~is_plain).cumsum()) - 1
+        both = pa.concat_arrays([self._encode_words(words), self._encode_texts(others)])
+        return both.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the library's model."""
+        ids, offsets = [], [0]
+        for tokens in map(self.tokenizer.model.tokenize, map(self._rules.spell, words.to_pylist())):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return binary_array(offsets, np.array(ids, self._id_type))
+
+    def _encode_texts(self, pieces: pa.Array) -> pa.Array:
+        """Other pieces go through all of the library's steps.
 
         Where a text could be cut, pieces can as well be joined. That saves a call for each, and the
         offsets of the tokens tell them apart again.
@@ -104,9 +126,9 @@ class BatchTokenizer:
                 ids += result.ids
                 stops += [stop for _, stop in result.offsets]
                 counts.append(len(result))
-        characters = offsets_of(pc.utf8_length(pieces.cast(pa.large_string())).to_numpy())
+        characters = offsets_of(pc.utf8_length(pieces).to_numpy())
         last = np.repeat(characters[~is_joined][:-1], counts) + np.maximum(stops, 1) - 1
-        return binary_array(np.searchsorted(last, characters), np.array(ids, np.int32))
+        return binary_array(np.searchsorted(last, characters), np.array(ids, self._id_type))
 
 
 class _KnownPieces:
