@@ -34,6 +34,7 @@ FILE_BYTES = 32 * 1024 * 1024
 _MAGIC = b"SVBYTE01"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 _MANIFEST = "file string, start long, n_tokens long"
+_ORDER = ["doc_id", "row"]
 _TOKENS_PER_BATCH = 1 << 18
 
 
@@ -52,23 +53,19 @@ def write_token_files(
     spark = documents.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    vocabulary = max(end_id, *tokenizer.tokenizer.get_vocab().values()) + 1
+    vocabulary = max(end_id + 1, tokenizer.vocabulary_size)
     with scratch_scope():
-        encoded = _encoded(documents, tokenizer, end_id, vocabulary)
-        counts = _token_counts(encoded, vocabulary)
+        encoded, counts = _encoded(documents, tokenizer, end_id, vocabulary)
         by_rank = np.argsort(-counts, kind="stable").astype("<u4")
         files.create_bytes(spark, f"{folder}/ranks.bin", by_rank.tobytes())
 
         tasks = max(1, math.ceil(2 * counts.sum() / file_bytes))
-        ordered = (
-            _packed(encoded, by_rank)
-            .repartitionByRange(tasks, "doc_id", "row")
-            .sortWithinPartitions("doc_id", "row")
-        )
+        ordered = encoded.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
+        rank_of = broadcast(encoded, np.argsort(by_rank).astype(np.uint32))
         address = files.uri(spark, folder)
         written = map_batches(
             ordered,
-            lambda batches: _write_files(batches, address, file_bytes),
+            lambda batches: _write_files(_packed(batches, rank_of.value), address, file_bytes),
             "task int, file string, n_tokens long",
         )
         _with_starts(materialize(written)).write.parquet(f"{folder}/manifest")
@@ -125,52 +122,42 @@ def decode_file(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _encoded(
     documents: DataFrame, tokenizer: BatchTokenizer, end_id: int, vocabulary: int
-) -> DataFrame:
-    """The stored `ids` of each document, with a `row` number that breaks ties in the order."""
+) -> tuple[DataFrame, np.ndarray]:
+    """Each document's stored `ids` and a `row` number that breaks ties, and each token's count.
+
+    A task adds its counts as rows of their own, so counting takes no second pass over the ids.
+    """
     shared = broadcast(documents, tokenizer)
 
     def encode(batches: Batches) -> Iterator[tuple]:
+        totals = np.zeros(vocabulary, np.int64)
         for batch in slices(batches, size=TOKENIZING_SLICE_BYTES):
             offsets, ids = shared.value.encode(batch["text"])
             ended = np.insert(ids.astype(np.min_scalar_type(vocabulary)), offsets[1:], end_id)
-            yield batch["doc_id"], binary_array(offsets + np.arange(len(offsets)), ended)
+            np.add.at(totals, ended, 1)
+            own = binary_array(offsets + np.arange(len(offsets)), ended)
+            yield batch["doc_id"], own, pa.nulls(len(own)), pa.nulls(len(own))
+        seen = np.flatnonzero(totals)
+        yield pa.nulls(len(seen)), pa.nulls(len(seen)), seen, totals[seen]
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    encoded = map_batches(texts, encode, "doc_id long, ids binary")
-    return materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "zstd")
-
-
-def _ids_of(batch: pa.RecordBatch, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    offsets, data = offsets_and_bytes(batch["ids"])
-    kind = np.min_scalar_type(vocabulary)
-    return offsets // kind.itemsize, data.view(kind)
-
-
-def _token_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
-    def count(batches: Batches) -> Iterator[tuple]:
-        totals = np.zeros(vocabulary, np.int64)
-        for batch in slices(batches, "ids"):
-            totals += np.bincount(_ids_of(batch, vocabulary)[1], minlength=vocabulary)
-        yield np.flatnonzero(totals), totals[totals > 0]
-
-    seen = map_batches(encoded.select("ids"), count, "id int, n long").groupBy("id").sum("n")
-    ids, totals = (column.to_numpy() for column in seen.toArrow().columns)
+    stored = map_batches(texts, encode, "doc_id long, ids binary, token int, n long")
+    stored = materialize(stored.withColumn("row", F.monotonically_increasing_id()), "zstd")
+    tokens, sums = stored.where("token IS NOT NULL").groupBy("token").sum("n").toArrow().columns
     counts = np.zeros(vocabulary, np.int64)
-    counts[ids] = totals
-    return counts
-
-
-def _packed(encoded: DataFrame, by_rank: np.ndarray) -> DataFrame:
-    rank_of = broadcast(encoded, np.argsort(by_rank).astype(np.uint32))
-
-    def pack(batches: Batches) -> Iterator[tuple]:
-        for batch in slices(batches, "ids"):
-            offsets, ids = _ids_of(batch, len(rank_of.value))
-            coded = (binary_array(*part) for part in varbyte.encode(offsets, rank_of.value[ids]))
-            yield batch["doc_id"], batch["row"], np.diff(offsets), *coded
-
-    columns = "doc_id long, row long, n_tokens long, control binary, data binary"
-    return map_batches(encoded, pack, columns)
+    counts[tokens.to_numpy()] = sums.to_numpy()
+    return stored.where("token IS NULL").select(*_ORDER, "ids"), counts
+
+
+def _packed(batches: Batches, rank_of: np.ndarray) -> Batches:
+    """Each document's `n_tokens`, and the `control` and `data` bytes of its ranks."""
+    kind = np.min_scalar_type(len(rank_of))
+    for batch in slices(batches, "ids"):
+        offsets, ids = offsets_and_bytes(batch["ids"])
+        offsets //= kind.itemsize
+        coded = varbyte.encode(offsets, rank_of.take(ids.view(kind)))
+        columns = [batch["doc_id"], np.diff(offsets), *(binary_array(*part) for part in coded)]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "control", "data"])
 
 
 def _write_files(batches: Batches, address: str, file_bytes: int) -> Iterator[tuple]:
