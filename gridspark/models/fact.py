@@ -55,8 +55,12 @@ def energy_cost_columns(silver: DataFrame, columns: Collection[str]) -> DataFram
 
 def interval_mean_cost(silver: DataFrame) -> DataFrame:
     """The serving fact. Rows without a stamp are left out."""
-    dated = silver.where(F.col("settlement_ts").isNotNull())
-    return _select(daily_totals(dated), serving_measures())
+    return serving_form(daily_totals(silver.where(F.col("settlement_ts").isNotNull())))
+
+
+def serving_form(totals: DataFrame) -> DataFrame:
+    """`interval_mean_cost` from `daily_totals` that are at hand."""
+    return _select(totals.where(F.col("settlement_date").isNotNull()), serving_measures())
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gridspark.models import fact, silver
 from gridspark.models.regions import home_regions
@@ -141,6 +142,17 @@ def test_a_reload_replaces_the_serving_rows_and_keeps_the_definitions(spark, fol
         warehouse.require(spark.range(1), serving.FACT_TABLE)
 
 
+def test_a_reload_reads_bronze_once_for_the_fact_and_once_for_silver(spark):
+    reads = spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    lines = [line("NSW1", STAMP, 12.0), line("NSW1", None, 5.0), line("NSW1", STAMP, None)]
+    warehouse = trial_warehouse(spark)
+    warehouse.reload(serving.serving_loads(bronze(spark, lines).where(is_counted())))
+    assert reads.value == 2 * len(lines)
+    assert values(warehouse.read(spark, serving.SILVER_TABLE), silver.PRICE) == [5.0, 12.0]
+    assert values(warehouse.read(spark, serving.FACT_TABLE), "avg_price_aud_mwh") == [12.0]
+
+
 def test_keys_survive_two_loads_and_a_failure_empties_nothing(spark):
     warehouse = trial_warehouse(spark)
     connection = spark._jvm.java.sql.DriverManager.getConnection(warehouse.url)
