@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark import market
-from gridspark.operators.joins import lookup_join
+from gridspark.operators.joins import Lookup, lookup_join
 from gridspark.sources import schemas
 from gridspark.sources.literals import literal_frame
 
@@ -21,10 +21,9 @@ def with_region(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(rows, catalog, ["region_id"], "left")
 
 
-def with_zone(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the rows whose region lies in a zone, and add that `interconnect_zone`."""
-    zoned = catalog.select("region_id", "interconnect_zone").dropna()
-    return lookup_join(rows, zoned, ["region_id"])
+def zone_lookup(catalog: DataFrame) -> Lookup:
+    """The `interconnect_zone` of each region that lies in one."""
+    return Lookup(catalog.select("region_id", "interconnect_zone").dropna(), ["region_id"])
 
 
 def with_catalog_flag(rows: DataFrame, catalog: DataFrame, column: str) -> DataFrame:

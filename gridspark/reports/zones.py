@@ -8,7 +8,7 @@ from gridspark.functions.numbers import exact_sum, percentage
 from gridspark.functions.tariff import per_interval
 from gridspark.market import SPIKE_PRICE
 from gridspark.models import silver
-from gridspark.models.regions import with_region, with_zone
+from gridspark.models.regions import with_region, zone_lookup
 from gridspark.models.silver import DEMAND, PRICE
 from gridspark.operators.components import connected_components
 from gridspark.operators.joins import lookup_join
@@ -49,17 +49,17 @@ def coincident_peaks(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Silver's usable `rows` are read twice, but the second time only those at a peak are shuffled.
     """
-    moment = [_ZONE, "settlement_ts"]
+    zones, moment = zone_lookup(catalog), [_ZONE, "settlement_ts"]
     highest_first = Window.partitionBy(_ZONE, _MONTH).orderBy(F.desc("zone_demand_mw"), moment[1])
     peaks = materialize(
-        with_zone(silver.current(rows), catalog)
+        zones.join(silver.current(rows))
         .groupBy(_MONTH, *moment)
         .agg(exact_sum(F.col(DEMAND)).alias("zone_demand_mw"))
         .withColumn("place", F.row_number().over(highest_first))
         .where(F.col("place") == 1)
         .select(*moment, "zone_demand_mw")
     )
-    at_peaks = lookup_join(with_zone(rows, catalog), peaks, moment)
+    at_peaks = lookup_join(zones.join(rows), peaks, moment)
     kept = keep_greatest(at_peaks, silver.INTERVAL_KEY, silver.VERSION_ORDER)
     return kept.withColumnRenamed("settlement_ts", "peak_at").select(
         _ZONE,
@@ -162,4 +162,4 @@ def coupling_groups(
 
 def _priced_zones(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The zones of the regions that have rows, so that idle regions take up no room in tiles."""
-    return with_zone(rows.select("region_id").distinct(), catalog)
+    return zone_lookup(catalog).join(rows.select("region_id").distinct())
