@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gridspark.models import fact, regions, silver, trading
+from gridspark.operators.joins import fits_broadcast
 from gridspark.sources import schemas
 from gridspark.sources.bronze import BronzeTable, as_bronze
 from gridspark.storage.catalog import MARTS, RAW, STAGING, Target
@@ -25,7 +26,11 @@ def publish_silver(
         bronze = target.register_table(RAW, "price_and_demand", schemas.BRONZE, bronze_path)
     query = silver.clean_sql(bronze, strict)
     if screened:
-        is_listed = f"region_id IN (SELECT region_id FROM {target.name(MARTS, regions.NAME)})"
+        dimension = target.name(MARTS, regions.NAME)
+        # A shuffled join would sort each region's whole series in one task, on every read.
+        is_small = fits_broadcast(target.spark.table(dimension).select("region_id"))
+        hint = "/*+ BROADCAST(listed) */ " if is_small else ""
+        is_listed = f"region_id IN (SELECT {hint}region_id FROM {dimension} listed)"
         query = f"SELECT * FROM ({query}) WHERE settlement_ts IS NOT NULL AND {is_listed}"
     return target.publish_view(STAGING, silver.NAME, query)
 

@@ -28,8 +28,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self._table = table
         self._key = list(key)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self._is_small = size_in_bytes(table) <= int(limit)
+        self._is_small = fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to the table: inner, left, left_semi or left_anti."""
@@ -58,6 +57,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table, measured now, is under `spark.gridspark.broadcast.maxBytes`."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return size_in_bytes(table) <= int(limit)
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the rows, counted from their values."""
     sizes = [_value_size(F.col(field.name), field.dataType) for field in rows.schema]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gridspark.sources.literals import empty_frame
 from gridspark.storage import external, files
+from gridspark.storage.partitioned import write_unsorted
 from gridspark.storage.versions import VersionedFolder
 
 # A partition that has been appended to this often is rewritten as one folder.
@@ -37,6 +38,13 @@ class Partitioning:
             return rows
         return rows.hint("rebalance", self.name).sortWithinPartitions(self.name, *rows.columns[:2])
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the rows as Parquet into their folders under a path."""
+        if self.gather:
+            self.arrange(rows).write.parquet(path, partitionBy=self.name)
+        else:
+            write_unsorted(self.arrange(rows), path, self.name)
+
 
 def by_month(column: str) -> Partitioning:
     """One partition per calendar month of a date or timestamp column."""
@@ -187,11 +195,11 @@ class Table:
         return [folder for label in sorted(labels) for folder in stored.get(label, [])]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        rows, label = rows.select(*self.schema.names), None
+        rows, version = rows.select(*self.schema.names), self.folder.new_version()
         if self.partitioning:
-            rows, label = self.partitioning.arrange(rows), self.partitioning.name
-        version = self.folder.new_version()
-        rows.write.parquet(self.folder.path(version), partitionBy=label)
+            self.partitioning.write(rows, self.folder.path(version))
+        else:
+            rows.write.parquet(self.folder.path(version))
         return self._contents(version)
 
     def _contents(self, version: str) -> dict[str, list[str]]:
