@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.models import silver
+from gridspark.plans import ingest
 from gridspark.plans.production import Lakehouse
 from gridspark.sources.bronze import BronzeTable, import_archive
 from gridspark.storage.catalog import Target
 from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
-from tests.rows import bronze, catalog, feed_file, line, plan_of, values
+from tests.rows import bronze, catalog, feed_file, line, plan_of, responses, values
 from tests.workload import workload_of
 
 START = datetime(2024, 1, 1)
@@ -47,3 +48,10 @@ def test_the_silver_view_is_not_shuffled_by_region(spark, folder, setting):
     view = spark.table(target.name("staging", silver.NAME))
     assert "hashpartitioning" not in plan_of(view)
     assert values(view, silver.PRICE) == [10.0, 20.0]
+
+
+def test_a_daily_refresh_does_not_sort_bronze(spark, folder):
+    import_archive(bronze(spark, LINES), folder)
+    log = responses(spark, *FILES)
+    assert_bronze_is_not_sorted(spark, lambda: ingest.daily_refresh(log, folder))
+    assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0]
