@@ -55,3 +55,10 @@ def test_a_daily_refresh_does_not_sort_bronze(spark, folder):
     log = responses(spark, *FILES)
     assert_bronze_is_not_sorted(spark, lambda: ingest.daily_refresh(log, folder))
     assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0]
+
+
+def test_a_refresh_by_region_does_not_sort_bronze(spark, folder):
+    import_archive(bronze(spark, [*LINES, line("VIC1", START, 5.0)]), folder)
+    log = responses(spark, *FILES)
+    assert_bronze_is_not_sorted(spark, lambda: ingest.daily_refresh(log, folder, by_region=True))
+    assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0, 5.0]
