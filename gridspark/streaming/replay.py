@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import epoch_seconds, parse_iso
 from gridspark.storage import files
+from gridspark.storage.partitioned import write_unsorted
 from gridspark.storage.scratch import scratch_folder
 from gridspark.streaming.job import StreamJob, read_feed
 
@@ -26,7 +27,7 @@ class Recording:
         self._table = table
         self._folder = scratch_folder(self._spark, "replay")
         numbered = rows.withColumn("instalment", _instalment(rows, table, instalments))
-        numbered.write.partitionBy("instalment").parquet(f"{self._folder}/waiting")
+        write_unsorted(numbered, f"{self._folder}/waiting", "instalment")
         files.make_folder(self._spark, f"{self._folder}/inbox")
 
     def stream(self) -> DataFrame:

@@ -11,6 +11,8 @@ from gridspark.plans.production import Lakehouse
 from gridspark.sources.bronze import BronzeTable, import_archive
 from gridspark.storage.catalog import Target
 from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
+from gridspark.streaming.bronze import FeedToBronze
+from gridspark.streaming.replay import replay
 from tests.rows import bronze, catalog, feed_file, line, plan_of, responses, values
 from tests.workload import workload_of
 
@@ -62,3 +64,11 @@ def test_a_refresh_by_region_does_not_sort_bronze(spark, folder):
     log = responses(spark, *FILES)
     assert_bronze_is_not_sorted(spark, lambda: ingest.daily_refresh(log, folder, by_region=True))
     assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0, 5.0]
+
+
+def test_a_replayed_feed_sorts_neither_its_bodies_nor_their_lines(spark, folder):
+    tables = {"feed_responses": responses(spark, *FILES)}
+    workload = workload_of(spark, lambda: replay(lambda: FeedToBronze(spark, folder), tables))
+    assert workload.sorts_before_writing("/waiting", "body") == []
+    assert workload.sorts_before_writing("/bronze", "_source_url") == []
+    assert values(FeedToBronze(spark, folder).result(), "rrp_sum") == [3.0, 3.0]
