@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.models import silver
 from gridspark.plans import ingest
+from gridspark.plans.backfill import Backfill
 from gridspark.plans.production import Lakehouse
 from gridspark.sources.bronze import BronzeTable, import_archive
 from gridspark.storage.catalog import Target
@@ -72,3 +73,9 @@ def test_a_replayed_feed_sorts_neither_its_bodies_nor_their_lines(spark, folder)
     assert workload.sorts_before_writing("/waiting", "body") == []
     assert workload.sorts_before_writing("/bronze", "_source_url") == []
     assert values(FeedToBronze(spark, folder).result(), "rrp_sum") == [3.0, 3.0]
+
+
+def test_a_backfill_does_not_sort_bronze(spark, folder):
+    backfill = Backfill(responses(spark, *FILES), folder)
+    assert_bronze_is_not_sorted(spark, backfill.run)
+    assert values(backfill.report(), "row_count") == [2, 2]
