@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.models import silver
-from gridspark.plans import ingest
+from gridspark.plans import compaction, ingest
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.production import Lakehouse
 from gridspark.sources.bronze import BronzeTable, import_archive
@@ -79,3 +79,9 @@ def test_a_backfill_does_not_sort_bronze(spark, folder):
     backfill = Backfill(responses(spark, *FILES), folder)
     assert_bronze_is_not_sorted(spark, backfill.run)
     assert values(backfill.report(), "row_count") == [2, 2]
+
+
+def test_compaction_does_not_sort_the_rows_that_it_keeps(spark, folder):
+    archive = bronze(spark, [*LINES, line("NSW1", START, 5.0, downloaded="2024-01-02T20:00:00")])
+    assert_bronze_is_not_sorted(spark, lambda: compaction.compact(archive, folder))
+    assert values(BronzeTable(spark, folder).read(), "rrp") == [10.0, 20.0]
