@@ -10,7 +10,10 @@ from gridspark.storage.scratch import materialize
 
 def newest_deliveries(archive: DataFrame) -> DataFrame:
     """The rows of each file's newest delivery, unchanged."""
-    newest = archive.groupBy(*FILE_KEY).agg(F.max("_ingested_at").alias("_ingested_at"))
+    # The maximum of a text is found by sorting, so the lines are cut to their deliveries first.
+    # Those are stored, or Spark would drop that step as having no effect on a maximum.
+    deliveries = materialize(archive.select(*DELIVERY_KEY).distinct())
+    newest = deliveries.groupBy(*FILE_KEY).agg(F.max("_ingested_at").alias("_ingested_at"))
     return lookup_join(archive, materialize(newest), DELIVERY_KEY, "left_semi")
 
 

@@ -69,4 +69,4 @@ def _write(rows: DataFrame, path: str, partitioning: Partitioning) -> None:
     if rows.isEmpty():
         rows.write.parquet(path)
     else:
-        partitioning.arrange(rows).write.parquet(path, partitionBy=partitioning.name)
+        partitioning.write(rows, path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.models import silver
-from gridspark.plans import compaction, ingest
+from gridspark.plans import compaction, export, ingest
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.production import Lakehouse
 from gridspark.sources.bronze import BronzeTable, import_archive
@@ -85,3 +85,19 @@ def test_compaction_does_not_sort_the_rows_that_it_keeps(spark, folder):
     archive = bronze(spark, [*LINES, line("NSW1", START, 5.0, downloaded="2024-01-02T20:00:00")])
     assert_bronze_is_not_sorted(spark, lambda: compaction.compact(archive, folder))
     assert values(BronzeTable(spark, folder).read(), "rrp") == [10.0, 20.0]
+
+
+def test_an_export_does_not_sort_bronze(spark, folder):
+    archive, regions = bronze(spark, LINES), catalog(spark, {"NSW1": "East"})
+    assert_bronze_is_not_sorted(spark, lambda: export.export(archive, regions, folder))
+    assert values(spark.read.parquet(f"{folder}/bronze"), "rrp") == [10.0, 20.0]
+
+
+def test_the_newest_deliveries_are_found_without_sorting_lines(spark, folder, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    older = line("NSW1", START, 5.0, downloaded="2024-01-02T20:00:00")
+    bronze(spark, [*LINES, older]).write.parquet(folder)
+    archive = spark.read.parquet(folder)
+    inputs = workload_of(spark, lambda: compaction.newest_deliveries(archive)).sorted_inputs()
+    assert [step for step in inputs if folder in step] == []
+    assert values(compaction.newest_deliveries(archive), "rrp") == [10.0, 20.0]
