@@ -9,6 +9,7 @@ from gridspark.models import silver
 from gridspark.plans import compaction, export, ingest
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.production import Lakehouse
+from gridspark.sources import feed
 from gridspark.sources.bronze import BronzeTable, import_archive
 from gridspark.storage.catalog import Target
 from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
@@ -101,3 +102,12 @@ def test_the_newest_deliveries_are_found_without_sorting_lines(spark, folder, se
     inputs = workload_of(spark, lambda: compaction.newest_deliveries(archive)).sorted_inputs()
     assert [step for step in inputs if folder in step] == []
     assert values(compaction.newest_deliveries(archive), "rrp") == [10.0, 20.0]
+
+
+def test_pulled_files_are_loaded_without_sorting_their_lines(spark, folder, tmp_path):
+    for region, month, _, body in FILES:
+        (tmp_path / (feed.FILE_NAME % (month, region))).write_text(body)
+    as_of = datetime(2024, 2, 1).date()
+    pulled = ingest.pull(spark, tmp_path.as_uri(), str(tmp_path / "landing"), 2, as_of, ["NSW1"])
+    assert_bronze_is_not_sorted(spark, lambda: ingest.ingest(pulled, folder, as_of=as_of))
+    assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0]
