@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.models import silver
-from gridspark.plans import compaction, export, ingest
+from gridspark.plans import build, compaction, export, ingest
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.production import Lakehouse
 from gridspark.sources import feed
@@ -111,3 +111,7 @@ def test_pulled_files_are_loaded_without_sorting_their_lines(spark, folder, tmp_
     pulled = ingest.pull(spark, tmp_path.as_uri(), str(tmp_path / "landing"), 2, as_of, ["NSW1"])
     assert_bronze_is_not_sorted(spark, lambda: ingest.ingest(pulled, folder, as_of=as_of))
     assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0]
+
+
+def test_the_change_check_does_not_sort_bronze(spark, folder):
+    assert_bronze_is_not_sorted(spark, lambda: build.ci_build(responses(spark, *FILES), folder))
