@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridspark.storage import external
+from gridspark.storage.partitioned import write_unsorted
 from gridspark.storage.versions import VersionedFolder
 
 
@@ -18,10 +19,12 @@ class Draft:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store one table of the release and return it as read back."""
         path = self._folder.path(f"{self._version}/{name}")
-        # The folders are named after a copy, so that the column itself stays in the files.
-        label = partition_by and f"by_{partition_by}"
-        labelled = rows.withColumn(label, rows[partition_by]) if label else rows
-        labelled.write.parquet(path, partitionBy=label)
+        if partition_by:
+            # The folders are named after a copy, so that the column itself stays in the files.
+            label = f"by_{partition_by}"
+            write_unsorted(rows.withColumn(label, rows[partition_by]), path, label)
+        else:
+            rows.write.parquet(path)
         self._schemas[name] = rows.schema.jsonValue()
         return _read(rows.sparkSession, path, rows.schema)
 

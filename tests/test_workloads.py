@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.models import silver
-from gridspark.plans import build, compaction, export, ingest
+from gridspark.plans import build, compaction, export, ingest, release
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.production import Lakehouse
 from gridspark.sources import feed
@@ -115,3 +115,10 @@ def test_pulled_files_are_loaded_without_sorting_their_lines(spark, folder, tmp_
 
 def test_the_change_check_does_not_sort_bronze(spark, folder):
     assert_bronze_is_not_sorted(spark, lambda: build.ci_build(responses(spark, *FILES), folder))
+
+
+def test_the_quick_start_sorts_neither_bronze_nor_silver(spark, folder):
+    log, regions = responses(spark, *FILES), catalog(spark, {"NSW1": "East"})
+    workload = workload_of(spark, lambda: release.quick_start(log, regions, folder))
+    assert workload.sorts_before_writing("/bronze", "_source_url") == []
+    assert workload.sorts_before_writing(f"/{silver.NAME}") == []
