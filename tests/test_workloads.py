@@ -122,3 +122,8 @@ def test_the_quick_start_sorts_neither_bronze_nor_silver(spark, folder):
     workload = workload_of(spark, lambda: release.quick_start(log, regions, folder))
     assert workload.sorts_before_writing("/bronze", "_source_url") == []
     assert workload.sorts_before_writing(f"/{silver.NAME}") == []
+
+
+def test_ingestion_does_not_sort_the_parsed_lines(spark, folder):
+    assert_bronze_is_not_sorted(spark, lambda: ingest.ingest(responses(spark, *FILES), folder))
+    assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0]
