@@ -127,3 +127,9 @@ def test_the_quick_start_sorts_neither_bronze_nor_silver(spark, folder):
 def test_ingestion_does_not_sort_the_parsed_lines(spark, folder):
     assert_bronze_is_not_sorted(spark, lambda: ingest.ingest(responses(spark, *FILES), folder))
     assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0, 1.0, 2.0, 2.0]
+
+
+def test_a_release_does_not_sort_silver(spark, folder):
+    archive, regions = bronze(spark, LINES), catalog(spark, {"NSW1": "East"})
+    workload = workload_of(spark, lambda: release.release(archive, regions, folder))
+    assert workload.sorts_before_writing(f"/{silver.NAME}") == []
