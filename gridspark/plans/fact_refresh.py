@@ -68,10 +68,15 @@ class IncrementalFact:
     def _known_files(self, arrivals: DataFrame) -> DataFrame:
         """Each file's own month, its `newest` delivery, and whether that `is_new` to the fact."""
         applied = self._applied.read().withColumn("applied_at", F.col("_ingested_at"))
-        known = arrivals.select(*DELIVERY_KEY).unionByName(applied, allowMissingColumns=True)
+        # The maximum of a text is found by sorting, so the lines are cut to their deliveries first.
+        deliveries = arrivals.select(*DELIVERY_KEY).distinct()
+        known = deliveries.unionByName(applied, allowMissingColumns=True)
         year, month = F.substring("source_month", 1, 4), F.substring("source_month", 5, 2)
+        own_month = F.concat_ws("-", year, month, F.lit("01")).try_cast("date")
+        stamp_start = F.format_string("%04d/%02d/", F.year(own_month), F.month(own_month))
         return known.groupBy(*FILE_KEY).agg(
-            F.concat_ws("-", year, month, F.lit("01")).try_cast("date").alias("settlement_month"),
+            own_month.alias("settlement_month"),
+            F.when(own_month.isNotNull(), stamp_start).alias("stamp_start"),
             F.max("_ingested_at").alias("newest"),
             (~F.max("_ingested_at").eqNullSafe(F.max("applied_at"))).alias("is_new"),
         )
@@ -82,7 +87,10 @@ def _is_own_line() -> Column:
     year = F.substring_index("settlementdate", "/", 1).try_cast("int")
     month = F.substring_index(F.substring_index("settlementdate", "/", 2), "/", -1).try_cast("int")
     in_month = (year == F.year("settlement_month")) & (month == F.month("settlement_month"))
-    return F.coalesce((F.col("region") == F.col("region_id")) & in_month, F.lit(False))
+    # Nearly all stamps are padded, and need not be taken apart.
+    starts_alike = F.col("settlementdate").startswith(F.col("stamp_start"))
+    is_own = (F.col("region") == F.col("region_id")) & (starts_alike | in_month)
+    return F.coalesce(is_own, F.lit(False))
 
 
 def _own_lines(archive: DataFrame, files: DataFrame) -> DataFrame:

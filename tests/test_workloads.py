@@ -5,9 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from gridspark.models import silver
+from gridspark.models import fact, silver
 from gridspark.plans import build, compaction, export, ingest, release
 from gridspark.plans.backfill import Backfill
+from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.production import Lakehouse
 from gridspark.sources import feed
 from gridspark.sources.bronze import BronzeTable, import_archive
@@ -15,6 +16,7 @@ from gridspark.storage.catalog import Target
 from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
 from gridspark.streaming.bronze import FeedToBronze
 from gridspark.streaming.replay import replay
+from tests.compare import assert_same_rows
 from tests.rows import bronze, catalog, feed_file, line, plan_of, responses, values
 from tests.workload import workload_of
 
@@ -133,3 +135,13 @@ def test_a_release_does_not_sort_silver(spark, folder):
     archive, regions = bronze(spark, LINES), catalog(spark, {"NSW1": "East"})
     workload = workload_of(spark, lambda: release.release(archive, regions, folder))
     assert workload.sorts_before_writing(f"/{silver.NAME}") == []
+
+
+def test_a_fact_refresh_finds_the_newest_deliveries_without_sorting_lines(spark, folder, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    stamps = ["2024/01/16 08:00:00", "2024/1/17 8:00:00", "2024/10/01 08:00:00", "2024/01/", None]
+    bronze(spark, [line("NSW1", stamp, 7.0) for stamp in stamps]).write.parquet(f"{folder}/archive")
+    archive, gold = spark.read.parquet(f"{folder}/archive"), IncrementalFact(spark, folder)
+    inputs = workload_of(spark, lambda: gold.refresh(archive)).sorted_inputs()
+    assert [step for step in inputs if f"{folder}/archive" in step] == []
+    assert_same_rows(gold.fact.read(), fact.energy_cost(silver.clean(archive)))
