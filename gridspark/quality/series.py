@@ -11,20 +11,33 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import DAY_SECONDS, epoch_seconds, from_epoch_seconds
 from gridspark.market import INTERVAL_SECONDS, INTERVALS_PER_DAY
-from gridspark.models.silver import DEMAND, INTERVAL_KEY, PRICE
+from gridspark.models.silver import DEMAND, PRICE
+from gridspark.operators.crowding import CROWDED_ROWS, split_crowded
 
+_DAY_KEY = ["region_id", "settlement_date"]
 _WORD_BITS = 64
 
 
-def repeated_intervals(rows: DataFrame) -> DataFrame:
-    """The intervals held more than once, and whether their rows disagree or are mere copies."""
+def repeated_intervals(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The intervals held more than once, and whether their rows disagree or are mere copies.
+
+    Most intervals are held once, so aggregating before a shuffle would only widen their rows. A
+    region's day is therefore shuffled once, as it is, unless it has more than `crowded_rows`.
+    """
+    ordinary, crowded = split_crowded(rows, _DAY_KEY, crowded_rows)
+    held = F.count("*").over(Window.partitionBy(*_DAY_KEY, "settlement_ts"))
+    repeated = ordinary.repartition(*_DAY_KEY).withColumn("held", held).where("held > 1")
+    return _repeats(repeated).union(_repeats(crowded))
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
     differs = (F.min(PRICE) < F.max(PRICE)) | (F.min(DEMAND) < F.max(DEMAND))
-    intervals = rows.groupBy(*INTERVAL_KEY).agg(
+    intervals = rows.groupBy(*_DAY_KEY, "settlement_ts").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("ingested_at").alias("n_downloads"),
         differs.alias("is_conflict"),
     )
-    return intervals.where(F.col("n_records") > 1)
+    return intervals.where(F.col("n_records") > 1).drop("settlement_date")
 
 
 def interval_gaps(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs sort and shuffle no more than they must, so that tasks stay small as tables grow."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from gridspark.plans import build, compaction, export, ingest, release
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.production import Lakehouse
+from gridspark.quality.series import repeated_intervals
 from gridspark.sources import feed
 from gridspark.sources.bronze import BronzeTable, import_archive
 from gridspark.storage.catalog import Target
@@ -17,7 +18,7 @@ from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
 from gridspark.streaming.bronze import FeedToBronze
 from gridspark.streaming.replay import replay
 from tests.compare import assert_same_rows
-from tests.rows import bronze, catalog, feed_file, line, plan_of, responses, values
+from tests.rows import bronze, catalog, feed_file, line, plan_of, responses, usable, values
 from tests.workload import workload_of
 
 START = datetime(2024, 1, 1)
@@ -145,3 +146,25 @@ def test_a_fact_refresh_finds_the_newest_deliveries_without_sorting_lines(spark,
     inputs = workload_of(spark, lambda: gold.refresh(archive)).sorted_inputs()
     assert [step for step in inputs if f"{folder}/archive" in step] == []
     assert_same_rows(gold.fact.read(), fact.energy_cost(silver.clean(archive)))
+
+
+def hourly_lines(count):
+    return [line("NSW1", START + timedelta(hours=hour), 1.0) for hour in range(count)]
+
+
+def versions_of_one_interval(count):
+    return [line("VIC1", START, float(n), downloaded=f"2024-02-0{n % 3 + 1}") for n in range(count)]
+
+
+def test_repeated_intervals_are_found_with_one_shuffle(spark):
+    rows, found = usable(spark, hourly_lines(480) + hourly_lines(1)), []
+    workload = workload_of(spark, lambda: found.extend(values(repeated_intervals(rows))))
+    assert found == [("NSW1", START, 2, 1, False)]
+    assert workload.shuffled_rows < 1.25 * 480
+
+
+def test_repeats_on_a_crowded_day_are_counted_before_any_shuffle(spark):
+    rows, found = usable(spark, hourly_lines(1) * 2 + versions_of_one_interval(3000)), []
+    workload = workload_of(spark, lambda: found.extend(values(repeated_intervals(rows, 100))))
+    assert found == [("NSW1", START, 2, 1, False), ("VIC1", START, 3000, 3, True)]
+    assert workload.shuffled_rows < 1000
