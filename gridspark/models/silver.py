@@ -11,6 +11,7 @@ from gridspark.functions.numbers import finite_sql, is_finite
 from gridspark.functions.stamps import parse_stamp, parse_stamp_once, stamp_once_sql
 from gridspark.functions.tariff import band_sql, spike_sql
 from gridspark.models.regions import with_catalog_flag
+from gridspark.operators.crowding import CROWDED_ROWS, split_crowded
 from gridspark.operators.latest import keep_greatest
 
 NAME = "stg_price_and_demand"
@@ -100,8 +101,25 @@ def current(silver: DataFrame) -> DataFrame:
     Stamps are whole seconds, so from here on a region has at most 86,400 rows a day, however
     often its files were downloaded. That bounds every window over a region's day, week or month.
     """
-    versions = usable(silver).select(*INTERVAL_KEY, PRICE, DEMAND, "ingested_at")
-    return with_derived(keep_greatest(versions, INTERVAL_KEY, VERSION_ORDER))
+    return with_derived(keep_greatest(_versions(silver), INTERVAL_KEY, VERSION_ORDER))
+
+
+def current_by_date(silver: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """`current` in the order of date, region and stamp, with one shuffle for both.
+
+    That shuffle brings all versions of an interval to one task. So where a region's day has more
+    than `crowded_rows`, they are reduced beforehand, in the tasks that read them.
+    """
+    day = ["settlement_date", "region_id"]
+    key = [*day, "settlement_ts"]
+    versions = _versions(silver).withColumn("settlement_date", F.to_date("settlement_ts"))
+    ordinary, crowded = split_crowded(versions, day, crowded_rows)
+    versions = ordinary.unionByName(keep_greatest(crowded, key, VERSION_ORDER))
+    return with_derived(keep_greatest(versions.repartitionByRange(*key), key, VERSION_ORDER))
+
+
+def _versions(silver: DataFrame) -> DataFrame:
+    return usable(silver).select(*INTERVAL_KEY, PRICE, DEMAND, "ingested_at")
 
 
 def with_derived(intervals: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class CurrentIntervals:
             "message_id": F.lit(None).cast("long"),
             "known_at": parse_iso(F.col("ingested_at")),
         }
-        self.table.overwrite(silver.current(silver_rows).withColumns(origin))
+        self.table.overwrite_gathered(silver.current_by_date(silver_rows).withColumns(origin))
 
     def merge(self, messages: DataFrame) -> set[str]:
         """Upsert the messages, and return the dates that were rewritten.
@@ -57,8 +57,9 @@ class CurrentIntervals:
         # A tie with a downloaded row, which has no message id, goes to the stored row.
         wins_tie = (published == known) & (F.col("message_id") > F.col("old.message_id"))
         action = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
+        # Stored intervals compress so well that Spark would broadcast millions of them.
         return (
-            incoming.join(stored, INTERVAL_KEY, "left")
+            incoming.join(stored.hint("merge"), INTERVAL_KEY, "left")
             .where(known.isNull() | (published > known) | wins_tie)
             .withColumns({"merge_action": action, "known_at": published})
             .select(*self.table.schema.names)

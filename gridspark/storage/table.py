@@ -1,7 +1,7 @@
 """A partitioned Parquet table whose every change takes effect at once, or not at all."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,6 +134,10 @@ class Table:
         """Replace the whole table."""
         self._commit(self._write(rows), **notes)
 
+    def overwrite_gathered(self, rows: DataFrame, **notes) -> None:
+        """`overwrite` without a shuffle, for rows that already lie together by partition."""
+        self._commit(self._write(rows, replace(self.partitioning, gather=False)), **notes)
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Make the named partitions hold their share of `rows`, which may be nothing.
 
@@ -194,10 +198,10 @@ class Table:
         labels = stored if partitions is None else partitions
         return [folder for label in sorted(labels) for folder in stored.get(label, [])]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, layout: Partitioning | None = None) -> dict[str, list[str]]:
         rows, version = rows.select(*self.schema.names), self.folder.new_version()
-        if self.partitioning:
-            self.partitioning.write(rows, self.folder.path(version))
+        if layout := layout or self.partitioning:
+            layout.write(rows, self.folder.path(version))
         else:
             rows.write.parquet(self.folder.path(version))
         return self._contents(version)

@@ -10,6 +10,7 @@ from gridspark.plans import build, compaction, export, ingest, release
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
 from gridspark.plans.production import Lakehouse
+from gridspark.plans.upsert import CurrentIntervals
 from gridspark.quality.series import repeated_intervals
 from gridspark.sources import feed
 from gridspark.sources.bronze import BronzeTable, import_archive
@@ -168,3 +169,19 @@ def test_repeats_on_a_crowded_day_are_counted_before_any_shuffle(spark):
     workload = workload_of(spark, lambda: found.extend(values(repeated_intervals(rows, 100))))
     assert found == [("NSW1", START, 2, 1, False), ("VIC1", START, 3000, 3, True)]
     assert workload.shuffled_rows < 1000
+
+
+def test_current_intervals_are_chosen_and_stored_with_one_shuffle(spark, folder):
+    lines = [*hourly_lines(480), line("NSW1", START, 0.5, downloaded="2024-02-03T20:00:00")]
+    intervals = CurrentIntervals(spark, folder)
+    workload = workload_of(spark, lambda: intervals.rebuild(usable(spark, lines)))
+    assert values(intervals.read(), silver.PRICE) == [0.5] + [1.0] * 479
+    assert len(intervals.table.partitions) == 20
+    assert workload.shuffled_rows < 1.25 * 480
+
+
+def test_versions_on_a_crowded_day_are_reduced_before_any_shuffle(spark):
+    rows, found = usable(spark, hourly_lines(30) + versions_of_one_interval(3000)), []
+    workload = workload_of(spark, lambda: found.extend(values(silver.current_by_date(rows, 100))))
+    assert found == values(silver.current(rows))
+    assert workload.shuffled_rows < 1000
