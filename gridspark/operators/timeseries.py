@@ -7,11 +7,16 @@ neighbouring block needs to that block as well.
 
 from collections.abc import Callable, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspark.functions.stamps import DAY_SECONDS, epoch_seconds, shift
 
+_STRETCH_BLOCKS = 8
+
 
 def with_nearby(
     intervals: DataFrame,
@@ -78,28 +83,49 @@ def with_trailing(
     A sliding frame would aggregate the whole period again for every row. With blocks as long as
     the period, a row's period is the head of its own block plus the tail of the block before.
     Each is a running aggregate, so the cost per row is constant.
+
+    A stretch of several blocks is worked on together, so only its last block is shuffled twice.
+    All columns travel with their rows, so leave out those that are not needed. The values are whole
+    or floating-point numbers, and nulls among them are skipped.
     """
     span = days * DAY_SECONDS
-    second, is_own = F.col("_second"), F.col("_ahead") == 0
+    measures, summed = {**maxima, **sums}, set(sums)
+    results = intervals.agg(
+        *((F.sum if name in summed else F.max)(of).alias(name) for name, of in measures.items())
+    ).schema
+
+    def aggregate(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("_second")
+        seconds = rows["_second"].to_numpy()
+        blocks = seconds // span
+        cuts = np.flatnonzero(np.diff(blocks)) + 1
+        first = np.searchsorted(seconds, seconds - span, side="right")
+        for name in results.names:
+            present = rows[name].is_valid().to_numpy()
+            if not present.any():
+                continue
+            combine, filler = (np.add, 0) if name in summed else (np.maximum, pc.min(rows[name]))
+            parts = np.split(rows[name].fill_null(filler).to_numpy(), cuts)
+            with np.errstate(over="ignore", invalid="ignore"):
+                heads = np.concatenate([combine.accumulate(part) for part in parts])
+                tails = np.concatenate([combine.accumulate(part[::-1])[::-1] for part in parts])
+                totals = np.where(blocks[first] < blocks, combine(heads, tails[first]), heads)
+            so_far = np.cumsum(present)
+            column = pa.array(totals, mask=so_far == (so_far - present)[first])
+            rows = rows.set_column(rows.schema.get_field_index(name), name, column)
+        borrowed = np.searchsorted(blocks, key[-1].as_py() * _STRETCH_BLOCKS)
+        return rows.slice(borrowed).drop_columns(["_second", "_stretch"])
+
+    second, stretch = epoch_seconds(F.col("settlement_ts")), ["region_id", "_stretch"]
+    needed_in = [F.floor((second + ahead) / (span * _STRETCH_BLOCKS)) for ahead in (0, span)]
     placed = (
-        intervals.withColumn("_second", epoch_seconds(F.col("settlement_ts")))
-        .withColumn("_ahead", F.explode(F.lit([0, 1])))
-        .withColumn("_block", F.floor(second / span) + F.col("_ahead"))
-        # The row exactly one period earlier sorts just before this one, outside of the tail.
-        .withColumn("_place", 2 * F.pmod(second, span) - F.col("_ahead"))
+        intervals.withColumn("_stretch", F.explode(F.array_distinct(F.array(*needed_in))))
+        .repartition(*stretch)
+        .withColumns({field.name: measures[field.name].cast(field.dataType) for field in results})
+        .withColumn("_second", second)
     )
-    block = Window.partitionBy("region_id", "_block").rowsBetween(Window.unboundedPreceding, 0)
-    head, tail = block.orderBy(F.asc("_place")), block.orderBy(F.desc("_place"))
-
-    def halves(aggregate, value: Column) -> tuple[Column, Column]:
-        own, earlier = aggregate(F.when(is_own, value)), aggregate(F.when(~is_own, value))
-        return own.over(head), earlier.over(tail)
-
-    columns = {name: F.greatest(*halves(F.max, value)) for name, value in maxima.items()}
-    for name, value in sums.items():
-        own, earlier = halves(F.sum, value)
-        columns[name] = own + F.coalesce(earlier, F.lit(0))
-    return placed.withColumns(columns).where(is_own).drop("_second", "_ahead", "_block", "_place")
+    schema = placed.drop("_second", "_stretch").schema.toNullable()
+    return placed.groupBy(*stretch).applyInArrow(aggregate, schema)
 
 
 def run_start(time: str, continues: Column, in_order: WindowSpec) -> Column:

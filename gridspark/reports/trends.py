@@ -17,7 +17,8 @@ def rolling_week(intervals: DataFrame) -> DataFrame:
         "price_sum": F.col(PRICE),
         "spikes_7d": F.col("is_price_spike").cast("int"),
     }
-    return with_trailing(intervals, 7, sums, {"max_price_7d": F.col(PRICE)}).select(
+    prices = intervals.select(*INTERVAL_KEY, PRICE, "is_price_spike")
+    return with_trailing(prices, 7, sums, {"max_price_7d": F.col(PRICE)}).select(
         *INTERVAL_KEY,
         "intervals_7d",
         (F.col("price_sum") / F.col("intervals_7d")).alias("avg_price_7d"),

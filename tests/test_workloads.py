@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.models import fact, silver
+from gridspark.operators.timeseries import with_trailing
 from gridspark.plans import build, compaction, export, ingest, release
 from gridspark.plans.backfill import Backfill
 from gridspark.plans.fact_refresh import IncrementalFact
@@ -19,7 +20,7 @@ from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
 from gridspark.streaming.bronze import FeedToBronze
 from gridspark.streaming.replay import replay
 from tests.compare import assert_same_rows
-from tests.rows import bronze, catalog, feed_file, line, plan_of, responses, usable, values
+from tests.rows import bronze, catalog, feed_file, frame, line, plan_of, responses, usable, values
 from tests.workload import workload_of
 
 START = datetime(2024, 1, 1)
@@ -185,3 +186,22 @@ def test_versions_on_a_crowded_day_are_reduced_before_any_shuffle(spark):
     workload = workload_of(spark, lambda: found.extend(values(silver.current_by_date(rows, 100))))
     assert found == values(silver.current(rows))
     assert workload.shuffled_rows < 1000
+
+
+def test_trailing_aggregates_cross_stretches_and_shuffle_few_rows_twice(spark):
+    epoch = datetime(1970, 1, 1)
+    hours = [hour for hour in range(-500, 700) if not 150 < hour < 230]
+    series = {h: None if h % 7 == 0 or 300 < h < 340 else h * 37 % 101 - 90.0 for h in hours}
+    rows = frame(
+        spark,
+        [("NSW1", epoch + timedelta(hours=hour), value) for hour, value in series.items()],
+        "region_id string, settlement_ts timestamp_ntz, value double",
+    )
+    trailing, found = with_trailing(rows, 1, {"sum": F.col("value")}, {"max": F.col("value")}), []
+    workload = workload_of(spark, lambda: found.extend(values(trailing)))
+    periods = (
+        [series[h] for h in range(hour - 23, hour + 1) if series.get(h) is not None]
+        for hour in hours
+    )
+    assert [row[3:] for row in found] == [(max(p), sum(p)) if p else (None, None) for p in periods]
+    assert workload.shuffled_rows < 1.25 * len(series)
