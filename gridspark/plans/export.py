@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.numbers import finite_sum
 from gridspark.models import fact, silver
+from gridspark.sources.bronze import month_count
 from gridspark.storage import files
 from gridspark.storage.table import Partitioning, by_month, by_source_month
 
@@ -26,7 +27,7 @@ def export(bronze: DataFrame, catalog: DataFrame, folder: str) -> None:
     spark = bronze.sparkSession
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     staging, previous = f"{folder}/_staging/{run}", f"{folder}/_previous/{run}"
-    _write(bronze, f"{staging}/bronze", by_source_month())
+    _write(bronze, f"{staging}/bronze", by_source_month(), month_count(bronze))
     _write(fact.energy_cost(silver.clean(bronze)), f"{staging}/fact", by_month("settlement_month"))
     catalog.write.parquet(f"{staging}/dimension")
     files.create_text(spark, f"{staging}/{READY}", f"{run}\n")
@@ -64,9 +65,9 @@ def export_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
-def _write(rows: DataFrame, path: str, partitioning: Partitioning) -> None:
+def _write(rows: DataFrame, path: str, partitioning: Partitioning, folder_count: int = 0) -> None:
     # A partitioned write of no rows leaves no file, and so nothing to tell a reader the columns.
     if rows.isEmpty():
         rows.write.parquet(path)
     else:
-        partitioning.write(rows, path)
+        partitioning.write(rows, path, folder_count)

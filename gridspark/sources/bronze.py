@@ -41,10 +41,19 @@ class BronzeTable(Table):
         months = {label.partition("-")[0] for label in partitions}
         return {*partitions, *(own for own in self.partitions if own.partition("-")[0] in months)}
 
+    def most_partitions(self, rows: DataFrame) -> int:
+        """The number of partitions that the months of these rows can have."""
+        return month_count(rows) * self._buckets
+
     def _commit(self, parts: dict[str, list[str]], **notes) -> None:
         super()._commit(parts, buckets=self._buckets, **notes)
 
 
+def month_count(rows: DataFrame) -> int:
+    """The number of requested months that the rows come from."""
+    return rows.select("source_month").distinct().count()
+
+
 def as_bronze(rows: DataFrame) -> DataFrame:
     """Archive rows in the layout of stored bronze."""
     if "extra_columns" in rows.columns:
@@ -55,7 +64,7 @@ def as_bronze(rows: DataFrame) -> DataFrame:
 def import_archive(archive: DataFrame, folder: str) -> BronzeTable:
     """Start a bronze table from rows that were collected elsewhere."""
     table = BronzeTable(archive.sparkSession, folder)
-    table.overwrite(as_bronze(archive))
+    table.overwrite(as_bronze(archive), table.most_partitions(archive))
     return table
 
 

@@ -17,17 +17,22 @@ _BUFFER_BYTES = {
 }
 
 
-def write_unsorted(rows: DataFrame, path: str, partition_by: str) -> None:
+def write_unsorted(rows: DataFrame, path: str, partition_by: str, folder_count: int = 0) -> None:
     """Write Parquet with one folder per value of a column, holding a few megabytes per open file.
 
     A task that meets more folders than it may have open sorts its remaining rows, on disk if need
     be. Spark takes that limit only from the session, so unless the session has one of its own it is
     set for the length of the write.
+
+    `folder_count` is the most folders that the caller expects. If that reaches the limit, the rows
+    are first dealt out by folder in pieces of even size, so that each task meets only a few.
     """
     conf = rows.sparkSession.conf
     before = conf.get(OPEN_FILES_SETTING, None)
     conf.set(OPEN_FILES_SETTING, before or DEFAULT_OPEN_FILES)
     try:
+        if 0 < int(conf.get(OPEN_FILES_SETTING)) <= folder_count:
+            rows = rows.hint("rebalance", partition_by)
         rows.write.options(**_BUFFER_BYTES).parquet(path, partitionBy=partition_by)
     finally:
         if before is None:

@@ -38,12 +38,12 @@ class Partitioning:
             return rows
         return rows.hint("rebalance", self.name).sortWithinPartitions(self.name, *rows.columns[:2])
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write the rows as Parquet into their folders under a path."""
+    def write(self, rows: DataFrame, path: str, folder_count: int = 0) -> None:
+        """Write the rows as Parquet into their folders under a path. See `write_unsorted`."""
         if self.gather:
             self.arrange(rows).write.parquet(path, partitionBy=self.name)
         else:
-            write_unsorted(self.arrange(rows), path, self.name)
+            write_unsorted(self.arrange(rows), path, self.name, folder_count)
 
 
 def by_month(column: str) -> Partitioning:
@@ -130,9 +130,9 @@ class Table:
             return self.folder.root
         return self.folder.path(patterns[0] if len(patterns) == 1 else f"{{{','.join(patterns)}}}")
 
-    def overwrite(self, rows: DataFrame, **notes) -> None:
-        """Replace the whole table."""
-        self._commit(self._write(rows), **notes)
+    def overwrite(self, rows: DataFrame, folder_count: int = 0, **notes) -> None:
+        """Replace the whole table. `folder_count` is the most partitions expected, if known."""
+        self._commit(self._write(rows, folder_count=folder_count), **notes)
 
     def overwrite_gathered(self, rows: DataFrame, **notes) -> None:
         """`overwrite` without a shuffle, for rows that already lie together by partition."""
@@ -198,10 +198,12 @@ class Table:
         labels = stored if partitions is None else partitions
         return [folder for label in sorted(labels) for folder in stored.get(label, [])]
 
-    def _write(self, rows: DataFrame, layout: Partitioning | None = None) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, layout: Partitioning | None = None, folder_count: int = 0
+    ) -> dict[str, list[str]]:
         rows, version = rows.select(*self.schema.names), self.folder.new_version()
         if layout := layout or self.partitioning:
-            layout.write(rows, self.folder.path(version))
+            layout.write(rows, self.folder.path(version), folder_count)
         else:
             rows.write.parquet(self.folder.path(version))
         return self._contents(version)

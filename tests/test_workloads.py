@@ -14,7 +14,7 @@ from gridspark.plans.production import Lakehouse
 from gridspark.plans.upsert import CurrentIntervals
 from gridspark.quality.series import repeated_intervals
 from gridspark.sources import feed
-from gridspark.sources.bronze import BronzeTable, import_archive
+from gridspark.sources.bronze import BronzeTable, as_bronze, import_archive
 from gridspark.storage.catalog import Target
 from gridspark.storage.partitioned import OPEN_FILES_SETTING, write_unsorted
 from gridspark.streaming.bronze import FeedToBronze
@@ -205,3 +205,27 @@ def test_trailing_aggregates_cross_stretches_and_shuffle_few_rows_twice(spark):
     )
     assert [row[3:] for row in found] == [(max(p), sum(p)) if p else (None, None) for p in periods]
     assert workload.shuffled_rows < 1.25 * len(series)
+
+
+@pytest.fixture
+def few_open_files(setting):
+    """A task may keep eight files open, and the tasks after a shuffle are not merged."""
+    setting(OPEN_FILES_SETTING, "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+def year_in_one_split(spark):
+    lines = [line("NSW1", datetime(2023, m, 15), 1.0, month=f"2023{m:02d}") for m in range(1, 13)]
+    return bronze(spark, lines).coalesce(1)
+
+
+def test_an_archive_of_more_folders_than_open_files_is_not_sorted(spark, folder, few_open_files):
+    workload = workload_of(spark, lambda: import_archive(year_in_one_split(spark), folder))
+    assert workload.memory_while_writing("_source_url") == 0
+    assert values(BronzeTable(spark, folder).read()) == values(as_bronze(year_in_one_split(spark)))
+
+
+def test_an_archive_of_few_folders_is_not_shuffled(spark, folder):
+    workload = workload_of(spark, lambda: import_archive(bronze(spark, hourly_lines(480)), folder))
+    tasks = workload.tasks_of("InsertInto", "_source_url")
+    assert {task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks} == {0}

@@ -11,10 +11,26 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Workload:
-    """The plans as they ran, and the number of rows that went into shuffles."""
+    """The plans as they ran, the rows that went into shuffles, and each plan's task metrics."""
 
     plans: list[dict]
     shuffled_rows: int
+    tasks: list[list[dict]]
+
+    def tasks_of(self, *words: str) -> list[dict]:
+        """The task metrics of the plans with a step whose description has all these words."""
+        return [
+            task
+            for plan, tasks in zip(self.plans, self.tasks, strict=True)
+            if any(all(word in node["simpleString"] for word in words) for node in _nodes(plan))
+            for task in tasks
+        ]
+
+    def memory_while_writing(self, *words: str) -> int:
+        """The most bytes that a task took for sorting or grouping while it wrote such files."""
+        tasks = self.tasks_of("InsertInto", *words)
+        writers = (task for task in tasks if task["Output Metrics"]["Records Written"])
+        return max(task["Peak On Heap Execution Memory"] for task in writers)
 
     def sorts_before_writing(self, *words: str) -> list[str]:
         """The sorts in the writing tasks of the writes whose description has all these words."""
@@ -59,7 +75,15 @@ def workload_of(spark: SparkSession, work: Callable[[], object]) -> Workload:
         events = [json.loads(line) for line in Path(folder, "workload").read_bytes().splitlines()]
     plans = {e["executionId"]: e["sparkPlanInfo"] for e in events if "sparkPlanInfo" in e}
     shuffles = (e["Task Metrics"]["Shuffle Write Metrics"] for e in events if "Task Metrics" in e)
-    return Workload(list(plans.values()), sum(s["Shuffle Records Written"] for s in shuffles))
+    shuffled_rows = sum(s["Shuffle Records Written"] for s in shuffles)
+    return Workload(list(plans.values()), shuffled_rows, [_tasks(events, own) for own in plans])
+
+
+def _tasks(events: list[dict], execution: int) -> list[dict]:
+    jobs = (e for e in events if "Stage IDs" in e)
+    own = (job for job in jobs if job["Properties"].get("spark.sql.execution.id") == str(execution))
+    stages = {stage for job in own for stage in job["Stage IDs"]}
+    return [e["Task Metrics"] for e in events if "Task Metrics" in e and e["Stage ID"] in stages]
 
 
 def _nodes(plan: dict, until: str | tuple[str, ...] = ()) -> Iterator[dict]:
