@@ -147,7 +147,8 @@ class Table:
             if not self.exists:
                 self.note(**notes)
             return
-        written = self._write(rows.where(self.partitioning.label.isin(*partitions)))
+        own = rows.where(self.partitioning.label.isin(*partitions))
+        written = self._write(own, folder_count=len(partitions))
         stored = self.folder.current.parts
         untouched = {label: stored[label] for label in stored if label not in partitions}
         self._commit({**untouched, **written}, **notes)

@@ -229,3 +229,15 @@ def test_an_archive_of_few_folders_is_not_shuffled(spark, folder):
     workload = workload_of(spark, lambda: import_archive(bronze(spark, hourly_lines(480)), folder))
     tasks = workload.tasks_of("InsertInto", "_source_url")
     assert {task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks} == {0}
+
+
+def test_a_refresh_of_more_buckets_than_open_files_is_not_sorted(
+    spark, folder, setting, few_open_files
+):
+    setting("spark.sql.files.minPartitionNum", "1")
+    files = [(f"R{number}", month) for number in range(60) for month in ("202401", "202402")]
+    import_archive(bronze(spark, [line(r, START, 5.0, month=m) for r, m in files]), folder)
+    log = responses(spark, *((r, m, 200, feed_file(r, m, 1.0)) for r, m in files[:60]))
+    workload = workload_of(spark, lambda: ingest.daily_refresh(log, folder, by_region=True))
+    assert workload.memory_while_writing("_source_url") == 0
+    assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0] * 60 + [5.0] * 60
