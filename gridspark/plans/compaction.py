@@ -34,7 +34,7 @@ def compact(archive: DataFrame, bronze_folder: str) -> DataFrame:
         )
     )
     newest = lookup_join(archive, files.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-    stored = delivery_totals(import_archive(newest, bronze_folder).read())
+    stored = delivery_totals(import_archive(newest, bronze_folder, files).read())
     return stored.join(files, DELIVERY_KEY).select(
         *DELIVERY_KEY,
         F.col("row_count").alias("rows_kept"),

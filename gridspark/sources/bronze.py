@@ -61,10 +61,13 @@ def as_bronze(rows: DataFrame) -> DataFrame:
     return rows.withColumn("extra_columns", F.lit(None).cast(schemas.EXTRA_COLUMNS_TYPE))
 
 
-def import_archive(archive: DataFrame, folder: str) -> BronzeTable:
-    """Start a bronze table from rows that were collected elsewhere."""
+def import_archive(archive: DataFrame, folder: str, files: DataFrame | None = None) -> BronzeTable:
+    """Start a bronze table from rows that were collected elsewhere.
+
+    Their months are counted first. A stored table of their `files` spares the archive that scan.
+    """
     table = BronzeTable(archive.sparkSession, folder)
-    table.overwrite(as_bronze(archive), table.most_partitions(archive))
+    table.overwrite(as_bronze(archive), table.most_partitions(archive if files is None else files))
     return table
 
 

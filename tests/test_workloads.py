@@ -241,3 +241,15 @@ def test_a_refresh_of_more_buckets_than_open_files_is_not_sorted(
     workload = workload_of(spark, lambda: ingest.daily_refresh(log, folder, by_region=True))
     assert workload.memory_while_writing("_source_url") == 0
     assert values(BronzeTable(spark, folder).read(), "rrp") == [1.0] * 60 + [5.0] * 60
+
+
+def test_a_long_archive_is_compacted_in_two_scans_without_a_sort(
+    spark, tmp_path, setting, few_open_files
+):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    year_in_one_split(spark).write.parquet(str(tmp_path / "archive"))
+    archive, folder = spark.read.parquet(str(tmp_path / "archive")), str(tmp_path / "bronze")
+    workload = workload_of(spark, lambda: compaction.compact(archive, folder))
+    assert workload.memory_while_writing("_source_url") == 0
+    assert sum(str(tmp_path / "archive") in str(plan) for plan in workload.plans) == 2
+    assert values(BronzeTable(spark, folder).read()) == values(as_bronze(archive))
