@@ -6,6 +6,8 @@ Parquet takes ten. Here it keeps a file open for each folder and passes the rows
 
 from pyspark.sql import DataFrame
 
+from gridspark.settings import default_setting
+
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 DEFAULT_OPEN_FILES = 256
 
@@ -27,13 +29,8 @@ def write_unsorted(rows: DataFrame, path: str, partition_by: str, folder_count:
     `folder_count` is the most folders that the caller expects. If that reaches the limit, the rows
     are first dealt out by folder in pieces of even size, so that each task meets only a few.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(OPEN_FILES_SETTING, None)
-    conf.set(OPEN_FILES_SETTING, before or DEFAULT_OPEN_FILES)
-    try:
-        if 0 < int(conf.get(OPEN_FILES_SETTING)) <= folder_count:
+    spark = rows.sparkSession
+    with default_setting(spark, OPEN_FILES_SETTING, DEFAULT_OPEN_FILES):
+        if 0 < int(spark.conf.get(OPEN_FILES_SETTING)) <= folder_count:
             rows = rows.hint("rebalance", partition_by)
         rows.write.options(**_BUFFER_BYTES).parquet(path, partitionBy=partition_by)
-    finally:
-        if before is None:
-            conf.unset(OPEN_FILES_SETTING)

@@ -1,8 +1,11 @@
 """Jobs sort and shuffle no more than they must, so that tasks stay small as tables grow."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from threading import Event
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridspark.models import fact, silver
@@ -253,3 +256,27 @@ def test_a_long_archive_is_compacted_in_two_scans_without_a_sort(
     assert workload.memory_while_writing("_source_url") == 0
     assert sum(str(tmp_path / "archive") in str(plan) for plan in workload.plans) == 2
     assert values(BronzeTable(spark, folder).read()) == values(as_bronze(archive))
+
+
+def test_a_write_keeps_its_open_files_when_an_earlier_one_ends(spark, folder, monkeypatch):
+    rows = spark.range(50, numPartitions=1).withColumn("part", F.col("id") % 5)
+    parquet, first_began, second_began, limits = DataFrameWriter.parquet, Event(), Event(), []
+
+    def overlapping(writer, path, **options):
+        if path.endswith("first"):
+            first_began.set()
+            assert second_began.wait(60)
+        else:
+            second_began.set()
+            first.result()
+        limits.append(spark.conf.get(OPEN_FILES_SETTING))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overlapping)
+    with ThreadPoolExecutor() as pool:
+        first = pool.submit(write_unsorted, rows, f"{folder}/first", "part")
+        assert first_began.wait(60)
+        write_unsorted(rows, f"{folder}/second", "part")
+    assert limits == ["256", "256"]
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert values(spark.read.parquet(f"{folder}/second")) == values(rows)
