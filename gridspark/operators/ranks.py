@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.operators.joins import lookup_join, null_safe_join
+from gridspark.settings import default_setting
 from gridspark.storage.scratch import materialize
 
 # Groups up to this size get their median in the same pass as their other aggregates.
 SMALL_GROUP_ROWS = 10_000
 
+# To build summaries a task sorts all the rows that it reads, at many times their size in Parquet.
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 16 * 1024 * 1024
+
 
 def rank_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Place every distinct value of a group in the group's ascending order.
@@ -66,19 +71,21 @@ def aggregate_with_median(
     summary of bounded size instead. For a small group its error is under half a rank, so it
     returns the two middle values exactly. For a large group it gives a narrow range that holds
     them. Only if there are such groups are the rows read again, and ranked across the cluster.
+
+    For the summaries, files are read in small splits, unless the session sets their size.
     """
     accuracy = 2 * small_group_rows + 100
     just_above_half, margin = 0.5 + 0.25 / small_group_rows, 10 / accuracy
     found = F.percentile_approx(value, [0.5 - margin, 0.5, just_above_half, 0.5 + margin], accuracy)
-    groups = materialize(
-        rows.groupBy(*key).agg(
-            *aggregates,
-            F.count("*").alias("row_count"),
-            _midpoint(found[1], found[2]).alias("median"),
-            found[0].alias("_floor"),
-            found[3].alias("_ceiling"),
-        )
+    summaries = rows.groupBy(*key).agg(
+        *aggregates,
+        F.count("*").alias("row_count"),
+        _midpoint(found[1], found[2]).alias("median"),
+        found[0].alias("_floor"),
+        found[3].alias("_ceiling"),
     )
+    with default_setting(rows.sparkSession, SPLIT_SETTING, SPLIT_BYTES):
+        groups = materialize(summaries)
     is_large = F.col("row_count") > small_group_rows
     ranges = groups.where(is_large).select(*key, "_floor", "_ceiling")
     groups = groups.drop("_floor", "_ceiling")

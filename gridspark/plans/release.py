@@ -12,6 +12,7 @@ from gridspark.plans.ingest import ingest
 from gridspark.quality.checks import Check, Outcome, run_checks
 from gridspark.quality.suite import model_checks
 from gridspark.storage.release import Draft, read_release
+from gridspark.storage.scratch import materialize
 
 QUARANTINE = "quarantine"
 QUICK_START_LOOKBACK_DAYS = 30
@@ -42,7 +43,7 @@ def release(
     clean, set_aside = silver.screen(bronze, catalog)
     draft = Draft(bronze.sparkSession, folder)
     draft.write(QUARANTINE, set_aside)
-    series = draft.write(silver.NAME, clean, partition_by="settlement_month")
+    series = draft.write(silver.NAME, clean, "settlement_month", _most_months(bronze))
     _require(checks, {silver.NAME: series})
     daily = fact.energy_cost(series).hint("rebalance", "settlement_month")
     gold = {
@@ -83,6 +84,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.groupBy("area", "label").agg(F.count("*").alias("row_count"))
 
 
+def _most_months(bronze: DataFrame) -> int:
+    """The number of months that the stamps can lie in, judged by their starts without parsing."""
+    starts = bronze.select(F.substring("settlementdate", 1, len("yyyy/mm")).alias("start"))
+    month = F.regexp_replace(F.regexp_substr("start", F.lit(r"\A\d{4}/\d+")), "/0", "/")
+    return materialize(starts.distinct()).agg(F.count_distinct(month)).first()[0]
+
+
 def _require(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> None:
     failed = [outcome for outcome in run_checks(checks, models) if not outcome.passed]
     if failed:

@@ -16,13 +16,15 @@ class Draft:
         self._version = self._folder.new_version()
         self._schemas: dict[str, dict] = {}
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store one table of the release and return it as read back."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, folder_count: int = 0
+    ) -> DataFrame:
+        """Store one table of the release and return it as read back. See `write_unsorted`."""
         path = self._folder.path(f"{self._version}/{name}")
         if partition_by:
             # The folders are named after a copy, so that the column itself stays in the files.
             label = f"by_{partition_by}"
-            write_unsorted(rows.withColumn(label, rows[partition_by]), path, label)
+            write_unsorted(rows.withColumn(label, rows[partition_by]), path, label, folder_count)
         else:
             rows.write.parquet(path)
         self._schemas[name] = rows.schema.jsonValue()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridspark.models import fact, silver
+from gridspark.operators.ranks import aggregate_with_median
 from gridspark.operators.timeseries import with_trailing
 from gridspark.plans import build, compaction, export, ingest, release
 from gridspark.plans.backfill import Backfill
@@ -280,3 +281,28 @@ def test_a_write_keeps_its_open_files_when_an_earlier_one_ends(spark, folder, mo
     assert limits == ["256", "256"]
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
     assert values(spark.read.parquet(f"{folder}/second")) == values(rows)
+
+
+def test_a_release_of_more_months_than_open_files_is_not_sorted(spark, folder, few_open_files):
+    archive, regions = year_in_one_split(spark), catalog(spark, {"NSW1": "East"})
+    workload = workload_of(spark, lambda: release.release(archive, regions, folder))
+    assert workload.memory_while_writing(f"/{silver.NAME}") == 0
+    assert values(release.read_release(spark, folder)[silver.NAME], silver.PRICE) == [1.0] * 12
+
+
+def test_a_large_file_is_summarised_in_small_splits(spark, folder, setting):
+    setting("spark.sql.files.minPartitionNum", "1")
+    rows = spark.range(40_000, numPartitions=1).select(
+        (F.col("id") % 200).alias("key"),
+        F.col("id").cast("double").alias("value"),
+        F.lpad(F.col("id").cast("string"), 1000, "0").alias("padding"),
+    )
+    rows.write.option("parquet.block.size", 1024 * 1024).parquet(folder, compression="none")
+    stored, found = spark.read.parquet(folder), []
+    workload = workload_of(
+        spark, lambda: found.extend(values(aggregate_with_median(stored, ["key"], "value", [])))
+    )
+    tasks = workload.tasks_of("percentile_approx")
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) < 20_000
+    assert found == [(key, 200, key + 19_900.0) for key in range(200)]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
